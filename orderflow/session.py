@@ -8,6 +8,7 @@ folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,11 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return (sc.getCheckpointDir() or configured).rstrip("/")
+    if sc.master.startswith("local"):
+        # A single-machine session with no shared folder configured: every task
+        # runs in this process, so a fresh folder on this machine is shared.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="orderflow-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )
