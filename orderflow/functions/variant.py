@@ -4,12 +4,18 @@ Raw shop payloads are schemaless: a field may be absent, JSON null, a string, a
 number, a boolean, an array or an object, and several spellings of one field
 coexist.  Parsing each body once into a VARIANT keeps all of these apart (absent
 vs. null, ``0`` vs. ``"0"``), which a fixed ``from_json`` schema cannot.
-Everything here is a native Column expression, so it stays inside codegen.
+
+An object is turned once into a *field map*: ``map<string, entry>`` where each
+entry holds the value (``v``), its JSON text (``j``), its text (``s``: strings
+unquoted, numbers and booleans as written, containers as JSON) and its
+truthiness under the Python rule (``t``: ``""``, zeros, ``false``, null, ``[]``
+and ``{}`` are falsy) and the JavaScript rule (``tj``: empty containers count as
+values).  Alias chains are then cheap map lookups, so the plan stays small and
+every value is serialized once.  Everything is a native Column expression.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -17,110 +23,111 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.text import utrim
 
-_IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
-
-
-def path(key: str) -> str:
-    return f"$.{key}" if _IDENT.match(key) else '$["' + key.replace('"', '\\"') + '"]'
-
+ENTRY_TYPE = "struct<v:variant,j:string,s:string,t:boolean,tj:boolean>"
 
-def field(v: Column, key: str) -> Column:
-    """The value under ``key`` as a VARIANT; SQL NULL when absent or ``v`` is no object."""
-    return F.try_variant_get(v, path(key), "variant")
 
+def elements(x: Column) -> Column:
+    """A JSON array as ``array<variant>``; NULL when ``x`` is not an array."""
+    return F.try_variant_get(x, "$", "array<variant>")
 
-def json_text(x: Column) -> Column:
-    return F.to_json(x)
 
+def is_object(x: Column) -> Column:
+    """True when the VARIANT holds a JSON object (a cheap shape test, no serialization)."""
+    return F.try_variant_get(x, "$", "struct<>").isNotNull()
 
-def is_string(x: Column) -> Column:
-    return F.coalesce(F.startswith(F.to_json(x), F.lit('"')), F.lit(False))
 
+def _falsy_json(j: Column, empty_containers_falsy: bool) -> Column:
+    falsy = j.isin("null", '""', "false") | (j.rlike(r"^-?[0-9]") & (j.try_cast("double") == 0))
+    if empty_containers_falsy:
+        falsy = falsy | j.isin("[]", "{}")
+    return falsy
 
-def is_number(x: Column) -> Column:
-    return F.coalesce(F.to_json(x).rlike(r"^-?[0-9]"), F.lit(False))
 
+def fields(v: Column) -> Column:
+    """The field map of a JSON object; NULL when ``v`` is not an object."""
+    raw = F.try_variant_get(v, "$", "map<string,variant>")
+    with_text = F.transform_values(
+        raw,
+        lambda k, x: F.struct(
+            x.alias("v"), F.to_json(x).alias("j"), F.try_variant_get(x, "$", "string").alias("s")
+        ),
+    )
+    return F.transform_values(
+        with_text,
+        lambda k, e: F.struct(
+            e["v"].alias("v"),
+            e["j"].alias("j"),
+            e["s"].alias("s"),
+            (~_falsy_json(e["j"], True)).alias("t"),
+            (~_falsy_json(e["j"], False)).alias("tj"),
+        ),
+    )
 
-def is_array(x: Column) -> Column:
-    return F.coalesce(F.startswith(F.to_json(x), F.lit("[")), F.lit(False))
 
+def entry(m: Column, key: str) -> Column:
+    """The entry under ``key`` (NULL when absent)."""
+    return F.element_at(m, F.lit(key))
 
-def is_object(x: Column) -> Column:
-    return F.coalesce(F.startswith(F.to_json(x), F.lit("{")), F.lit(False))
 
+def truthy(e: Column, js: bool = False) -> Column:
+    return F.coalesce(e["tj" if js else "t"], F.lit(False))
 
-def truthy(x: Column, empty_containers_falsy: bool = True) -> Column:
-    """Truthiness of a JSON value.
 
-    Falsy: absent, null, ``""``, any numeric zero and ``false``; with
-    ``empty_containers_falsy`` also ``[]`` and ``{}`` (the rule of the Python
-    clients; the flat-order workflow treats empty containers as values).
-    ``"0"`` and ``" "`` are values.
-    """
-    j = F.to_json(x)
-    falsy = j.isin("null", '""', "false") | (j.rlike(r"^-?[0-9]") & (j.try_cast("double") == 0))
-    if empty_containers_falsy:
-        falsy = falsy | j.isin("[]", "{}")
-    return F.when(x.isNull(), F.lit(False)).otherwise(~F.coalesce(falsy, F.lit(False)))
+def first(m: Column, keys: Sequence[str], js: bool = False) -> Column:
+    """The entry of the first truthy alias in ``keys`` (NULL if none)."""
+    picks = [F.when(truthy(entry(m, k), js), entry(m, k)) for k in keys]
+    return F.coalesce(*picks) if len(picks) > 1 else picks[0]
 
 
-def first_truthy(v: Column, keys: Sequence[str], empty_containers_falsy: bool = True) -> Column:
-    """The first of ``keys`` whose value is truthy, as a VARIANT (SQL NULL if none)."""
-    picks = []
-    for key in keys:
-        x = field(v, key)
-        picks.append(F.when(truthy(x, empty_containers_falsy), x))
-    return F.coalesce(*picks) if len(picks) > 1 else picks[0]
+def text(e: Column) -> Column:
+    return e["s"]
 
 
-def as_text(x: Column) -> Column:
-    """A JSON value as text: strings unquoted, numbers and booleans as written, containers as JSON."""
-    return F.try_variant_get(x, "$", "string")
+def first_text(m: Column, keys: Sequence[str], default: str | None = "", js: bool = False) -> Column:
+    """Text of the first truthy alias, else ``default`` (NULL when ``default`` is None)."""
+    picks = [F.when(truthy(entry(m, k), js), entry(m, k)["s"]) for k in keys]
+    t = F.coalesce(*picks) if len(picks) > 1 else picks[0]
+    return t if default is None else F.coalesce(t, F.lit(default))
 
 
-def text_or(x: Column, default: str = "") -> Column:
-    return F.coalesce(as_text(x), F.lit(default))
+def is_string(e: Column) -> Column:
+    return F.coalesce(F.startswith(e["j"], F.lit('"')), F.lit(False))
 
 
-def first_text(v: Column, keys: Sequence[str], default: str | None = "", empty_containers_falsy: bool = True) -> Column:
-    """Text of the first truthy alias, else ``default``."""
-    t = as_text(first_truthy(v, keys, empty_containers_falsy))
-    return t if default is None else F.coalesce(t, F.lit(default))
+def is_number(e: Column) -> Column:
+    return F.coalesce(e["j"].rlike(r"^-?[0-9]"), F.lit(False))
 
 
 _INT_TEXT = r"^[+-]?[0-9]+$"
+_NUM_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def to_int(x: Column) -> Column:
-    """Integer value of a JSON scalar: numbers truncate toward zero, integer text is read.
+def to_int(e: Column) -> Column:
+    """Integer value of an entry: numbers truncate toward zero, integer text is read.
 
     NULL when the value cannot be converted (fractional text, words, booleans,
-    containers, null) -- callers decide whether that rejects the record.
+    containers, null); callers decide whether that rejects the record.
     """
-    text = utrim(as_text(x))
+    trimmed = utrim(e["s"])
     return (
-        F.when(is_number(x), F.try_variant_get(x, "$", "bigint"))
-        .when(is_string(x) & text.rlike(_INT_TEXT), text.try_cast("bigint"))
+        F.when(is_number(e), F.try_variant_get(e["v"], "$", "bigint"))
+        .when(is_string(e) & trimmed.rlike(_INT_TEXT), trimmed.try_cast("bigint"))
     )
 
 
-_NUM_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-
-def to_double(x: Column) -> Column:
+def to_double(e: Column) -> Column:
     """Numeric value of a JSON number or numeric text; NULL otherwise."""
-    text = utrim(as_text(x))
+    trimmed = utrim(e["s"])
     return (
-        F.when(is_number(x), F.try_variant_get(x, "$", "double"))
-        .when(is_string(x) & text.rlike(_NUM_TEXT), text.try_cast("double"))
+        F.when(is_number(e), F.try_variant_get(e["v"], "$", "double"))
+        .when(is_string(e) & trimmed.rlike(_NUM_TEXT), trimmed.try_cast("double"))
     )
 
 
-def elements(x: Column) -> Column:
-    """A JSON array as ``array<variant>``; NULL when ``x`` is not an array."""
-    return F.try_variant_get(x, "$", "array<variant>")
+def as_list(e: Column) -> Column:
+    """An entry's array as ``array<variant>``, a lone object wrapped in a list, else NULL."""
+    return F.coalesce(elements(e["v"]), F.when(is_object(e["v"]), F.array(e["v"])))
 
 
-def as_list(x: Column) -> Column:
-    """An array as is, a lone object wrapped in a one-element list, else NULL."""
-    return F.when(is_array(x), elements(x)).when(is_object(x), F.array(x))
+def is_array(e: Column) -> Column:
+    return elements(e["v"]).isNotNull()

@@ -27,6 +27,17 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     )
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """Materialize every column once before later filters.
+
+    Catalyst pushes a filter through a projection by substituting the projected
+    expressions into the condition, which duplicates expensive per-row work
+    (JSON field maps, item arrays).  Passing the row through a one-row generator
+    keeps later filters above it, so each expression is evaluated once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
 def consecutive_numbers(
     df: DataFrame,
     order: Sequence[str],

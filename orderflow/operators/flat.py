@@ -20,12 +20,12 @@ TRACKING_CARRIER = "CJ"
 TRACKING_STATUS = "DELIVERY_PREPARE"
 
 
-def _first(o: Column, keys, default: str | None = None) -> Column:
-    return V.first_text(o, keys, default=default, empty_containers_falsy=False)
+def _first(m: Column, keys, default: str | None = None) -> Column:
+    return V.first_text(m, keys, default=default, js=True)
 
 
 def _number(o: Column, keys, default: float) -> Column:
-    return F.coalesce(V.to_double(V.first_truthy(o, keys, empty_containers_falsy=False)), F.lit(default))
+    return F.coalesce(V.to_double(V.first(o, keys, js=True)), F.lit(default))
 
 
 def flat_orders(responses: DataFrame) -> DataFrame:
@@ -37,13 +37,13 @@ def flat_shipments(orders: DataFrame, dim: DataFrame) -> DataFrame:
     """One shipment request per flat order, SKU remapped through the trimmed workflow dimension."""
     from orderflow.operators.sku import checked_broadcast
 
-    o = F.col("order")
-    a = V.field(o, "receiverAddress")
-    b = V.field(o, "receiverDetailAddress")
+    o = F.col("f")
+    a = V.entry(o, "receiverAddress")
+    b = V.entry(o, "receiverDetailAddress")
     address = F.concat_ws(
         " ",
-        F.when(V.truthy(a, False), V.as_text(a)),
-        F.when(V.truthy(b, False), V.as_text(b)),
+        F.when(V.truthy(a, js=True), V.text(a)),
+        F.when(V.truthy(b, js=True), V.text(b)),
     )
     staged = orders.select(
         "response_id", "run_id", "order_pos",

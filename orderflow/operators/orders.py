@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions import variant as V
+from orderflow.operators.common import fence
 from orderflow.functions.dates import canonical_wallclock_text, format_wallclock, parse_canonical, seoul_wallclock
 
 # Alias chains of the canonical order, tried left to right.
@@ -62,90 +63,123 @@ def with_order_date(orders: DataFrame, as_of: str | _dt.datetime | None = None)
     keep their text.  A missing date formats as ``as_of``.  The steps are staged
     in separate projections so each alias expression is evaluated once.
     """
-    raw = V.first_truthy(F.col("order"), ORDER_DATE_KEYS)
-    staged = orders.withColumn("_date_v", raw).withColumn("raw_date", V.as_text(F.col("_date_v"))).withColumn(
-        "_date_canon", F.when(V.is_string(F.col("_date_v")), canonical_wallclock_text(F.col("raw_date")))
-    )
+    staged = orders.withColumn("_date_e", V.first(F.col("f"), ORDER_DATE_KEYS)).withColumn(
+        "raw_date", V.text(F.col("_date_e"))
+    ).withColumn("_date_canon", F.when(V.is_string(F.col("_date_e")), canonical_wallclock_text(F.col("raw_date"))))
     parsed = staged.withColumn("parsed", parse_canonical(F.col("_date_canon")))
     formatted = (
-        F.when(F.col("_date_v").isNull(), format_wallclock(as_of_column(as_of)))
+        F.when(F.col("_date_e").isNull(), format_wallclock(as_of_column(as_of)))
         .when(F.col("parsed").isNotNull(), format_wallclock(F.col("parsed")))
         .otherwise(F.col("raw_date"))
     )
-    return parsed.withColumn("formatted", formatted).drop("_date_v", "_date_canon")
+    return parsed.withColumn("formatted", formatted).drop("_date_e", "_date_canon")
 
 
 def order_timestamp(orders: DataFrame, as_of: str | _dt.datetime | None = None) -> DataFrame:
     return with_order_date(orders, as_of).select("response_id", "order_pos", "raw_date", "parsed", "formatted")
 
 
-def _number(x: Column, keys) -> tuple[Column, Column]:
-    """(value, bad) of the first truthy price alias: numbers and numeric text, default 0."""
-    v = V.first_truthy(x, keys)
-    num = V.to_double(v)
-    return F.coalesce(num, F.lit(0.0)), v.isNotNull() & num.isNull()
-
-
-def item_struct(x: Column, i: Column) -> Column:
-    """Canonical item of one list element (``x`` a VARIANT, ``i`` its 0-based position)."""
-    q = V.field(x, "quantity")
-    qty = V.field(x, "qty")
-    # An absent quantity gives 1 without looking at qty; a falsy one falls back to qty, then 1.
-    q_source = F.when(q.isNull(), F.lit(None)).when(V.truthy(q), q).when(V.truthy(qty), qty)
-    q_int = V.to_int(q_source)
-    quantity = F.when(q_source.isNull(), F.lit(1).cast("bigint")).otherwise(q_int)
-    bad_quantity = q_source.isNotNull() & q_int.isNull()
-    unit, bad_unit = _number(x, UNIT_PRICE_KEYS)
-    total, bad_total = _number(x, TOTAL_PRICE_KEYS)
-    weight, bad_weight = _number(x, ("weight",))
-    total = F.when((total == 0) & (unit > 0), unit * quantity.cast("double")).otherwise(total)
+def _item_entries(m: Column, i: Column) -> Column:
+    """Stage 1 of an item: resolve every alias chain to its entry once."""
+    q = V.entry(m, "quantity")
+    qty = V.entry(m, "qty")
+    return F.struct(
+        (i + 1).cast("int").alias("item_pos"),
+        m.isNotNull().alias("is_object"),
+        V.first_text(m, ITEM_CODE_KEYS).alias("original_code"),
+        V.first_text(m, ITEM_NAME_KEYS).alias("product_name"),
+        V.first_text(m, ITEM_OPTION_KEYS).alias("option_name"),
+        V.first_text(m, ITEM_SIZE_KEYS).alias("size"),
+        # An absent quantity gives 1 without looking at qty; a falsy one falls back to qty, then 1.
+        F.when(V.truthy(q), q).when(q.isNotNull() & V.truthy(qty), qty).alias("q"),
+        V.first(m, UNIT_PRICE_KEYS).alias("u"),
+        V.first(m, TOTAL_PRICE_KEYS).alias("tp"),
+        V.first(m, ("weight",)).alias("w"),
+    )
+
+
+def _item_numbers(r: Column) -> Column:
+    """Stage 2: convert the numeric entries (NULL where a present value does not convert)."""
+    return F.struct(
+        r["item_pos"].alias("item_pos"), r["is_object"].alias("is_object"),
+        r["original_code"].alias("original_code"), r["product_name"].alias("product_name"),
+        r["option_name"].alias("option_name"), r["size"].alias("size"),
+        r["q"].isNotNull().alias("q_present"), V.to_int(r["q"]).alias("q"),
+        r["u"].isNotNull().alias("u_present"), V.to_double(r["u"]).alias("u"),
+        r["tp"].isNotNull().alias("tp_present"), V.to_double(r["tp"]).alias("tp"),
+        r["w"].isNotNull().alias("w_present"), V.to_double(r["w"]).alias("w"),
+    )
+
+
+def _item_final(n: Column) -> Column:
+    """Stage 3: defaults, the computed total and the first conversion failure."""
+    quantity = F.when(n["q_present"], n["q"]).otherwise(F.lit(1).cast("bigint"))
+    unit = F.coalesce(n["u"], F.lit(0.0))
+    total = F.coalesce(n["tp"], F.lit(0.0))
     reason = (
-        F.when(bad_quantity, F.lit("quantity is not an integer"))
-        .when(bad_unit, F.lit("unit price is not a number"))
-        .when(bad_total, F.lit("total price is not a number"))
-        .when(bad_weight, F.lit("weight is not a number"))
+        F.when(n["q_present"] & n["q"].isNull(), F.lit("quantity is not an integer"))
+        .when(n["u_present"] & n["u"].isNull(), F.lit("unit price is not a number"))
+        .when(n["tp_present"] & n["tp"].isNull(), F.lit("total price is not a number"))
+        .when(n["w_present"] & n["w"].isNull(), F.lit("weight is not a number"))
     )
     return F.struct(
-        (i + 1).cast("int").alias("item_pos"),
-        V.is_object(x).alias("is_object"),
-        V.first_text(x, ITEM_CODE_KEYS).alias("original_code"),
-        V.first_text(x, ITEM_NAME_KEYS).alias("product_name"),
-        V.first_text(x, ITEM_OPTION_KEYS).alias("option_name"),
+        n["item_pos"].alias("item_pos"),
+        n["is_object"].alias("is_object"),
+        n["original_code"].alias("original_code"),
+        n["product_name"].alias("product_name"),
+        n["option_name"].alias("option_name"),
         quantity.alias("quantity"),
         unit.alias("unit_price"),
-        total.alias("total_price"),
-        weight.alias("weight"),
-        V.first_text(x, ITEM_SIZE_KEYS).alias("size"),
+        F.when((total == 0) & (unit > 0), unit * quantity.cast("double")).otherwise(total).alias("total_price"),
+        F.coalesce(n["w"], F.lit(0.0)).alias("weight"),
+        n["size"].alias("size"),
         reason.alias("reject_reason"),
     )
 
 
-def canonical_items(o: Column) -> Column:
+def item_struct(m: Column, i: Column) -> Column:
+    """Canonical item of one list element (``m`` its field map, NULL for a non-object; ``i`` its 0-based position)."""
+    return _item_final(_item_numbers(_item_entries(m, i)))
+
+
+ITEM_TYPE = (
+    "array<struct<item_pos:int,is_object:boolean,original_code:string,product_name:string,option_name:string,"
+    "quantity:bigint,unit_price:double,total_price:double,weight:double,size:string,reject_reason:string>>"
+)
+
+
+def item_fields(lst: Column) -> Column:
+    """Field maps of a list's elements (NULL entries for non-objects), positions kept."""
+    return F.transform(lst, lambda x: V.fields(x))
+
+
+def canonical_items(f: Column) -> Column:
     """The order's canonical items (object entries only, positions kept) as an array of structs."""
-    raw_list = V.as_list(V.first_truthy(o, ITEM_LIST_KEYS))
-    items = F.transform(raw_list, item_struct)
-    return F.coalesce(F.filter(items, lambda s: s["is_object"]), F.array().cast("array<struct<item_pos:int,is_object:boolean,original_code:string,product_name:string,option_name:string,quantity:bigint,unit_price:double,total_price:double,weight:double,size:string,reject_reason:string>>"))
+    maps = item_fields(V.as_list(V.first(f, ITEM_LIST_KEYS)))
+    # Three chained transforms act as let-bindings: each stage reads the previous one's fields.
+    items = F.transform(F.transform(F.transform(maps, _item_entries), _item_numbers), _item_final)
+    return F.coalesce(F.filter(items, lambda s: s["is_object"]), F.array().cast(ITEM_TYPE))
 
 
-def shipping_type(o: Column) -> Column:
-    return V.first_truthy(o, SHIPPING_TYPE_KEYS)
+def shipping_type(f: Column) -> Column:
+    return V.first(f, SHIPPING_TYPE_KEYS)
 
 
 def with_items(orders: DataFrame) -> DataFrame:
     """Add the canonical item array and the order's rejection reason (NULL when it converts cleanly)."""
-    st = shipping_type(F.col("order"))
-    withi = orders.withColumn("items", canonical_items(F.col("order")))
+    st = shipping_type(F.col("f"))
+    withi = orders.withColumn("items", canonical_items(F.col("f")))
     first_bad = F.get(F.filter("items", lambda s: s["reject_reason"].isNotNull()), 0)
     reason = F.when(
         first_bad.isNotNull(),
         F.concat(F.lit("item "), first_bad["item_pos"].cast("string"), F.lit(": "), first_bad["reject_reason"]),
     ).when(st.isNotNull() & ~V.is_string(st), F.lit("shipping type is not text"))
-    return withi.withColumn("reject_reason", reason)
+    return fence(withi.withColumn("reject_reason", reason))
 
 
 def quarantine_orders(orders_with_items: DataFrame) -> DataFrame:
     """Orders whose item numbers (or shipping type) cannot be converted, with the first failure."""
-    o = F.col("order")
+    o = F.col("f")
     return orders_with_items.where(F.col("reject_reason").isNotNull()).select(
         "response_id", "order_pos",
         V.first_text(o, HEADER_CHAINS["order_no"], default=None).alias("order_no"),
@@ -165,10 +199,10 @@ def items_total(items: Column) -> Column:
 
 def normalize_orders(good: DataFrame, as_of: str | _dt.datetime | None = None) -> DataFrame:
     """Canonical order header, customer and delivery fields, urgency, method, item count and total."""
-    o = F.col("order")
+    o = F.col("f")
     good = with_order_date(good, as_of)
     formatted = F.col("formatted")
-    st_text = F.lower(F.coalesce(V.as_text(shipping_type(o)), F.lit("")))
+    st_text = F.lower(F.coalesce(V.text(shipping_type(o)), F.lit("")))
     urgent = F.lit(False)
     for word in URGENT_WORDS:
         urgent = urgent | F.contains(st_text, F.lit(word))
@@ -213,7 +247,7 @@ def normalize_items(good: DataFrame, dim: DataFrame) -> DataFrame:
 
 def validation_errors(good: DataFrame) -> DataFrame:
     """Every rule each canonical order breaks, as codes in a fixed order, plus ``is_valid``."""
-    o = F.col("order")
+    o = F.col("f")
     no_items = F.size("items") == 0
     header = [
         F.when(V.first_text(o, HEADER_CHAINS["order_no"]) == "", F.lit("missing_order_no")),
@@ -244,11 +278,12 @@ PRODUCT_NO_KEYS = ("productNo", "mallProductNo")
 
 def product_log(orders: DataFrame, logged_at: Column) -> DataFrame:
     """One log row per ordered item: (logged_at, product name, product number), one timestamp per batch."""
-    lst = V.as_list(V.first_truthy(F.col("order"), PRODUCT_LIST_KEYS))
+    lst = V.as_list(V.first(F.col("f"), PRODUCT_LIST_KEYS))
     rows = orders.select("response_id", "order_pos", F.posexplode(lst).alias("_pos", "it"), logged_at.alias("logged_at"))
-    it = F.col("it")
-    return rows.where(V.is_object(it)).select(
+    rows = rows.where(V.is_object(F.col("it"))).withColumn("_itf", V.fields(F.col("it")))
+    m = F.col("_itf")
+    return rows.select(
         "response_id", "order_pos", (F.col("_pos") + 1).cast("int").alias("item_pos"), "logged_at",
-        V.first_text(it, PRODUCT_NAME_KEYS).alias("product_name"),
-        V.first_text(it, PRODUCT_NO_KEYS).alias("product_no"),
+        V.first_text(m, PRODUCT_NAME_KEYS).alias("product_name"),
+        V.first_text(m, PRODUCT_NO_KEYS).alias("product_no"),
     )

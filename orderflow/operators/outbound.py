@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderflow.functions import variant as V
 from orderflow.functions.dates import format_wallclock
 from orderflow.functions.text import is_blank, utrim
+from orderflow.operators.common import fence
 from orderflow.operators.orders import as_of_column, with_order_date
 from orderflow.operators.sku import DEFAULT_GOODS_ID, goods_id_lookup
 
@@ -37,14 +38,15 @@ WIRE_FIELDS = [
 ]
 
 
-def _line_item(x: Column, i: Column) -> Column:
-    p = V.first_truthy(x, OUTBOUND_PRICE_KEYS)
+def _line_item(m: Column, i: Column) -> Column:
+    """One outbound item from an element's field map (NULL for a non-object)."""
+    p = V.first(m, OUTBOUND_PRICE_KEYS)
     price = V.to_int(p)
     return F.struct(
         (i + 1).cast("int").alias("item_pos"),
-        V.is_object(x).alias("is_object"),
-        V.first_text(x, OUTBOUND_CODE_KEYS).alias("code"),
-        V.first_text(x, ("productName",)).alias("product_name"),
+        m.isNotNull().alias("is_object"),
+        V.first_text(m, OUTBOUND_CODE_KEYS).alias("code"),
+        V.first_text(m, ("productName",)).alias("product_name"),
         F.when(p.isNull(), F.lit(0).cast("bigint")).otherwise(price).alias("price"),
         (p.isNotNull() & price.isNull()).alias("bad_price"),
     )
@@ -61,15 +63,17 @@ def outbound_items(orders: DataFrame, as_of: str | _dt.datetime | None = None, m
     Orders fail as a whole (no rows) when the list is not an array, holds a
     non-object, or an item's price is neither a number nor integer text.
     """
-    o = F.col("order")
-    lst = V.first_truthy(o, OUTBOUND_LIST_KEYS)
+    o = F.col("f")
+    lst = V.first(o, OUTBOUND_LIST_KEYS)
     staged = with_order_date(orders, as_of).withColumn("_lst", lst)
-    staged = staged.withColumn("_items", F.transform(V.elements(F.col("_lst")), _line_item))
+    maps = F.transform(V.elements(F.col("_lst")["v"]), lambda x: V.fields(x))
+    staged = staged.withColumn("_items", F.transform(maps, _line_item))
     fails = (
         (F.col("_lst").isNotNull() & ~V.is_array(F.col("_lst")))
         | F.exists("_items", lambda s: ~s["is_object"] | s["bad_price"])
     )
-    good = staged.where(~F.coalesce(fails, F.lit(False)) & F.col("_items").isNotNull())
+    staged = fence(staged.withColumn("_fails", F.coalesce(fails, F.lit(False))))
+    good = staged.where(~F.col("_fails") & F.col("_items").isNotNull())
     order_at = F.coalesce(format_wallclock(F.col("parsed")), format_wallclock(as_of_column(as_of)))
     header = good.select(
         "response_id", "order_pos", "run_id", "fetched_at", "_items",
@@ -145,7 +149,7 @@ OUTCOME_OF_RECEIPT = {"ok": "success", "falsy": "failed", "error": "error"}
 def order_outcomes(orders: DataFrame, lines: DataFrame, receipts: DataFrame) -> DataFrame:
     """Per fetched order: no_items, success, failed, error or not_sent, from lines and warehouse receipts."""
     labelled = orders.select(
-        "response_id", "order_pos", "run_id", order_label(F.col("order"), F.col("order_pos")).alias("order_label")
+        "response_id", "order_pos", "run_id", order_label(F.col("f"), F.col("order_pos")).alias("order_label")
     )
     has_lines = lines.select("response_id", "order_pos").distinct().withColumn("_has_lines", F.lit(True))
     latest = latest_receipts(receipts).select(

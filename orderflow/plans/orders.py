@@ -211,7 +211,7 @@ def buyer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     good = O.accepted(_with_items(spark, data_dir))
-    validated = O.validation_errors(good.select("response_id", "order_pos", "run_id", "order", "items"))
+    validated = O.validation_errors(good.select("response_id", "order_pos", "run_id", "f", "items"))
     runs = good.select("response_id", "order_pos", "run_id")
     return R.validation_report(validated.join(runs, ["response_id", "order_pos"]))
 

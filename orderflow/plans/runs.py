@@ -26,7 +26,7 @@ PAID = "PAY_DONE"
 
 def _paid(orders: DataFrame) -> DataFrame:
     """Drop orders whose status is present and not paid."""
-    status = V.as_text(V.field(F.col("order"), "orderStatusType"))
+    status = V.text(V.entry(F.col("f"), "orderStatusType"))
     return orders.where(status.isNull() | (status == PAID))
 
 

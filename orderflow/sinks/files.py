@@ -15,7 +15,10 @@ from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,9 @@ BOM = "﻿"
 # A dimension with at most this many rows is written as one CSV file.
 SINGLE_FILE_MAX_ROWS = 2_000_000
 
+# Task-side code here is shipped by value, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def write_csv_with_bom(df: DataFrame, path: str, header: tuple[str, str]) -> DataFrame:
     """Write two columns as CSV with a header line whose first name carries a UTF-8 BOM.

@@ -13,7 +13,10 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,9 @@ RECEIPT_SCHEMA = (
 
 Sender = Callable[[str, str, str], object]
 
+# Task-side code here is shipped by value, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def acknowledge(target: str, key: str, payload: str) -> object:
     """Dry-run sender: accepts every payload without contacting anything."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions import variant as V
+from orderflow.operators.common import fence
 from orderflow.sources.tables import read_table
 
 ORDER_NO_KEYS = ("orderNo", "order_no", "orderNumber", "id")
@@ -21,7 +22,9 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shop_responses")
 
 
-def order_list(body: F.Column, list_keys: Sequence[str] = ("orders", "data"), self_as_order: bool = True) -> F.Column:
+def order_list(
+    body: F.Column, list_keys: Sequence[str] = ("orders", "data"), self_as_order: bool = True, parsed: bool = False
+) -> F.Column:
     """The order list inside a response envelope, as ``array<variant>``.
 
     A top-level array is the list.  An object yields the first of ``list_keys``
@@ -29,11 +32,8 @@ def order_list(body: F.Column, list_keys: Sequence[str] = ("orders", "data"), se
     ``self_as_order``, the object itself is the one order.  Scalars and bad JSON
     give NULL.
     """
-    v = F.try_parse_json(body)
-    picks = [V.elements(v)]
-    for key in list_keys:
-        x = V.field(v, key)
-        picks.append(F.when(V.is_array(x), V.elements(x)))
+    v = body if parsed else F.try_parse_json(body)
+    picks = [V.elements(v)] + [F.try_variant_get(v, f"$.{key}", "array<variant>") for key in list_keys]
     if self_as_order:
         picks.append(F.when(V.is_object(v), F.array(v)))
     return F.coalesce(*picks)
@@ -45,21 +45,25 @@ def orders_variant(
     list_keys: Sequence[str] = ("orders", "data"),
     self_as_order: bool = True,
 ) -> DataFrame:
-    """One row per object order of successful responses: ids, position and the order as VARIANT."""
+    """One row per object order of successful responses: ids, position, the order as VARIANT
+    and its field map ``f`` (see ``orderflow.functions.variant``)."""
     ok = responses.where((F.col("endpoint") == endpoint) & (F.col("http_status") == 200))
-    exploded = ok.select(
+    # Parse each body once; the envelope branches below all read the parsed value.
+    parsed = fence(ok.select("response_id", "run_id", "fetched_at", F.try_parse_json("body").alias("_v")))
+    exploded = parsed.select(
         "response_id", "run_id", "fetched_at",
-        F.posexplode(order_list(F.col("body"), list_keys, self_as_order)).alias("_pos", "order"),
+        F.posexplode(order_list(F.col("_v"), list_keys, self_as_order, parsed=True)).alias("_pos", "order"),
     )
     return exploded.where(V.is_object(F.col("order"))).select(
-        "response_id", "run_id", "fetched_at", (F.col("_pos") + 1).cast("int").alias("order_pos"), "order"
+        "response_id", "run_id", "fetched_at", (F.col("_pos") + 1).cast("int").alias("order_pos"), "order",
+        V.fields(F.col("order")).alias("f"),
     )
 
 
 def with_order_ids(orders: DataFrame) -> DataFrame:
-    o = F.col("order")
-    return orders.withColumn("order_no", V.first_text(o, ORDER_NO_KEYS, default=None)).withColumn(
-        "status", V.as_text(V.field(o, "orderStatusType"))
+    f = F.col("f")
+    return orders.withColumn("order_no", V.first_text(f, ORDER_NO_KEYS, default=None)).withColumn(
+        "status", V.text(V.entry(f, "orderStatusType"))
     )
 
 
@@ -74,8 +78,6 @@ def unwrap_order_responses(responses: DataFrame) -> DataFrame:
 def empty_responses(responses: DataFrame, endpoint: str = "orders") -> DataFrame:
     """Successful responses that yield no order (empty lists, scalars, bad JSON)."""
     ok = responses.where((F.col("endpoint") == endpoint) & (F.col("http_status") == 200))
-    counted = ok.select(
-        "response_id", "run_id",
-        F.coalesce(F.size(F.filter(order_list(F.col("body")), lambda x: V.is_object(x))), F.lit(0)).alias("orders"),
-    )
+    objects = F.filter(order_list(F.col("body")), lambda x: V.is_object(x))
+    counted = ok.select("response_id", "run_id", F.when(objects.isNull(), 0).otherwise(F.size(objects)).alias("orders"))
     return counted.where(F.col("orders") == 0)
