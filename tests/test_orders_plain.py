@@ -153,3 +153,72 @@ def test_outbound_lines_match_plain(spark, small_dir, responses, sheet_dim):
         "is_default_goods",
     ]
     assert_same_rows(rows_of(P.outbound_lines(spark, small_dir, as_of=AS_OF), cols), expected, "outbound_lines")
+
+
+def workflow_dim(data_dir):
+    """The trimmed 'workflow' dimension: last row wins, empty targets kept."""
+    con = duck(data_dir)
+    rows = con.execute(
+        "select distinct row_num, source_sku, target_sku from sku_mappings where source = 'workflow' order by row_num"
+    ).fetchall()
+    dim = {}
+    for _, key, target in rows:
+        k = R.strip(key or "")
+        if k:
+            dim[k] = R.strip(target or "")
+    return dim
+
+
+def test_flat_shipments_match_plain(spark, small_dir, responses):
+    dim = workflow_dim(small_dir)
+    expected = Counter()
+    for r, pos, o in R.orders(responses, "flat_orders", ("data", "orders"), self_as_order=False):
+        js = dict(containers=False)
+        sku = R.strip(R.first_text(o, ("optionCode", "productManagementCd", "optionManagementCd"), "", **js))
+        if dim.get(sku):
+            sku = dim[sku]
+        qty_v = R.to_float(R.first(o, ("orderCnt", "quantity"), False))
+        qty = qty_v if qty_v is not None else 1.0
+        amount_v = R.to_float(R.first(o, ("lastPayAmt", "totalPrice"), False))
+        amount = amount_v if amount_v is not None else 0.0
+        parts = [R.text(o.get(k)) for k in ("receiverAddress", "receiverDetailAddress") if R.truthy(o.get(k, R.MISSING), False)]
+        import math
+
+        expected[(
+            r["response_id"], pos,
+            R.first_text(o, ("orderNo",), None, **js),
+            R.first_text(o, ("receiverName", "ordererName"), None, **js),
+            R.first_text(o, ("receiverContact1", "receiverPhone", "ordererContact1"), None, **js),
+            R.first_text(o, ("receiverZipCode", "zipCode"), None, **js),
+            " ".join(parts), sku, int(qty), round(amount, 6),
+            R.first_text(o, ("paidYmdt", "paidAt", "registerYmdt"), "", **js)[:10],
+            int(math.floor(amount / qty + 0.5)) if qty > 0 else int(amount),
+            R.first_text(o, ("deliveryMemo", "orderMemo"), "", **js),
+        )] += 1
+    cols = ["response_id", "order_pos", "order_no", "name", "phone", "zip", "address", "sku", "qty", "order_amount",
+            "order_date", "item_price", "memo"]
+    from orderflow.plans import flat
+
+    assert_same_rows(rows_of(flat.flat_shipments(spark, small_dir), cols), expected, "flat_shipments")
+
+
+def test_product_log_matches_plain(spark, small_dir, responses):
+    expected = Counter()
+    for r, pos, o in R.orders(responses):
+        for ipos, x in enumerate(R.as_list(R.first(o, ("items", "orderItems", "orderProducts"))), 1):
+            if isinstance(x, dict):
+                expected[(r["response_id"], pos, ipos, R.first_text(x, ("productName", "name")),
+                          R.first_text(x, ("productNo", "mallProductNo")))] += 1
+    cols = ["response_id", "order_pos", "item_pos", "product_name", "product_no"]
+    assert_same_rows(rows_of(P.product_log(spark, small_dir, logged_at="2026-09-01 00:00:00"), cols), expected, "product_log")
+
+
+def test_order_timestamp_matches_plain(spark, small_dir, responses):
+    as_of = dt.datetime.fromisoformat(AS_OF)
+    expected = Counter()
+    for r, pos, o in R.orders(responses):
+        raw = R.first(o, ("orderDate", "order_date", "createdAt", "created_at"))
+        parsed = R.parse_order_time(raw)
+        expected[(r["response_id"], pos, R.text(raw), parsed, R.order_date(o, as_of))] += 1
+    cols = ["response_id", "order_pos", "raw_date", "parsed", "formatted"]
+    assert_same_rows(rows_of(P.order_timestamp(spark, small_dir, as_of=AS_OF), cols), expected, "order_timestamp")
