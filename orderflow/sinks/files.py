@@ -41,14 +41,33 @@ def write_csv_with_bom(df: DataFrame, path: str, header: tuple[str, str]) -> Dat
     n = df.count()
     if n <= SINGLE_FILE_MAX_ROWS:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    (
+        out.write.mode("overwrite")
+        .option("header", True)
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", '""')
+        .csv(path)
+    )
     return read_csv_with_bom(df.sparkSession, path)
 
 
 def read_csv_with_bom(spark: SparkSession, path: str) -> DataFrame:
-    raw = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+    raw = (
+        spark.read.option("header", True)
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", "")
+        .csv(path)
+    )
     a, b = raw.columns[:2]
-    return raw.select(F.col(f"`{a}`").alias("source_sku"), F.col(f"`{b}`").alias("target_sku"))
+    # A mapping dimension holds no NULLs: an empty field is the empty string.
+    return raw.select(
+        F.coalesce(F.col(f"`{a}`"), F.lit("")).alias("source_sku"),
+        F.coalesce(F.col(f"`{b}`"), F.lit("")).alias("target_sku"),
+    )
 
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
