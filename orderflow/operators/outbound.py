@@ -57,23 +57,32 @@ def full_address(a: Column, b: Column) -> Column:
     return utrim(F.concat_ws(" ", F.nullif(a, F.lit("")), F.nullif(b, F.lit(""))))
 
 
-def outbound_items(orders: DataFrame, as_of: str | _dt.datetime | None = None, memo_prefix: str = DEFAULT_MEMO_PREFIX) -> DataFrame:
-    """One row per outbound item (before the goods-id lookup), with the order's header fields.
+def with_outbound_lists(orders: DataFrame) -> DataFrame:
+    """Add each order's outbound item array ``_items`` and whether the order fails as a whole (``_fails``).
 
-    Orders fail as a whole (no rows) when the list is not an array, holds a
-    non-object, or an item's price is neither a number nor integer text.
+    An order fails when its list is not an array, holds a non-object, or an
+    item's price is neither a number nor integer text.  Fenced so later
+    filters on ``_fails`` do not re-evaluate the item array.
     """
-    o = F.col("f")
-    lst = V.first(o, OUTBOUND_LIST_KEYS)
-    staged = with_order_date(orders, as_of).withColumn("_lst", lst)
+    staged = orders.withColumn("_lst", V.first(F.col("f"), OUTBOUND_LIST_KEYS))
     maps = F.transform(V.elements(F.col("_lst")["v"]), lambda x: V.fields(x))
     staged = staged.withColumn("_items", F.transform(maps, _line_item))
-    fails = (
-        (F.col("_lst").isNotNull() & ~V.is_array(F.col("_lst")))
-        | F.exists("_items", lambda s: ~s["is_object"] | s["bad_price"])
+    fails = (F.col("_lst").isNotNull() & ~V.is_array(F.col("_lst"))) | F.exists(
+        "_items", lambda s: ~s["is_object"] | s["bad_price"]
     )
-    staged = fence(staged.withColumn("_fails", F.coalesce(fails, F.lit(False))))
-    good = staged.where(~F.col("_fails") & F.col("_items").isNotNull())
+    staged = staged.withColumn("_fails", F.coalesce(fails, F.lit(False))).drop("_lst")
+    return fence(staged)
+
+
+def has_lines() -> Column:
+    """True when the order produces at least one outbound line."""
+    return ~F.col("_fails") & F.coalesce(F.size("_items") > 0, F.lit(False))
+
+
+def outbound_items(orders: DataFrame, as_of: str | _dt.datetime | None = None, memo_prefix: str = DEFAULT_MEMO_PREFIX) -> DataFrame:
+    """One row per outbound item (before the goods-id lookup), with the order's header fields."""
+    o = F.col("f")
+    good = with_order_date(with_outbound_lists(orders).where(has_lines()), as_of)
     order_at = F.coalesce(format_wallclock(F.col("parsed")), format_wallclock(as_of_column(as_of)))
     header = good.select(
         "response_id", "order_pos", "run_id", "fetched_at", "_items",
@@ -146,35 +155,39 @@ def latest_receipts(receipts: DataFrame, target: str = "warehouse") -> DataFrame
 OUTCOME_OF_RECEIPT = {"ok": "success", "falsy": "failed", "error": "error"}
 
 
-def order_outcomes(orders: DataFrame, lines: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Per fetched order: no_items, success, failed, error or not_sent, from lines and warehouse receipts."""
-    labelled = orders.select(
-        "response_id", "order_pos", "run_id", order_label(F.col("f"), F.col("order_pos")).alias("order_label")
+def order_outcomes(orders: DataFrame, receipts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per fetched order: no_items, success, failed, error or not_sent.
+
+    Whether an order has lines is decided on the order itself (no line
+    explosion or goods-id lookup); the outcome comes from the latest warehouse
+    receipt of the same run whose key is the order label.
+    """
+    labelled = with_outbound_lists(orders).select(
+        "response_id", "order_pos", "run_id", *keep,
+        order_label(F.col("f"), F.col("order_pos")).alias("order_label"),
+        has_lines().alias("_has_lines"),
     )
-    has_lines = lines.select("response_id", "order_pos").distinct().withColumn("_has_lines", F.lit(True))
     latest = latest_receipts(receipts).select(
         "run_id", F.col("message_key").alias("order_label"), F.col("outcome").alias("_receipt")
     )
     mapping = F.create_map(*[x for kv in OUTCOME_OF_RECEIPT.items() for x in map(F.lit, kv)])
-    joined = labelled.join(has_lines, ["response_id", "order_pos"], "left").join(latest, ["run_id", "order_label"], "left")
+    joined = labelled.join(latest, ["run_id", "order_label"], "left")
     outcome = (
-        F.when(F.col("_has_lines").isNull(), F.lit("no_items"))
+        F.when(~F.col("_has_lines"), F.lit("no_items"))
         .when(F.col("_receipt").isNull(), F.lit("not_sent"))
         .otherwise(F.coalesce(F.element_at(mapping, F.col("_receipt")), F.lit("error")))
     )
-    return joined.select("response_id", "order_pos", "run_id", "order_label", outcome.alias("outcome"))
+    return joined.select("response_id", "order_pos", "run_id", "order_label", outcome.alias("outcome"), *keep)
 
 
-def run_summary(runs: DataFrame, orders: DataFrame, rejected: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per fetch run: orders fetched, normalized, succeeded and failed; status ``completed``."""
-    flagged = outcomes.join(
-        rejected.select("response_id", "order_pos").withColumn("_rejected", F.lit(True)),
-        ["response_id", "order_pos"],
-        "left",
-    )
-    counts = flagged.groupBy("run_id").agg(
+def run_summary(runs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per fetch run: orders fetched, normalized, succeeded and failed; status ``completed``.
+
+    ``outcomes`` carries ``reject_reason`` (NULL for orders that normalized).
+    """
+    counts = outcomes.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("fetched"),
-        F.count_if(F.col("_rejected").isNull()).alias("normalized"),
+        F.count_if(F.col("reject_reason").isNull()).alias("normalized"),
         F.count_if(F.col("outcome") == "success").alias("succeeded"),
         F.count_if(F.col("outcome") != "success").alias("failed"),
     )

@@ -175,8 +175,7 @@ def _receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = shop.orders_variant(_responses(spark, data_dir))
-    return B.order_outcomes(orders, _lines(spark, data_dir), _receipts(spark, data_dir))
+    return B.order_outcomes(shop.orders_variant(_responses(spark, data_dir)), _receipts(spark, data_dir))
 
 
 def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,8 +188,8 @@ def _runs(responses: DataFrame) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = _responses(spark, data_dir)
-    rejected = O.quarantine_orders(O.with_items(shop.orders_variant(responses)))
-    return B.run_summary(_runs(responses), shop.orders_variant(responses), rejected, _outcomes(spark, data_dir))
+    outcomes = B.order_outcomes(O.with_items(shop.orders_variant(responses)), _receipts(spark, data_dir), ("reject_reason",))
+    return B.run_summary(_runs(responses), outcomes)
 
 
 def error_sample(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

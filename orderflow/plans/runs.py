@@ -98,13 +98,14 @@ def fulfilment_run(
         f"{out_dir}/staged", ["run_id"],
     )
     with_items = O.with_items(orders)
-    rejected = write_and_reload(O.quarantine_orders(with_items), f"{out_dir}/rejects")
+    write_parquet(O.quarantine_orders(with_items), f"{out_dir}/rejects")
     write_parquet(O.normalize_orders(O.accepted(with_items), as_of), f"{out_dir}/canonical_orders")
     lines = write_and_reload(B.outbound_lines(orders, dim, as_of, memo_prefix), f"{out_dir}/lines")
     receipts = write_and_reload(deliver(_outbox(lines), sender, run_id), f"{out_dir}/receipts")
-    outcomes = write_and_reload(B.order_outcomes(orders, lines, receipts.withColumn("receipt_id", F.lit(0).cast("bigint"))), f"{out_dir}/outcomes")
+    receipts = receipts.withColumn("receipt_id", F.lit(0).cast("bigint"))
+    outcomes = write_and_reload(B.order_outcomes(with_items, receipts, ("reject_reason",)), f"{out_dir}/outcomes")
     runs = spark.createDataFrame([(run_id,)], "run_id STRING")
-    write_parquet(B.run_summary(runs, orders, rejected, outcomes), f"{out_dir}/report")
+    write_parquet(B.run_summary(runs, outcomes), f"{out_dir}/report")
     orders.unpersist()
     return lines.select(*B.LINE_COLUMNS)
 

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from orderflow.functions import variant as V
 from orderflow.operators.common import fence
-from orderflow.sources.tables import read_table
+from orderflow.sources.tables import read_table, spread
 
 ORDER_NO_KEYS = ("orderNo", "order_no", "orderNumber", "id")
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "shop_responses")
+    return spread(read_table(spark, data_dir, "shop_responses"))
 
 
 def order_list(

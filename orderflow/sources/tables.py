@@ -57,3 +57,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def distinct_rows(df: DataFrame, name: str) -> DataFrame:
     """Collapse identical copies of a keyed row to one row."""
     return df.dropDuplicates(COPY_KEYS[name])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the cluster has cores over all cores.
+
+    Parsing raw JSON bodies is CPU-bound per row; a small landing (one file, one
+    split) would otherwise run in a single task.  Large inputs already arrive in
+    many splits and are left as they are, so no shuffle is added at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

@@ -222,3 +222,39 @@ def test_order_timestamp_matches_plain(spark, small_dir, responses):
         expected[(r["response_id"], pos, R.text(raw), parsed, R.order_date(o, as_of))] += 1
     cols = ["response_id", "order_pos", "raw_date", "parsed", "formatted"]
     assert_same_rows(rows_of(P.order_timestamp(spark, small_dir, as_of=AS_OF), cols), expected, "order_timestamp")
+
+
+def test_outcomes_and_run_summary_match_plain(spark, small_dir, responses):
+    con = duck(small_dir)
+    receipts = con.execute(
+        "select run_id, message_key, outcome from send_receipts where target = 'warehouse' "
+        "qualify row_number() over (partition by run_id, message_key order by attempted_at desc, receipt_id desc) = 1"
+    ).fetchall()
+    latest = {(r, k): o for r, k, o in receipts}
+    names = {"ok": "success", "falsy": "failed", "error": "error"}
+    expected, summary = Counter(), {}
+    for run in {r["run_id"] for r in responses if r["endpoint"] == "orders"}:
+        summary[run] = [0, 0, 0, 0]
+    for r, pos, o in R.orders(responses):
+        lst = R.first(o, ("items", "orderItems"))
+        lines = isinstance(lst, list) and bool(lst) and all(isinstance(x, dict) for x in lst) and all(
+            R.first(x, ("totalPrice", "unitPrice")) is R.MISSING
+            or R.to_int(R.first(x, ("totalPrice", "unitPrice"))) is not None
+            for x in lst
+        )
+        label = R.text(R.first(o, ("orderNo",))) or f"ORDER_{pos}"
+        if not lines:
+            outcome = "no_items"
+        else:
+            got = latest.get((r["run_id"], label))
+            outcome = "not_sent" if got is None else names.get(got, "error")
+        expected[(r["response_id"], pos, r["run_id"], label, outcome)] += 1
+        s = summary[r["run_id"]]
+        s[0] += 1
+        s[1] += 0 if R.canonical(o)[1] else 1
+        s[2] += outcome == "success"
+        s[3] += outcome != "success"
+    cols = ["response_id", "order_pos", "run_id", "order_label", "outcome"]
+    assert_same_rows(rows_of(P.order_outcomes(spark, small_dir), cols), expected, "order_outcomes")
+    want = Counter((run, *v, "completed") for run, v in summary.items())
+    assert_same_rows(rows_of(P.run_summary(spark, small_dir)), want, "run_summary")
