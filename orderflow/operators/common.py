@@ -44,27 +44,26 @@ def consecutive_numbers(
     bucket: Column,
     start: Column | int = 1,
     out: str = "row_num",
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Number rows ``start, start+1, ...`` without gaps in ``order``, in parallel.
+    """Number rows ``start, start+1, ...`` without gaps in ``order`` (per ``partition_by``), in parallel.
 
     ``bucket`` must be non-decreasing in ``order`` (for example the landing
     sequence divided by a block size).  Rows are numbered inside each bucket by
     a window partitioned on the bucket, and each bucket is shifted by the number
     of rows in earlier buckets, taken from a per-bucket count table whose size
-    is the number of buckets, not the number of rows.
+    is the number of buckets, not the number of rows.  A hot partition (one
+    file holding a third of all rows) is thereby numbered by many tasks.
     """
+    parts = list(partition_by)
     start_col = start if isinstance(start, Column) else F.lit(start)
     tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias(
-            "_offset"
-        ),
-    )
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    counts = tagged.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = counts.select(*parts, "_bucket", (F.sum("_n").over(earlier) - F.col("_n")).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy(*parts, "_bucket").orderBy(*order))
     return (
-        tagged.join(offsets, "_bucket")
+        tagged.join(offsets, [*parts, "_bucket"])
         .withColumn(out, (start_col + F.col("_offset") + within - 1).cast("bigint"))
         .drop("_bucket", "_offset")
     )

@@ -100,3 +100,60 @@ def key_ledger(processed_keys: DataFrame) -> DataFrame:
     return processed_keys.groupBy("kind", "key").agg(
         F.min("recorded_at").alias("first_recorded_at"), F.count(F.lit(1)).alias("times")
     )
+
+
+def latest_rows(named: DataFrame) -> DataFrame:
+    """Rows of each sheet's latest snapshot."""
+    latest = named.groupBy("sheet_id").agg(F.max("snapshot_id").alias("snapshot_id"))
+    return named.join(latest, ["sheet_id", "snapshot_id"], "left_semi")
+
+
+def pickup_backlog(named: DataFrame, min_weeks: int = 2) -> DataFrame:
+    """Requests still waiting for arrival: named rows of the latest snapshot without an arrival mark,
+    at least ``min_weeks`` snapshots after the row first appeared."""
+    from orderflow.functions.dates import clean_date
+
+    first_seen = named.where(nonblank("name")).groupBy("sheet_id", "row_num").agg(
+        F.min("snapshot_id").alias("first_seen")
+    )
+    waiting = latest_rows(named).where(nonblank("name") & ~nonblank("arrival_mark"))
+    return (
+        waiting.join(first_seen, ["sheet_id", "row_num"])
+        .withColumn("weeks_waiting", F.col("snapshot_id") - F.col("first_seen"))
+        .where(F.col("weeks_waiting") >= min_weeks)
+        .select(
+            "sheet_id", "row_num", "name", "phone", clean_date("desired_date").alias("desired_date"),
+            "first_seen", F.col("snapshot_id").alias("latest_snapshot"), "weeks_waiting",
+        )
+    )
+
+
+def intake_reconciliation(requests: DataFrame, named: DataFrame) -> DataFrame:
+    """Chat requests against ledger rows per (phone, cleaned desired date).
+
+    status: ``matched`` (boxes requested equal ledger rows), ``box_mismatch``,
+    ``missing_in_ledger`` (requested in chat, no ledger row) or ``ledger_only``.
+    """
+    from orderflow.functions.dates import clean_date
+    from orderflow.functions.text import utrim
+
+    asked = requests.where(F.col("box_count") > 0).groupBy(
+        utrim("phone").alias("phone"), clean_date("desired_date").alias("desired_date")
+    ).agg(F.count(F.lit(1)).alias("requests"), F.sum("box_count").cast("bigint").alias("requested_boxes"))
+    booked = latest_rows(named).where(nonblank("name")).groupBy(
+        utrim("phone").alias("phone"), clean_date("desired_date").alias("desired_date")
+    ).agg(F.count(F.lit(1)).alias("ledger_rows"))
+    joined = asked.join(booked, ["phone", "desired_date"], "full_outer")
+    status = (
+        F.when(F.col("requests").isNull(), F.lit("ledger_only"))
+        .when(F.col("ledger_rows").isNull(), F.lit("missing_in_ledger"))
+        .when(F.col("requested_boxes") != F.col("ledger_rows"), F.lit("box_mismatch"))
+        .otherwise(F.lit("matched"))
+    )
+    return joined.select(
+        "phone", "desired_date",
+        F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
+        F.coalesce("requested_boxes", F.lit(0)).cast("bigint").alias("requested_boxes"),
+        F.coalesce("ledger_rows", F.lit(0)).cast("bigint").alias("ledger_rows"),
+        status.alias("status"),
+    )

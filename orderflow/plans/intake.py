@@ -132,3 +132,10 @@ def daily_pickup_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_report(spark: SparkSession, data_dir: str, threshold_s: int = 86400) -> DataFrame:
     return R.late_event_report(read_table(spark, data_dir, "chat_events"), threshold_s)
+
+
+def intake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat pickup requests against the ledger's latest rows, per phone and desired date."""
+    from orderflow.sources.ledger import ledger_named
+
+    return R.intake_reconciliation(_requests(spark, data_dir), ledger_named(read_ledger(spark, data_dir)))

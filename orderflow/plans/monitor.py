@@ -120,3 +120,9 @@ def monitor_notices(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return notices.select(
         "sheet_id", "snapshot_id", "kind", "row_num", "value", "audience", "short_row", "name", "phone", "desired_date"
     )
+
+
+def pickup_backlog(spark: SparkSession, data_dir: str, min_weeks: int = 2) -> DataFrame:
+    from orderflow.operators.reports import pickup_backlog as _backlog
+
+    return _backlog(_named(read_ledger(spark, data_dir), dedupe=False), min_weeks)

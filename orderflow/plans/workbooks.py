@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import conform as C
+from orderflow.operators.common import consecutive_numbers
 from orderflow.session import new_run_dir
 from orderflow.sinks.files import write_workbooks
 from orderflow.sinks.tables import write_and_reload, write_parquet
@@ -60,6 +61,18 @@ def sheet_rows(
     return rows
 
 
+# Row-number block size used to count rows per file in parallel.
+NUMBERING_BLOCK = 1 << 16
+
+
+def with_chunks(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Cut each file's rows, in row order, into chunks of ``max_rows`` (chunk 0, 1, ...)."""
+    ranked = consecutive_numbers(
+        rows, ["row_num"], F.floor(F.col("row_num") / NUMBERING_BLOCK), 1, "_rank", partition_by=["file_name"]
+    )
+    return ranked.withColumn("chunk", F.floor((F.col("_rank") - 1) / max_rows).cast("int")).drop("_rank")
+
+
 def _export(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.workbook_export(_records(spark, data_dir), read_table(spark, data_dir, "sku_mappings"))
 
@@ -67,9 +80,7 @@ def _export(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_workbooks(spark: SparkSession, data_dir: str, max_rows: int = 10000, out_dir: str | None = None) -> DataFrame:
     """Cut each file's template rows into chunks of ``max_rows``, write one workbook per chunk, return the manifest."""
     out_dir = out_dir or new_run_dir(spark, "export_workbooks")
-    rows = _export(spark, data_dir)
-    w = Window.partitionBy("file_name").orderBy("row_num")
-    chunked = rows.withColumn("chunk", (F.floor((F.row_number().over(w) - 1) / max_rows)).cast("int"))
+    chunked = with_chunks(_export(spark, data_dir), max_rows)
     manifest = write_workbooks(chunked, f"{out_dir}/workbooks", ["file_name", "chunk"], TEMPLATE_COLUMNS, "row_num")
     return write_and_reload(manifest, f"{out_dir}/manifest").select(
         "file_name", "chunk", "row_count", "first_row_num", "last_row_num"
@@ -81,8 +92,7 @@ def workbook_export(spark: SparkSession, data_dir: str, max_rows: int = 10000, o
     out_dir = out_dir or new_run_dir(spark, "workbook_export")
     records = _records(spark, data_dir)
     rows = write_and_reload(C.workbook_export(records, read_table(spark, data_dir, "sku_mappings")), f"{out_dir}/rows")
-    w = Window.partitionBy("file_name").orderBy("row_num")
-    chunked = rows.withColumn("chunk", (F.floor((F.row_number().over(w) - 1) / max_rows)).cast("int"))
+    chunked = with_chunks(rows, max_rows)
     manifest = write_workbooks(chunked, f"{out_dir}/workbooks", ["file_name", "chunk"], TEMPLATE_COLUMNS, "row_num")
     write_parquet(manifest, f"{out_dir}/manifest")
     log = C.sheet_rows(records, C.PRODUCT_LOG_HEADERS).select(

@@ -195,3 +195,18 @@ def test_business_slots(spark):
     hol = spark.createDataFrame([(dt.date(2024, 1, 1), "new year")], "holiday DATE, name STRING")
     got = {r.response_id: r.slot for r in calendar.business_slots(df, hol).collect()}
     assert got == {0: "fetch", 1: "send", 2: None, 3: None, 4: None}
+
+
+def test_consecutive_numbers_match_row_number_across_blocks(spark):
+    from pyspark.sql import Window
+
+    from orderflow.operators.common import consecutive_numbers
+
+    df = spark.range(0, 500).select(
+        (F.col("id") % 3).cast("string").alias("part"), (F.col("id") * 7 % 1000).alias("seq")
+    )
+    got = consecutive_numbers(df, ["seq"], F.floor(F.col("seq") / 50), 10, "n", partition_by=["part"])
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("part").orderBy("seq")) + 9)
+    assert sorted(map(tuple, got.select("part", "seq", "n").collect())) == sorted(
+        map(tuple, want.select("part", "seq", "n").collect())
+    )

@@ -31,6 +31,8 @@ JOBS = {
     "merge_change_feeds": monitor.merge_change_feeds,
     "clean_desired_dates": monitor.clean_desired_dates,
     "ledger_turnaround": monitor.ledger_turnaround,
+    "pickup_backlog": monitor.pickup_backlog,
+    "intake_reconciliation": intake.intake_reconciliation,
     "monitor_notices": monitor.monitor_notices,
     "notice_delivery_report": orders.notice_delivery_report,
     "duplicate_shipments": orders.duplicate_shipments,
