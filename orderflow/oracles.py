@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose result plain SQL can state.
+"""Expected-result SQL for the queries whose result plain SQL can state.
 
 Each statement lives in ``orderflow/plans/sql/<query>.sql`` and runs in DuckDB
 over the landed tables registered as views under their table names.  The test

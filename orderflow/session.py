@@ -34,7 +34,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session.
 
     Raises when the session names none: writing job state to a machine-local
-    folder would silently lose it when an executor or the driver is replaced.
+    folder would silently lose it when a machine of the cluster is replaced.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()

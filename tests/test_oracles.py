@@ -1,4 +1,4 @@
-"""Each job with reference SQL gives the same rows as that SQL in DuckDB over the same tables."""
+"""Each job with expected-result SQL gives the same rows as that SQL in DuckDB over the same tables."""
 
 from __future__ import annotations
 
