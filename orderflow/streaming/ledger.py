@@ -10,7 +10,7 @@ from orderflow.session import new_run_dir
 from orderflow.sinks.outbox import Sender, acknowledge, deliver
 from orderflow.sources.ledger import ledger_named
 from orderflow.sources.tables import read_table
-from orderflow.streaming.common import earlier_batches, read_stream, run_available, write_batch
+from orderflow.streaming.common import earlier_batches, previous_batch, read_stream, run_available, write_batch
 
 SEEN_SCHEMA = "sheet_id STRING, kind STRING, row_num BIGINT, value STRING"
 BASELINE_SCHEMA = "sheet_id STRING, baseline BIGINT"
@@ -53,6 +53,15 @@ def stream_cell_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.schema(CHANGE_SCHEMA + ", batch_id BIGINT").parquet(f"{out_dir}/changes").select(*C.CHANGE_KEY, "snapshot_id")
 
 
+def customer_key(sheet_id: F.Column, kind: F.Column, phone: F.Column, clean_desired: F.Column) -> F.Column:
+    """Send-once key of a customer notice: one per sheet, kind, phone and cleaned date."""
+    return F.concat_ws("|", sheet_id, kind, phone, clean_desired)
+
+
+def change_key() -> F.Column:
+    return F.concat_ws(":", "kind", "sheet_id", F.col("row_num").cast("string"), "value")
+
+
 def stream_monitor_notices(
     spark: SparkSession,
     data_dir: str,
@@ -60,50 +69,87 @@ def stream_monitor_notices(
     out_dir: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Notices per landed snapshot; a change is marked done only after its staff notice succeeded,
-    and a customer key only after its customer notice succeeded.  Unmarked changes come back next batch.
+    """Notices per landed snapshot through ``sender``, with receipts.
+
+    A change stays pending (and is notified again next batch) until its staff
+    notice succeeded and, when it owes a customer notice, that notice succeeded
+    too.  Customer notices are sent once per (sheet, kind, phone, cleaned date):
+    a key with an ``ok`` receipt is never sent again.  Keys of notices sent
+    before the first start come from ``processed_keys``.
     """
     out_dir = out_dir or new_run_dir(spark, "stream_monitor")
-    receipts_schema = "target STRING, message_key STRING, run_id STRING, attempted_at TIMESTAMP, outcome STRING, response STRING, error STRING"
+    receipts_schema = (
+        "target STRING, message_key STRING, run_id STRING, attempted_at TIMESTAMP, outcome STRING, "
+        "response STRING, error STRING"
+    )
     landed = read_table(spark, data_dir, "send_receipts").select(
         "target", "message_key", "run_id", "attempted_at", "outcome", "response", "error"
     )
     sent_before = read_table(spark, data_dir, "processed_keys")
 
+    enriched_schema = (
+        CHANGE_SCHEMA + ", name STRING, phone STRING, postal_code STRING, address STRING, box_count STRING, "
+        "received_date STRING, desired_date STRING, width INT"
+    )
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         new = _batch_changes(spark, batch, out_dir, batch_id)
-        pending_before = earlier_batches(spark, f"{out_dir}/pending", CHANGE_SCHEMA, batch_id)
         receipts = landed.unionByName(earlier_batches(spark, f"{out_dir}/receipts", receipts_schema, batch_id))
-        changes = new.unionByName(pending_before)
         named = ledger_named(batch)
-        latest_rows = named.join(named.groupBy("sheet_id").agg(F.max("snapshot_id").alias("snapshot_id")), ["sheet_id", "snapshot_id"], "left_semi")
-        enriched = C.enrich_changes(changes.drop("snapshot_id").join(
-            latest_rows.select("sheet_id", "snapshot_id").distinct(), "sheet_id"), latest_rows)
+        # New changes are enriched at their own snapshot.  Changes on rows whose A..I
+        # cells were all blank wait for a later snapshot of their sheet; enriched
+        # changes that still owe a notice keep their row data and are retried as is.
+        new_enriched = C.enrich_changes(new, named)
+        latest = named.join(
+            named.groupBy("sheet_id").agg(F.max("snapshot_id").alias("snapshot_id")), ["sheet_id", "snapshot_id"], "left_semi"
+        )
+        blank = previous_batch(spark, f"{out_dir}/pending_blank", CHANGE_SCHEMA, batch_id).unionByName(
+            new.join(new_enriched.select(*C.CHANGE_KEY), C.CHANGE_KEY, "left_anti")
+        )
+        re_enriched = C.enrich_changes(
+            blank.drop("snapshot_id").join(latest.select("sheet_id", "snapshot_id").distinct(), "sheet_id"), latest
+        )
+        still_blank = blank.join(re_enriched.select(*C.CHANGE_KEY), C.CHANGE_KEY, "left_anti")
+        enriched = new_enriched.unionByName(re_enriched).unionByName(
+            previous_batch(spark, f"{out_dir}/pending", enriched_schema, batch_id)
+        ).persist()
         staff = C.staff_notices(enriched).select(
-            F.lit("chat").alias("target"),
-            F.concat_ws(":", "kind", "sheet_id", F.col("row_num").cast("string"), "value").alias("message_key"),
+            F.lit("chat").alias("target"), change_key().alias("message_key"),
             F.to_json(F.struct(F.array("message").alias("messages"))).alias("payload"),
         )
-        unsent = C.unsent_notices(C.notice_eligible(enriched), sent_before)
-        customer = C.customer_notices(unsent).select(
-            F.lit("gateway").alias("target"),
-            F.concat_ws(":", "kind", "sheet_id", F.col("row_num").cast("string"), "value").alias("message_key"),
-            F.to_json(F.struct("to", "from", "type", "template_id", "variables")).alias("payload"),
+        unsent = C.unsent_notices(C.notice_eligible(enriched), sent_before).withColumn(
+            "customer_key", customer_key(F.col("sheet_id"), F.col("kind"), F.col("phone"), F.col("clean_desired"))
+        )
+        customer = C.customer_notices(unsent.drop("customer_key")).join(
+            unsent.select(*C.CHANGE_KEY, "customer_key"), C.CHANGE_KEY
         )
-        attempts = deliver(staff.unionByName(customer), sender, f"batch-{batch_id}", receipts).persist()
-        write_batch(attempts, f"{out_dir}/receipts", batch_id)
-        done = attempts.where((F.col("target") == "chat") & (F.col("outcome") == "ok")).select("message_key")
-        keyed = changes.withColumn(
-            "message_key", F.concat_ws(":", "kind", "sheet_id", F.col("row_num").cast("string"), "value")
+        outbox = staff.unionByName(
+            customer.select(
+                F.lit("gateway").alias("target"), F.col("customer_key").alias("message_key"),
+                F.to_json(F.struct("to", "from", "type", "template_id", "variables")).alias("payload"),
+            )
         )
-        still = keyed.join(done, "message_key", "left_anti").join(
-            receipts.where((F.col("target") == "chat") & (F.col("outcome") == "ok")).select("message_key"),
-            "message_key", "left_anti",
+        write_batch(deliver(outbox, sender, f"batch-{batch_id}", receipts), f"{out_dir}/receipts", batch_id)
+        # Read the receipts back rather than reusing the delivery plan, which would send again.
+        attempts = spark.read.schema(receipts_schema + ", batch_id BIGINT").parquet(f"{out_dir}/receipts").where(
+            F.col("batch_id") == batch_id
+        ).drop("batch_id")
+        ok = receipts.unionByName(attempts).where(F.col("outcome") == "ok").select("target", "message_key").distinct()
+        staff_ok = ok.where(F.col("target") == "chat").select(F.col("message_key").alias("_ck"), F.lit(True).alias("_staff_ok"))
+        owed = unsent.join(
+            ok.where(F.col("target") == "gateway").select(F.col("message_key").alias("customer_key")), "customer_key", "left_anti"
+        ).select(*C.CHANGE_KEY).withColumn("_owed", F.lit(True))
+        still = (
+            enriched.withColumn("_ck", change_key())
+            .join(owed, C.CHANGE_KEY, "left")
+            .join(staff_ok, "_ck", "left")
+            .where(F.col("_staff_ok").isNull() | F.col("_owed").isNotNull())
         )
-        write_batch(still.select(*C.CHANGE_KEY, "snapshot_id"), f"{out_dir}/pending", batch_id)
-        attempts.unpersist()
+        write_batch(still.drop("_ck", "_owed", "_staff_ok"), f"{out_dir}/pending", batch_id)
+        write_batch(still_blank, f"{out_dir}/pending_blank", batch_id)
+        enriched.unpersist()
         batch.unpersist()
 
     run_available(read_stream(spark, data_dir, "ledger_snapshots", max_files), handle, f"{out_dir}/checkpoint", "monitor")
-    return spark.read.parquet(f"{out_dir}/receipts")
+    return spark.read.schema(receipts_schema + ", batch_id BIGINT").parquet(f"{out_dir}/receipts").drop("batch_id")

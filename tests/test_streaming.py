@@ -102,3 +102,43 @@ def test_stream_tracking_merge_equals_batch(spark, small_dir):
     out = tempfile.mkdtemp(prefix="orderflow-out-")
     streamed = run_in_two_goes(tracking.stream_tracking_merge, spark, folder, "tracking_feed", pieces, out)
     assert_same_rows(rows_of(streamed), rows_of(flat.tracking_latest(spark, small_dir)), "stream_tracking_merge")
+
+
+def test_stream_monitor_marks_only_successful_sends(spark, small_dir):
+    folder, pieces = land(small_dir, "ledger_snapshots", "snapshot_id", 6)
+    out = tempfile.mkdtemp(prefix="orderflow-out-")
+    marks = tempfile.mkdtemp(prefix="orderflow-marks-")
+
+    def flaky(target, key, payload):
+        # Made-up transport for the test: the first attempt of every chat key with an even hash fails.
+        import hashlib
+        import os as _os
+
+        mark = _os.path.join(marks, hashlib.md5(f"{target}|{key}".encode()).hexdigest())
+        if target == "chat" and int(mark[-1], 16) % 2 == 0 and not _os.path.exists(mark):
+            open(mark, "w").close()
+            raise RuntimeError("chat unavailable")
+        return {"ok": True}
+
+    half = len(pieces) // 2
+    drop(folder, "ledger_snapshots", pieces, 0, half)
+    ledger.stream_monitor_notices(spark, folder, sender=flaky, out_dir=out, max_files=1)
+    drop(folder, "ledger_snapshots", pieces, half, len(pieces))
+    receipts = ledger.stream_monitor_notices(spark, folder, sender=flaky, out_dir=out, max_files=1)
+    # A final empty landing retries what is still pending.
+    pq.write_table(pieces[-1].slice(0, 0), os.path.join(folder, "ledger_snapshots-9999.parquet"))
+    receipts = ledger.stream_monitor_notices(spark, folder, sender=flaky, out_dir=out, max_files=1)
+
+    ok = receipts.where("outcome = 'ok'")
+    chat_ok = ok.where("target = 'chat'").groupBy("message_key").count()
+    assert chat_ok.where("count > 1").count() == 0, "a staff notice succeeded twice"
+    changes = monitor.enrich_changes(spark, small_dir).selectExpr(
+        "concat_ws(':', kind, sheet_id, cast(row_num as string), value) AS message_key"
+    )
+    assert changes.join(chat_ok, "message_key", "left_anti").count() == 0, "every change got its staff notice"
+    gateway_ok = ok.where("target = 'gateway'").groupBy("message_key").count()
+    assert gateway_ok.where("count > 1").count() == 0, "a customer notice was sent twice"
+    unsent = monitor.unsent_notices(spark, small_dir).selectExpr(
+        "concat_ws('|', sheet_id, kind, phone, clean_desired) AS message_key"
+    )
+    assert_same_rows(rows_of(gateway_ok, ["message_key"]), rows_of(unsent, ["message_key"]), "customer notices")
