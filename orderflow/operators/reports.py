@@ -7,7 +7,7 @@ best-selling product, a frequent buyer) is reduced before each shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.dates import seoul_date
@@ -41,6 +41,43 @@ def notice_delivery_report(receipts: DataFrame) -> DataFrame:
     )
 
 
+
+NOTICE_TARGETS = ("chat", "gateway")
+
+
+def notice_retry_queue(receipts: DataFrame, as_of: Column) -> DataFrame:
+    """Notice keys no attempt delivered yet, with their latest failure and age in minutes at ``as_of``.
+
+    A staff or customer notice stays pending until one attempt succeeds, so the
+    monitor sends it again on its next pass; this lists what it will resend.
+    One grouped aggregate per (target, key), reduced map-side before the shuffle.
+    """
+    last = F.struct(F.col("attempted_at"), F.col("receipt_id"))
+    per_key = (
+        receipts.where(F.col("target").isin(*NOTICE_TARGETS) & F.col("message_key").isNotNull())
+        .groupBy("target", "message_key")
+        .agg(
+            F.count(F.lit(1)).alias("attempts"),
+            F.count_if(F.col("outcome") == "ok").alias("_ok"),
+            F.min("attempted_at").alias("first_attempt_at"),
+            F.max("attempted_at").alias("last_attempt_at"),
+            F.max_by(F.struct("outcome", "error"), last).alias("_last"),
+        )
+        .where(F.col("_ok") == 0)
+    )
+    age_us = F.unix_micros(as_of) - F.unix_micros("first_attempt_at")
+    return per_key.select(
+        "target",
+        "message_key",
+        "attempts",
+        "first_attempt_at",
+        "last_attempt_at",
+        F.col("_last.outcome").alias("last_outcome"),
+        F.col("_last.error").alias("last_error"),
+        F.floor(age_us / F.lit(60_000_000)).cast("bigint").alias("age_minutes"),
+    )
+
+
 def late_event_report(chat_events: DataFrame, threshold_s: int = 86400) -> DataFrame:
     """Per Seoul day of arrival: deliveries, late deliveries and the largest delay in whole seconds."""
     rows = chat_events.where(F.col("event_time").isNotNull()).select(

@@ -234,6 +234,17 @@ def notice_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.notice_delivery_report(_receipts(spark, data_dir))
 
 
+def notice_retry_queue(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Pending notices to resend; ages are taken at ``as_of``, else at the newest attempt on record."""
+    receipts = _receipts(spark, data_dir)
+    if as_of is None:
+        newest = receipts.select(F.max("attempted_at").alias("t")).first()["t"]
+        at = F.lit(newest).cast("timestamp")
+    else:
+        at = F.to_timestamp(F.lit(as_of))
+    return R.notice_retry_queue(receipts, at)
+
+
 def key_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.key_ledger(read_table(spark, data_dir, "processed_keys"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.dates import clean_date
 from orderflow.functions.text import strip_link_markup
-from orderflow.operators import calendar, conform, flat, intake, sku
+from orderflow.operators import calendar, conform, flat, intake, reports, sku
 from orderflow.sources.exports import workbook_rows
 from orderflow.sources.shop import orders_variant
 
@@ -210,3 +210,35 @@ def test_consecutive_numbers_match_row_number_across_blocks(spark):
     assert sorted(map(tuple, got.select("part", "seq", "n").collect())) == sorted(
         map(tuple, want.select("part", "seq", "n").collect())
     )
+
+
+def test_notice_retry_queue(spark):
+    t = dt.datetime
+    schema = ("receipt_id BIGINT, target STRING, message_key STRING, run_id STRING, attempted_at TIMESTAMP, "
+              "outcome STRING, response STRING, error STRING")
+    rows = [
+        # resent after an error and then delivered: not pending
+        (1, "chat", "m:5:A1", "r1", t(2024, 3, 4, 9, 0), "error", None, "timeout"),
+        (2, "chat", "m:5:A1", "r2", t(2024, 3, 4, 9, 10), "ok", "{}", None),
+        # two failures; the later one is reported
+        (3, "gateway", "010|2024-03-05", "r1", t(2024, 3, 4, 8, 0), "error", None, "first"),
+        (4, "gateway", "010|2024-03-05", "r2", t(2024, 3, 4, 8, 30), "falsy", None, "second"),
+        # same time twice: the higher receipt id is the later attempt; a missing time sorts first
+        (5, "chat", "l:7:X", "r1", t(2024, 3, 4, 10, 0), "error", None, "low id"),
+        (6, "chat", "l:7:X", "r1", t(2024, 3, 4, 10, 0), "error", None, "high id"),
+        (7, "chat", "l:7:X", "r1", None, "error", None, "no time"),
+        # no outcome recorded counts as not delivered
+        (8, "chat", "m:9:Q", "r3", t(2024, 3, 4, 10, 30), None, None, None),
+        # the warehouse and keyless rows are not notices
+        (9, "warehouse", "ORD-1", "r1", t(2024, 3, 4, 7, 0), "error", None, "x"),
+        (10, "chat", None, "r1", t(2024, 3, 4, 7, 0), "error", None, "x"),
+    ]
+    receipts = spark.createDataFrame(rows, schema)
+    got = reports.notice_retry_queue(receipts, F.lit(t(2024, 3, 4, 11, 0)).cast("timestamp"))
+    out = {r["message_key"]: (r["target"], r["attempts"], r["last_outcome"], r["last_error"], r["age_minutes"])
+           for r in got.collect()}
+    assert out == {
+        "010|2024-03-05": ("gateway", 2, "falsy", "second", 180),
+        "l:7:X": ("chat", 3, "error", "high id", 60),
+        "m:9:Q": ("chat", 1, None, None, 30),
+    }

@@ -37,6 +37,7 @@ JOBS = {
     "intake_reconciliation": intake.intake_reconciliation,
     "monitor_notices": monitor.monitor_notices,
     "notice_delivery_report": orders.notice_delivery_report,
+    "notice_retry_queue": orders.notice_retry_queue,
     "duplicate_shipments": orders.duplicate_shipments,
     "key_ledger": orders.key_ledger,
     "outbound_status": orders.outbound_status,
