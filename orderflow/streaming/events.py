@@ -1,4 +1,4 @@
-"""Streaming intake: chat deliveries as they land -> dedup with durable keys -> ledger box rows."""
+"""Streaming intake: chat deliveries as they land -> dedup in the state store -> ledger box rows."""
 
 from __future__ import annotations
 
@@ -11,35 +11,53 @@ from orderflow.session import new_run_dir
 from orderflow.sources.chat import flatten_events
 from orderflow.sources.ledger import read_ledger
 from orderflow.sources.tables import read_table
+from orderflow.streaming.first_arrival import FirstArrival
 from orderflow.streaming.common import earlier_batches, read_stream, run_available, write_batch
 
-KEY_SCHEMA = "event_key STRING"
+DEDUP_SCHEMA = "event_key STRING, arrival_seq BIGINT, received_at TIMESTAMP"
+ATTACHMENTS_TYPE = "array<struct<text:string>>"
+# Event fields the intake parses; attachments cross the Python state step as JSON text.
+FRESH_SCHEMA = (
+    "event_key STRING, arrival_seq BIGINT, received_at TIMESTAMP, event_type STRING, ts STRING, "
+    "event_time BIGINT, text STRING, attachments STRING, event_id STRING"
+)
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _fresh_firsts(spark: SparkSession, batch: DataFrame, data_dir: str, keys_path: str, batch_id: int) -> DataFrame:
-    """This batch's first delivery per key, minus keys stored before the first start or by earlier batches."""
+def _first_arrivals(spark: SparkSession, data_dir: str, max_files: int | None, columns: list, schema: str) -> DataFrame:
+    """Stream of each never-seen key's first delivery: stored keys anti-joined, stream keys in the state store."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     stored = read_table(spark, data_dir, "processed_keys").where(F.col("kind") == "event").select(
         F.col("key").alias("event_key")
+    ).distinct()
+    keyed = I.with_event_keys(flatten_events(read_stream(spark, data_dir, "chat_events", max_files)))
+    fresh = keyed.select(*columns).join(stored, "event_key", "left_anti")
+    return fresh.groupBy("event_key").transformWithStateInPandas(
+        FirstArrival(), schema, outputMode="Append", timeMode="None"
     )
-    seen = stored.unionByName(earlier_batches(spark, keys_path, KEY_SCHEMA, batch_id))
-    firsts = I.dedup_events(flatten_events(batch))
-    return firsts.join(seen, "event_key", "left_anti")
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Deliveries whose key was never seen (earliest arrival per key), with state that survives restarts."""
-    out_dir = out_dir or new_run_dir(spark, "stream_dedup_events")
-    keys_path, rows_path = f"{out_dir}/keys", f"{out_dir}/rows"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _fresh_firsts(spark, batch, data_dir, keys_path, batch_id).select("event_key", "arrival_seq", "received_at")
-        fresh = fresh.persist()
-        write_batch(fresh, rows_path, batch_id)
-        write_batch(fresh.select("event_key"), keys_path, batch_id)
-        fresh.unpersist()
+    """Deliveries whose key was never seen (earliest arrival per key), with state that survives restarts.
 
-    run_available(read_stream(spark, data_dir, "chat_events", max_files), handle, f"{out_dir}/checkpoint", "dedup_events")
-    return spark.read.parquet(rows_path).select("event_key", "arrival_seq", "received_at")
+    Keys stored before the first start are removed by a stream-static anti-join;
+    keys seen by the stream live in the state store (RocksDB) under the
+    checkpoint, so each micro-batch reads only its own keys' state.
+    """
+    out_dir = out_dir or new_run_dir(spark, "stream_dedup_events")
+    rows_path = f"{out_dir}/rows"
+    firsts = _first_arrivals(spark, data_dir, max_files, ["event_key", "arrival_seq", "received_at"], DEDUP_SCHEMA)
+    query = (
+        firsts.writeStream.queryName("dedup_events")
+        .format("parquet")
+        .option("path", rows_path)
+        .option("checkpointLocation", f"{out_dir}/checkpoint")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(DEDUP_SCHEMA).parquet(rows_path)
 
 
 def stream_intake_ledger(
@@ -47,11 +65,13 @@ def stream_intake_ledger(
 ) -> DataFrame:
     """Chat deliveries become ledger box rows exactly once across batches and restarts.
 
-    Each batch records its new keys (before the message-type filter), numbers
-    its box rows after the rows earlier batches appended, and appends them.
+    Keys seen by the stream are kept in the state store under the checkpoint;
+    each batch lands its first arrivals, records their keys (before the
+    message-type filter), numbers its box rows after the rows earlier batches
+    appended, and appends them.
     """
     out_dir = out_dir or new_run_dir(spark, "stream_intake")
-    keys_path, rows_path = f"{out_dir}/keys", f"{out_dir}/ledger_rows"
+    keys_path, rows_path, fresh_path = f"{out_dir}/keys", f"{out_dir}/ledger_rows", f"{out_dir}/fresh_events"
     ledger = read_ledger(spark, data_dir)
     sheet_id = sheet_id or default_sheet(ledger)
     row_schema = (
@@ -61,7 +81,11 @@ def stream_intake_ledger(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _fresh_firsts(spark, batch, data_dir, keys_path, batch_id).persist()
+        # Land the batch's first arrivals once; a replayed batch rewrites its own partition.
+        write_batch(batch, fresh_path, batch_id)
+        fresh = spark.read.schema(FRESH_SCHEMA + ", batch_id BIGINT").parquet(fresh_path).where(
+            F.col("batch_id") == batch_id
+        ).drop("batch_id").withColumn("attachments", F.from_json("attachments", ATTACHMENTS_TYPE))
         write_batch(fresh.select("event_key"), keys_path, batch_id)
         boxes = I.expand_boxes(I.parse_pickup_requests(I.request_lines(I.message_texts(fresh))))
         placed_before = earlier_batches(spark, rows_path, row_schema, batch_id)
@@ -77,9 +101,11 @@ def stream_intake_ledger(
             ["arrival_seq", "line_no", "box_no"],
         )
         write_batch(rows.select(*LEDGER_ROW_COLUMNS, "event_key", "cells", "sheet_id", "row_num"), rows_path, batch_id)
-        fresh.unpersist()
 
-    run_available(read_stream(spark, data_dir, "chat_events", max_files), handle, f"{out_dir}/checkpoint", "intake_ledger")
+    columns = ["event_key", "arrival_seq", "received_at", "event_type", "ts", "event_time", "text",
+               F.to_json("attachments").alias("attachments"), "event_id"]
+    firsts = _first_arrivals(spark, data_dir, max_files, columns, FRESH_SCHEMA)
+    run_available(firsts, handle, f"{out_dir}/checkpoint", "intake_ledger")
     return spark.read.parquet(rows_path).select(*LEDGER_ROW_COLUMNS)
 
 

@@ -1,0 +1,55 @@
+"""State-store processor that passes on the first arrival of each key, once.
+
+Used with ``groupBy(key).transformWithStateInPandas``: Spark routes each key's
+rows of a micro-batch to one call and keeps one small value per key seen in
+its state store, so a batch touches only its own keys' state, never a scan of
+every key stored so far.  Within a batch the smallest ``arrival_seq`` wins;
+rows of later batches arrived later and are dropped.  A hot key's rows are
+read chunk by chunk, holding only the best row so far.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+SEEN_SCHEMA = "arrival_seq BIGINT"
+
+
+class FirstArrival(StatefulProcessor):
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._seen = handle.getValueState("seen", SEEN_SCHEMA)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        if self._seen.exists():
+            return
+        best = None
+        for chunk in rows:
+            if chunk.empty:
+                continue
+            # A missing sequence sorts first, as in the batch form's ordering.
+            top = chunk.sort_values("arrival_seq", na_position="first", kind="stable").head(1)
+            if best is None or _earlier(top, best):
+                best = top
+        if best is None:
+            return
+        seq = best["arrival_seq"].iloc[0]
+        self._seen.update((None if pd.isna(seq) else int(seq),))
+        yield best.reset_index(drop=True)
+
+    def close(self) -> None:
+        pass
+
+
+def _earlier(a: pd.DataFrame, b: pd.DataFrame) -> bool:
+    x, y = a["arrival_seq"].iloc[0], b["arrival_seq"].iloc[0]
+    if pd.isna(y):
+        return False
+    return bool(pd.isna(x) or x < y)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
