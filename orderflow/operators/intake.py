@@ -181,9 +181,17 @@ def ledger_start(ledger: DataFrame, sheet_id: str, placement: str = "append") ->
     )
 
 
-def assign_ledger_rows(boxes: DataFrame, ledger: DataFrame, sheet_id: str, placement: str = "append") -> DataFrame:
-    """Number box rows consecutively from the sheet's start row, in arrival, line and box order."""
-    start = ledger_start(ledger, sheet_id, placement).select("start")
+def assign_ledger_rows(
+    boxes: DataFrame, ledger: DataFrame, sheet_id: str, placement: str = "append", start: DataFrame | None = None
+) -> DataFrame:
+    """Number box rows consecutively from the sheet's start row, in arrival, line and box order.
+
+    ``start`` (a one-row frame with column ``start``) overrides the row taken
+    from the ledger, as when a stream continues after rows it placed itself.
+    """
+    if start is None:
+        start = ledger_start(ledger, sheet_id, placement)
+    start = start.select("start")
     numbered = consecutive_numbers(
         boxes.crossJoin(F.broadcast(start)),
         ["arrival_seq", "line_no", "box_no"],

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from orderflow.operators import intake as I
 from orderflow.plans.intake import LEDGER_ROW_COLUMNS, default_sheet
 from orderflow.session import new_run_dir
+from orderflow.sinks.tables import read_if_exists
 from orderflow.sources.chat import flatten_events
 from orderflow.sources.ledger import read_ledger
 from orderflow.sources.tables import read_table
 from orderflow.streaming.first_arrival import FirstArrival
-from orderflow.streaming.common import earlier_batches, read_stream, run_available, write_batch
+from orderflow.streaming.common import previous_batch, read_stream, run_available, write_batch
 
 DEDUP_SCHEMA = "event_key STRING, arrival_seq BIGINT, received_at TIMESTAMP"
 ATTACHMENTS_TYPE = "array<struct<text:string>>"
@@ -21,6 +22,7 @@ FRESH_SCHEMA = (
     "event_key STRING, arrival_seq BIGINT, received_at TIMESTAMP, event_type STRING, ts STRING, "
     "event_time BIGINT, text STRING, attachments STRING, event_id STRING"
 )
+CURSOR_SCHEMA = "next_row BIGINT"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -60,6 +62,14 @@ def stream_dedup_events(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.schema(DEDUP_SCHEMA).parquet(rows_path)
 
 
+def _preferred(first: DataFrame, fallback: DataFrame) -> DataFrame:
+    """One-row frame ``start``: the single value of ``first`` when it has a row, else that of ``fallback``."""
+    both = first.toDF("start").withColumn("_rank", F.lit(0)).unionByName(
+        fallback.toDF("start").withColumn("_rank", F.lit(1))
+    )
+    return both.groupBy().agg(F.min_by("start", "_rank").alias("start"))
+
+
 def stream_intake_ledger(
     spark: SparkSession, data_dir: str, sheet_id: str | None = None, out_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
@@ -67,18 +77,15 @@ def stream_intake_ledger(
 
     Keys seen by the stream are kept in the state store under the checkpoint;
     each batch lands its first arrivals, records their keys (before the
-    message-type filter), numbers its box rows after the rows earlier batches
-    appended, and appends them.
+    message-type filter), numbers its box rows from the previous batch's
+    cursor (the next free row), appends them and writes its own cursor.
     """
     out_dir = out_dir or new_run_dir(spark, "stream_intake")
     keys_path, rows_path, fresh_path = f"{out_dir}/keys", f"{out_dir}/ledger_rows", f"{out_dir}/fresh_events"
+    cursor_path = f"{out_dir}/cursor"
     ledger = read_ledger(spark, data_dir)
     sheet_id = sheet_id or default_sheet(ledger)
-    row_schema = (
-        "arrival_seq BIGINT, line_no INT, box_no INT, name STRING, phone STRING, postal_code STRING, address STRING, "
-        "box_count BIGINT, received_date STRING, desired_date STRING, event_key STRING, cells ARRAY<STRING>, "
-        "sheet_id STRING, row_num BIGINT"
-    )
+    base = I.ledger_start(ledger, sheet_id).select("start")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Land the batch's first arrivals once; a replayed batch rewrites its own partition.
@@ -88,19 +95,17 @@ def stream_intake_ledger(
         ).drop("batch_id").withColumn("attachments", F.from_json("attachments", ATTACHMENTS_TYPE))
         write_batch(fresh.select("event_key"), keys_path, batch_id)
         boxes = I.expand_boxes(I.parse_pickup_requests(I.request_lines(I.message_texts(fresh))))
-        placed_before = earlier_batches(spark, rows_path, row_schema, batch_id)
-        grown = ledger.unionByName(
-            placed_before.select(
-                "sheet_id", F.lit(1 << 40).cast("bigint").alias("snapshot_id"), F.current_timestamp().alias("taken_at"),
-                "row_num", "cells",
-            )
-        )
-        placed = I.assign_ledger_rows(boxes.select(*LEDGER_ROW_COLUMNS, "event_key", "cells"), grown, sheet_id)
+        # The first free row: the previous batch's cursor, else the ledger's append row.
+        start = _preferred(previous_batch(spark, cursor_path, CURSOR_SCHEMA, batch_id).select("next_row"), base)
+        placed = I.assign_ledger_rows(boxes.select(*LEDGER_ROW_COLUMNS, "event_key", "cells"), ledger, sheet_id, start=start)
         rows = boxes.select(*LEDGER_ROW_COLUMNS, "event_key").join(
             placed.select("arrival_seq", "line_no", "box_no", "cells", "sheet_id", "row_num"),
             ["arrival_seq", "line_no", "box_no"],
         )
         write_batch(rows.select(*LEDGER_ROW_COLUMNS, "event_key", "cells", "sheet_id", "row_num"), rows_path, batch_id)
+        written = read_if_exists(spark, rows_path, "row_num BIGINT, batch_id BIGINT").where(F.col("batch_id") == batch_id)
+        after = written.groupBy().agg((F.max("row_num") + 1).alias("next_row")).where(F.col("next_row").isNotNull())
+        write_batch(_preferred(after, start).withColumnRenamed("start", "next_row"), cursor_path, batch_id)
 
     columns = ["event_key", "arrival_seq", "received_at", "event_type", "ts", "event_time", "text",
                F.to_json("attachments").alias("attachments"), "event_id"]

@@ -142,3 +142,41 @@ def test_stream_monitor_marks_only_successful_sends(spark, small_dir):
         "concat_ws('|', sheet_id, kind, phone, clean_desired) AS message_key"
     )
     assert_same_rows(rows_of(gateway_ok, ["message_key"]), rows_of(unsent, ["message_key"]), "customer notices")
+
+
+def test_stream_intake_continues_after_a_blank_name_row(spark, small_dir):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    folder, _ = land(small_dir, "chat_events", "arrival_seq", 1)
+    event = pa.struct([("type", pa.string()), ("subtype", pa.string()), ("user", pa.string()), ("channel", pa.string()),
+                       ("ts", pa.string()), ("text", pa.string()), ("attachments", pa.list_(pa.struct([("text", pa.string())])))])
+    schema = pa.schema([("arrival_seq", pa.int64()), ("received_at", pa.timestamp("us", tz="UTC")), ("team_id", pa.string()),
+                        ("type", pa.string()), ("event_id", pa.string()), ("event_time", pa.int64()), ("event", event)])
+
+    def envelope(seq, event_id, text):
+        # Made-up requests for the test; the first has a blank name field, so its box rows leave column B empty.
+        return {"arrival_seq": seq, "received_at": dt.datetime(2024, 3, 4, 1, 0, seq, tzinfo=dt.timezone.utc),
+                "team_id": "T1", "type": "event_callback", "event_id": event_id, "event_time": 1709514000 + seq,
+                "event": {"type": "message", "subtype": None, "user": "U1", "channel": "C1", "ts": f"{1709514000 + seq}.000100",
+                          "text": text, "attachments": None}}
+
+    pieces = [
+        pa.Table.from_pylist([envelope(1, "EvTestBlankName", " | 010-0000-0001 | (04524) Test road 1 | 2024-03-05 | 2")], schema),
+        pa.Table.from_pylist([envelope(2, "EvTestNamed", "Test Person | 010-0000-0002 | (04524) Test road 2 | 2024-03-06 | 1")], schema),
+    ]
+    out = tempfile.mkdtemp(prefix="orderflow-out-")
+    run_in_two_goes(events.stream_intake_ledger, spark, folder, "chat_events", pieces, out)
+    streamed = {(r["arrival_seq"], r["box_no"]): r["row_num"] for r in spark.read.parquet(f"{out}/ledger_rows").collect()}
+    whole = tempfile.mkdtemp(prefix="orderflow-landing-")
+    for other in LANDED_TABLES:
+        if other != "chat_events":
+            shutil.copy(os.path.join(small_dir, f"{other}.parquet"), whole)
+    pq.write_table(pa.concat_tables(pieces), os.path.join(whole, "chat_events.parquet"))
+    batch_out = tempfile.mkdtemp(prefix="orderflow-out-")
+    intake.intake_ledger_rows(spark, whole, out_dir=batch_out).count()
+    batch = {(r["arrival_seq"], r["box_no"]): r["row_num"] for r in spark.read.parquet(f"{batch_out}/placed_staging").collect()}
+    assert streamed == batch
+    assert sorted(streamed) == [(1, 1), (1, 2), (2, 1)]
+    assert streamed[(2, 1)] == streamed[(1, 2)] + 1 == streamed[(1, 1)] + 2
