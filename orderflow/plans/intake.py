@@ -111,7 +111,8 @@ def intake_ledger_rows(
         read_if_exists(spark, f"{out_dir}/keys", SCHEMAS["processed_keys"])
     )
     seen = stored.where(F.col("kind") == "event").select(F.col("key").alias("event_key")).distinct()
-    fresh = _deduped(spark, data_dir).join(seen, "event_key", "left_anti")
+    # Staged once: the keys and the box rows both come from it, so the dedup shuffle runs once.
+    fresh = write_and_reload(_deduped(spark, data_dir).join(seen, "event_key", "left_anti"), f"{out_dir}/fresh_staging")
     new_keys = fresh.select(F.lit("event").alias("kind"), F.col("event_key").alias("key"), F.col("received_at").alias("recorded_at"))
     run_rows = I.expand_boxes(I.parse_pickup_requests(I.request_lines(I.message_texts(fresh))))
     rows = write_and_reload(run_rows.select(*LEDGER_ROW_COLUMNS, "event_key", "cells"), f"{out_dir}/ledger_rows_staging")
