@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderflow.operators.common import fence
 
 #: A border follows one line in so many, on average.
-CHUNK_LINES = 3
+CHUNK_LINES = 2
 #: Lines before a border that decide on it.
 BORDER_LINES = 2
 #: Shorter chunks are never removed: single lines repeat for good reasons.

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -26,12 +27,30 @@ BLOCK_BYTES = 16 << 20
 _LAST = 2**63 - 1
 
 
-def _by_owner(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """For sorted owners: each one, its number of hashes, and their bytes."""
-    start = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[: len(owner)])
-    count = np.diff(np.append(start, len(owner)))
-    data = memoryview(np.ascontiguousarray(hashes)).cast("B") if len(hashes) else b""
-    return owner[start], count, [bytes(data[8 * a : 8 * (a + n)]) for a, n in zip(start.tolist(), count.tolist(), strict=True)]
+_PACKED = "block int, docs binary, counts binary, hashes binary, known boolean"
+
+
+def _packed(to: np.ndarray, doc: np.ndarray, hashes: np.ndarray, known: bool) -> pa.RecordBatch:
+    """One row for each block in ``to``: its documents, how many hashes each has, and the hashes."""
+    order = np.lexsort((doc, to))
+    to, doc, hashes = to[order], doc[order], hashes[order]
+    edges = np.flatnonzero(np.append(True, to[1:] != to[:-1])[: len(to)]).tolist()
+    docs, counts, runs = [], [], []
+    for a, b in zip(edges, [*edges[1:], len(to)], strict=True):
+        start = np.flatnonzero(np.append(True, doc[a + 1 : b] != doc[a : b - 1]))
+        docs.append(np.diff(doc[a:b][start], prepend=0).tobytes())  # steps between ids compress well
+        counts.append(np.diff(np.append(start, b - a)).astype(np.int32).tobytes())
+        runs.append(hashes[a:b].tobytes())
+    return pa.RecordBatch.from_arrays([
+        pa.array(to[edges].astype(np.int32)), *(pa.array(x, pa.binary()) for x in (docs, counts, runs)),
+        pa.array([known] * len(edges), pa.bool_()),
+    ], ["block", "docs", "counts", "hashes", "known"])
+
+
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The document of each hash, and the hashes."""
+    docs = np.cumsum(np.frombuffer(row["docs"], np.int64))
+    return np.repeat(docs, np.frombuffer(row["counts"], np.int32)), np.frombuffer(row["hashes"], np.uint64)
 
 
 def _first_of_equals(hashes: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,57 +66,31 @@ def _runs(batches: Iterator[pa.RecordBatch], width: int, blocks: int) -> Iterato
     """What each slice of the corpus puts to each block: documents and the hashes of their runs.
 
     A run that several documents of the slice have is sent for the first one only.  The others
-    are known to repeat it; their answers go along as ``known``, spread over the blocks.
+    are ``known`` to repeat it, which goes to the block that answers for the document.
     """
     for batch in batches:
         for part in slices(batch, "text"):
             words = split_words(part.column("text"))
             whole = whole_windows(words, width)
             hashes = window_hashes(word_hashes(words), width)[whole]
-            doc = np.repeat(part.column("doc_id").to_numpy(), words.counts())[: len(whole)][whole]
+            doc = np.repeat(part.column("doc").to_numpy(), words.counts())[: len(whole)][whole]
             first, later = _first_of_equals(hashes, doc)
-            block = hashes % np.uint64(blocks)
-            out: dict[str, list] = {"block": [], "docs": [], "counts": [], "hashes": [], "known": []}
-            for rows, known in ((first, False), (later, True)):
-                to = (doc[rows] % blocks if known else block[rows]).astype(np.int64)
-                rows = rows[np.lexsort((doc[rows], to))]
-                to = (doc[rows] % blocks if known else block[rows]).astype(np.int64)
-                edges = np.flatnonzero(np.append(True, to[1:] != to[:-1])[: len(to)]).tolist()
-                for a, b in zip(edges, [*edges[1:], len(to)], strict=True):
-                    docs, counts, _ = _by_owner(doc[rows[a:b]], hashes[rows[a:b]][:0])
-                    out["block"].append(int(to[a]))
-                    out["docs"].append(np.diff(docs, prepend=0).tobytes())  # steps between ids compress well
-                    out["counts"].append(counts.astype(np.int32).tobytes())
-                    out["hashes"].append(hashes[rows[a:b]].tobytes())
-                    out["known"].append(known)
-            yield pa.RecordBatch.from_pydict(out, _SENT)
-
-
-_SENT = pa.schema([("block", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary()), ("known", pa.bool_())])
-
-
-def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For the runs of one block: each document and the hashes of its runs that a smaller one has."""
+            yield _packed((hashes[first] % np.uint64(blocks)).astype(np.int64), doc[first], hashes[first], False)
+            yield _packed(doc[later] % blocks, doc[later], hashes[later], True)
+
+
+def _answers(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    """From the runs of one block: those that a smaller document has, sent to where their document is."""
     docs, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    names = ["doc", "repeated"]
     for batch in batches:
-        for row in batch.to_pylist():
-            ids = np.cumsum(np.frombuffer(row["docs"], np.int64))
-            owner = np.repeat(ids, np.frombuffer(row["counts"], np.int32))
-            own = np.frombuffer(row["hashes"], np.uint64)
-            if row["known"]:
-                ids, _, data = _by_owner(owner, own)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(data, pa.binary())], names)
-            else:
-                docs.append(owner)
-                hashes.append(own)
+        yield batch.filter(batch.column("known"))
+        for row in batch.filter(pc.invert(batch.column("known"))).to_pylist():
+            owner, own = _unpacked(row)
+            docs.append(owner)
+            hashes.append(own)
     doc, run = np.concatenate(docs), np.concatenate(hashes)
     _, later = _first_of_equals(run, doc)
-    later = later[np.argsort(doc[later], kind="stable")]
-    for at in range(0, len(later), 1 << 20):
-        rows = later[at : at + (1 << 20)]
-        ids, _, data = _by_owner(doc[rows], run[rows])
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(data, pa.binary())], names)
+    yield _packed(doc[later] % blocks, doc[later], run[later], True)
 
 
 def repeated_passages(docs: DataFrame, width: int = WIDTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -109,37 +102,49 @@ def repeated_passages(docs: DataFrame, width: int = WIDTH, block_bytes: int = BL
     Null texts have none; rows without a doc_id count as the last document, and rows with the
     same doc_id as one, which repeats nothing from itself.
     """
-    rows = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // block_bytes))
-    sent = rows.select(F.col("doc").alias("doc_id"), "text").mapInArrow(
-        lambda batches: _runs(batches, width, blocks), "block int, docs binary, counts binary, hashes binary, known boolean"
-    )
-    answers = sent.repartitionById(blocks, F.col("block")).mapInArrow(_answers, "doc long, repeated binary")
-    joined = rows.join(answers.groupBy("doc").agg(F.collect_list("repeated").alias("repeated")), "doc", "left")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                yield _without_repeats(part, width, schema.names)
-
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
+    sent = docs.select(doc.alias("doc"), "text").mapInArrow(lambda batches: _runs(batches, width, blocks), _PACKED)
+    answers = sent.repartitionById(blocks, F.col("block")).mapInArrow(lambda batches: _answers(batches, blocks), _PACKED)
+    texts = docs.select(F.pmod(doc, F.lit(blocks)).cast("int").alias("block"), F.lit(True).alias("is_text"), "doc_id", "text")
+    met = answers.withColumn("is_text", F.lit(False)).unionByName(texts, allowMissingColumns=True)
+    # Each task reads the answers for its documents first and then passes the documents through.
+    met = met.repartitionById(blocks, F.col("block")).sortWithinPartitions("is_text")
     schema = StructType([
         docs.schema["doc_id"], StructField("kept_text", StringType()), StructField("n_words", LongType()),
         StructField("n_removed", LongType()),
         StructField("factors", ArrayType(StructType([StructField("start", LongType()), StructField("length", LongType())]))),
     ])
-    return joined.select("doc_id", "text", "repeated").mapInArrow(cut, schema)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: list[tuple[np.ndarray, np.ndarray]] = []
+        doc, runs = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        for batch in batches:
+            known += map(_unpacked, batch.filter(pc.invert(batch.column("is_text"))).select(["docs", "counts", "hashes"]).to_pylist())
+            batch = batch.filter(batch.column("is_text")).select(["doc_id", "text"])
+            if known and batch.num_rows:
+                doc, runs = (np.concatenate(x) for x in zip(*known, strict=True))
+                order, known = np.argsort(doc, kind="stable"), []
+                doc, runs = doc[order], runs[order]
+            for part in slices(batch, "text"):
+                yield _without_repeats(part, doc, runs, width, schema.names)
+
+    return met.mapInArrow(cut, schema)
 
 
-def _without_repeats(part: pa.RecordBatch, width: int, names: list[str]) -> pa.RecordBatch:
+def _without_repeats(part: pa.RecordBatch, doc: np.ndarray, known: np.ndarray, width: int, names: list[str]) -> pa.RecordBatch:
+    """The result for some documents; ``known`` holds the repeated runs of each ``doc``, sorted by it."""
     words = split_words(part.column("text"))
     whole = whole_windows(words, width)
     runs = window_hashes(word_hashes(words), width)
     found = np.zeros(len(runs), dtype=bool)
-    for row, repeated in enumerate(part.column("repeated")):
-        if repeated.is_valid:
+    own = pc.fill_null(part.column("doc_id").cast(pa.int64()), _LAST).to_numpy()
+    edges = zip(np.searchsorted(doc, own).tolist(), np.searchsorted(doc, own, side="right").tolist(), strict=True)
+    for row, (a, b) in enumerate(edges):
+        if a < b:
             low, high = words.first[row], min(words.first[row + 1], len(runs))
-            found[low:high] = np.isin(runs[low:high], np.frombuffer(b"".join(repeated.as_py()), np.uint64))
+            found[low:high] = np.isin(runs[low:high], known[a:b])
     gone = covered(np.flatnonzero(found & whole), width, len(words.starts))
     texts, factors = [], []
     data = words.data.tobytes()

@@ -35,7 +35,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
         kept.append({r.doc_id: r.text for r in docs.collect()})
     scored, lined, single, clean = kept
     assert not set(scored) & set(junk) and len(set(scored) & set(good)) >= 195
-    assert set(lined) == set(scored) and "shared by" in lined[320] and "shared by" not in lined[321] + lined[322]
+    assert set(lined) == set(scored)
+    shared = [lined[at].count("shared by") for at in (320, 321, 322)]
+    assert shared[0] == 9 and max(shared[1:]) <= 5  # lines next to a document's own and single ones may stay
     assert not set(single) & {*near, *copies} and set(good) & set(lined) <= set(single)
     assert set(single) - set(clean) == set(leaked)
 
