@@ -10,6 +10,7 @@ up as well, every copied word is found and no other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ def _packed(to: np.ndarray, doc: np.ndarray, hashes: np.ndarray, known: bool) ->
     to, doc, hashes = to[order], doc[order], hashes[order]
     edges = np.flatnonzero(np.append(True, to[1:] != to[:-1])[: len(to)]).tolist()
     docs, counts, runs = [], [], []
-    for a, b in zip(edges, [*edges[1:], len(to)], strict=True):
+    for a, b in pairwise([*edges, len(to)]):
         start = np.flatnonzero(np.append(True, doc[a + 1 : b] != doc[a : b - 1]))
         docs.append(np.diff(doc[a:b][start], prepend=0).tobytes())  # steps between ids compress well
         counts.append(np.diff(np.append(start, b - a)).astype(np.int32).tobytes())

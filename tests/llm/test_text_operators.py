@@ -67,6 +67,7 @@ def test_passages_of_odd_rows(odd_corpus, empty_corpus):
     want = plain_repeats([(last if r.doc_id is None else r.doc_id, r.text) for r in odd_corpus.collect()], 13)
     assert Counter((last if r.doc_id is None else r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in got) == want
     assert passages.repeated_passages(empty_corpus).count() == 0
+    assert passages.repeated_passages(odd_corpus.where("doc_id = 0").limit(1)).first().n_removed == 0
 
 
 def plain_fingerprint(text, width=3):
