@@ -12,25 +12,28 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.common import fence
 
-#: A border follows one line in so many, on average.
-CHUNK_LINES = 2
+#: One line in so many, on average, is marked as a possible border.
+MARK_EVERY = 2
 #: Lines before a border that decide on it.
 BORDER_LINES = 2
 #: Shorter chunks are never removed: single lines repeat for good reasons.
 MIN_LINES = 2
 
 
-def _borders(hashes: Column, chunk_lines: int) -> Column:
+def _borders(hashes: Column, mark_every: int) -> Column:
     """Indexes of the lines that start a chunk, from the hashes of all lines."""
 
-    def starts_chunk(at: Column) -> Column:
+    def marked(at: Column) -> Column:
         rolling = F.xxhash64(*[F.get(hashes, at - back) for back in range(BORDER_LINES, 0, -1)])
-        return (at == 0) | (F.pmod(rolling, F.lit(chunk_lines)) == 0)
+        return F.pmod(rolling, F.lit(mark_every)) == 0
+
+    def starts_chunk(at: Column) -> Column:  # of marks in a row only the first counts, so chunks have two lines or more
+        return (at == 0) | ((at >= 2) & marked(at) & ~marked(at - 1))
 
     return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), starts_chunk)
 
 
-def _with_chunks(rows: DataFrame, chunk_lines: int) -> DataFrame:
+def _with_chunks(rows: DataFrame, mark_every: int) -> DataFrame:
     """Add ``chunks`` to rows that hold a document in ``row``: per chunk its text and number of lines.
 
     The chunks' texts joined by line ends are the document's text; a null text has no chunks.
@@ -38,7 +41,7 @@ def _with_chunks(rows: DataFrame, chunk_lines: int) -> DataFrame:
     # Each fence keeps the next step from splitting and hashing the text again for every chunk.
     lines = fence(rows.withColumn("lines", F.split("row.text", "\n", -1)))
     hashed = fence(lines.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line))))
-    starts = F.when(F.col("lines").isNotNull(), _borders(F.col("hashes"), chunk_lines))
+    starts = F.when(F.col("lines").isNotNull(), _borders(F.col("hashes"), mark_every))
     bordered = fence(hashed.withColumn("starts", starts).drop("hashes"))
 
     def chunk(start: Column, at: Column) -> Column:
@@ -52,9 +55,9 @@ def _line_count(chunks: Column) -> Column:
     return F.coalesce(F.aggregate(chunks, F.lit(0), lambda total, chunk: total + chunk["lines"]), F.lit(0))
 
 
-def repeated_chunks(docs: DataFrame, chunk_lines: int = CHUNK_LINES, min_lines: int = MIN_LINES) -> DataFrame:
+def repeated_chunks(docs: DataFrame, mark_every: int = MARK_EVERY, min_lines: int = MIN_LINES) -> DataFrame:
     """doc_id, ``text_hash`` and ``removed``: the indexes of the document's chunks that occur earlier in the corpus."""
-    rows = _with_chunks(docs.select(F.struct("doc_id", "text").alias("row")), chunk_lines)
+    rows = _with_chunks(docs.select(F.struct("doc_id", "text").alias("row")), mark_every)
     chunks = rows.select("row.doc_id", F.xxhash64("row.text").alias("text_hash"), F.posexplode("chunks").alias("at", "chunk"))
     places = chunks.where((F.col("chunk.lines") >= min_lines) & F.col("chunk.text").rlike(r"\S")).select(
         F.struct("doc_id", "text_hash", "at").alias("place"), F.col("chunk.text").alias("passage"),
@@ -68,7 +71,7 @@ def repeated_chunks(docs: DataFrame, chunk_lines: int = CHUNK_LINES, min_lines:
     return later.groupBy("place.doc_id", "place.text_hash").agg(F.collect_set("place.at").alias("removed"))
 
 
-def drop_repeated_lines(docs: DataFrame, chunk_lines: int = CHUNK_LINES, min_lines: int = MIN_LINES, most: float = 1.0) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, mark_every: int = MARK_EVERY, min_lines: int = MIN_LINES, most: float = 1.0) -> DataFrame:
     """``docs`` without passages of ``min_lines`` or more lines that stand earlier in the corpus.
 
     Documents count in the order of doc_id (null first), then of a hash of the text.  Rows equal
@@ -79,11 +82,11 @@ def drop_repeated_lines(docs: DataFrame, chunk_lines: int = CHUNK_LINES, min_lin
     """
     columns = [c for c in docs.columns if c.lower() not in ("n_lines", "n_removed")]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))
-    removed = repeated_chunks(docs, chunk_lines, min_lines)
+    removed = repeated_chunks(docs, mark_every, min_lines)
     same = F.col("row.doc_id").eqNullSafe(removed["doc_id"]) & (F.xxhash64("row.text") == removed["text_hash"])
     marked = rows.join(removed, same, "left").select("row", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
     kept = F.filter("chunks", lambda chunk, at: ~F.array_contains("removed", at))
-    cut = fence(_with_chunks(marked, chunk_lines).withColumn("kept", kept))
+    cut = fence(_with_chunks(marked, mark_every).withColumn("kept", kept))
     copied = _line_count(F.col("kept")) < (1 - most) * _line_count(F.col("chunks"))
     cut = fence(cut.withColumn("kept", F.when(copied, F.col("chunks")).otherwise(F.col("kept"))))
     text = F.array_join(F.transform("kept", lambda chunk: chunk["text"]), "\n")

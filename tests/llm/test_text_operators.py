@@ -221,7 +221,7 @@ def test_shards_hold_all_rows_once_in_random_order(corpus, odd_corpus, empty_cor
 
 
 def test_lines_removed_are_exactly_repeated_passages(spark, odd_corpus, empty_corpus):
-    passage = "\n".join(make_text(at, 6).replace("\n", " ") for at in range(500, 512))
+    passage = "\n".join(make_text(at, 6).replace("\n", " ") for at in range(500, 540))
     own = {at: "\n".join(make_text(600 + 20 * at + k, 5).replace("\n", " ") for k in range(8)) for at in range(6)}
     texts = [(at, f"{own[at]}\n{passage}\n{own[at][::-1]}") for at in range(5)] + [(5, own[5]), (6, None), (7, ""), (8, "\n\n\n"), (9, "\n\n\n")]
     got = {r.doc_id: r for r in lines.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
@@ -231,7 +231,7 @@ def test_lines_removed_are_exactly_repeated_passages(spark, odd_corpus, empty_co
         kept = got[at].text.split("\n")
         assert own[at] in got[at].text and own[at][::-1] in got[at].text  # what is its own stays
         assert got[at].n_lines == texts[at][1].count("\n") + 1 and got[at].n_lines - got[at].n_removed == len(kept)
-        assert got[at].n_removed >= 6
+        assert got[at].n_removed >= 25
     odd = lines.drop_repeated_lines(odd_corpus)
     assert odd.count() == odd_corpus.count() and odd.columns == ["doc_id", "text", "n_lines", "n_removed"]
     assert lines.drop_repeated_lines(empty_corpus).count() == 0
