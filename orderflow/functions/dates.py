@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from orderflow.functions.text import col_, utrim
 
 SEOUL_OFFSET_S = 9 * 3600
+LAST_SECOND = 253_402_300_800 - SEOUL_OFFSET_S
 _DAY_US = 86400 * 1_000_000
 
 
 def seoul_date_of_seconds(seconds: Column) -> Column:
-    """Seoul calendar date of an epoch-seconds value (fractions allowed)."""
-    return F.date_from_unix_date(F.floor((seconds + F.lit(SEOUL_OFFSET_S)) / F.lit(86400)).cast("int"))
+    """Seoul calendar date of an epoch-seconds value (fractions allowed); NULL beyond the year 9999."""
+    usable = F.when(F.abs(seconds) < LAST_SECOND, seconds)
+    return F.date_from_unix_date(F.floor((usable + F.lit(SEOUL_OFFSET_S)) / F.lit(86400)).cast("int"))
 
 
 def seoul_date(ts: Column | str) -> Column:

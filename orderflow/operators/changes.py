@@ -53,6 +53,15 @@ def changed_cells(watched: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def reported_changes(changes: DataFrame, named: DataFrame) -> DataFrame:
+    """``changes`` moved to the first snapshot that holds the value while any of the row's cells A..I is filled.
+
+    A change whose row stays blank is pending and left out.
+    """
+    seen = watched_cells(named.where(F.col("width") > 0)).groupBy(*CHANGE_KEY).agg(F.min("snapshot_id").alias("snapshot_id"))
+    return changes.select(*CHANGE_KEY).join(seen, CHANGE_KEY)
+
+
 def enrich_changes(changes: DataFrame, named: DataFrame) -> DataFrame:
     """Attach the row's A..I columns as of the change's snapshot; changes on all-blank rows stay pending."""
     rows = named.select(
@@ -166,7 +175,10 @@ def clean_desired_dates(named: DataFrame) -> DataFrame:
 
 
 def monitor_notices(changes: DataFrame, named: DataFrame) -> DataFrame:
-    """Staff notices for every change and send-once customer notices, in one frame keyed by audience."""
+    """Staff notices for every change and send-once customer notices, in one frame keyed by audience.
+
+    ``desired_date`` is the cleaned date, ``written_date`` the cell's text.
+    """
     rows = named.select("sheet_id", "snapshot_id", "row_num", "name", "phone", "address", "desired_date")
     enriched = changes.join(rows, ["sheet_id", "snapshot_id", "row_num"], "left").withColumn(
         "clean_desired", clean_date("desired_date")
@@ -178,10 +190,11 @@ def monitor_notices(changes: DataFrame, named: DataFrame) -> DataFrame:
         F.coalesce("name", F.lit("")).alias("name"),
         F.coalesce("phone", F.lit("")).alias("phone"),
         "clean_desired",
+        F.col("desired_date").alias("written_date"),
     )
     eligible = enriched.where(nonblank("name") & nonblank("phone") & nonblank("desired_date"))
     firsts = first_per_key(
-        eligible.select("sheet_id", "phone", "clean_desired", "kind", "snapshot_id", "row_num", "value", "name"),
+        eligible.select("sheet_id", "phone", "clean_desired", "kind", "snapshot_id", "row_num", "value", "name", "desired_date"),
         ["sheet_id", "phone", "clean_desired", "kind"],
         ["snapshot_id", "row_num", "value"],
     )
@@ -189,7 +202,7 @@ def monitor_notices(changes: DataFrame, named: DataFrame) -> DataFrame:
         "sheet_id", "snapshot_id", "kind", "row_num", "value",
         F.lit("customer").alias("audience"),
         F.lit(False).alias("short_row"),
-        "name", "phone", "clean_desired",
+        "name", "phone", "clean_desired", F.col("desired_date").alias("written_date"),
     )
     return staff.unionByName(customer).withColumnRenamed("clean_desired", "desired_date")
 

@@ -69,14 +69,12 @@ def sku_column(candidates: Sequence[str] = SKU_CANDIDATES) -> Column:
 
 def remap_sku_column(rows: DataFrame, mappings: DataFrame, sku_out: str = WAREHOUSE_SKU_COLUMN, source: str = "sheet") -> DataFrame:
     """Remap each row's SKU cell through the identity-policy dimension and pick the warehouse SKU."""
-    from orderflow.operators.sku import checked_broadcast
-
     dim = build_sku_dimension(mappings, source, "identity").select(
         F.col("source_sku").alias("_key"), F.col("target_sku").alias("_target")
     )
     withcol = rows.withColumn("sku_column", sku_column()).where(F.col("sku_column").isNotNull())
     withcol = withcol.withColumn("original", F.try_element_at("record", F.col("sku_column")))
-    joined = withcol.join(checked_broadcast(dim), F.col("original") == F.col("_key"), "left")
+    joined = withcol.join(dim, F.col("original") == F.col("_key"), "left")
     remapped = F.when(F.col("_key").isNotNull(), F.col("_target")).otherwise(F.col("original"))
     return joined.select(
         "file_name", "row_num", "sku_column", "original", remapped.alias("remapped"),
@@ -131,8 +129,6 @@ def workbook_export(rows: DataFrame, mappings: DataFrame, source: str = "sheet")
     One pass over the rows: template fields and the SKU cell are projected
     together, then a single lookup join against the identity-policy dimension.
     """
-    from orderflow.operators.sku import checked_broadcast
-
     dim = build_sku_dimension(mappings, source, "identity").select(
         F.col("source_sku").alias("_key"), F.col("target_sku").alias("_target")
     )
@@ -141,6 +137,6 @@ def workbook_export(rows: DataFrame, mappings: DataFrame, source: str = "sheet")
         *[first_present(c).alias(t) for t, c in HARMONIZE_TARGETS],
         F.try_element_at("record", sku_column()).alias("_sku"),
     )
-    joined = projected.join(checked_broadcast(dim), F.col("_sku") == F.col("_key"), "left")
+    joined = projected.join(dim, F.col("_sku") == F.col("_key"), "left")
     sku = F.when(F.col("_key").isNotNull(), F.col("_target")).otherwise(F.col("_sku"))
     return joined.select("file_name", "row_num", *[t for t, _ in HARMONIZE_TARGETS], sku.alias("warehouse_sku"))

@@ -30,13 +30,11 @@ def _number(o: Column, keys, default: float) -> Column:
 
 def flat_orders(responses: DataFrame) -> DataFrame:
     """Flat orders of successful ``flat_orders`` responses: the array under ``data``, else ``orders``."""
-    return orders_variant(responses, "flat_orders", ("data", "orders"), self_as_order=False)
+    return orders_variant(responses, "flat_orders", ("data", "orders"), self_as_order=False, self_as_list=False)
 
 
 def flat_shipments(orders: DataFrame, dim: DataFrame) -> DataFrame:
     """One shipment request per flat order, SKU remapped through the trimmed workflow dimension."""
-    from orderflow.operators.sku import checked_broadcast
-
     o = F.col("f")
     a = V.entry(o, "receiverAddress")
     b = V.entry(o, "receiverDetailAddress")
@@ -59,7 +57,7 @@ def flat_shipments(orders: DataFrame, dim: DataFrame) -> DataFrame:
         _first(o, ("deliveryMemo", "orderMemo"), "").alias("memo"),
     )
     d = dim.where(F.col("target_sku") != "").select(F.col("source_sku").alias("_key"), F.col("target_sku").alias("_target"))
-    joined = staged.join(checked_broadcast(d), (F.col("_sku") == F.col("_key")) & (F.col("_sku") != ""), "left")
+    joined = staged.join(d, (F.col("_sku") == F.col("_key")) & (F.col("_sku") != ""), "left")
     qty = F.col("_qty")
     item_price = F.when(qty > 0, F.floor(F.col("order_amount") / qty + 0.5)).otherwise(F.col("order_amount"))
     return joined.select(
@@ -103,15 +101,12 @@ def tracking_updates(shipments: DataFrame, feed: DataFrame) -> DataFrame:
 
 def tracking_latest(feed: DataFrame) -> DataFrame:
     """Current warehouse state per order: latest status, latest known tracking number, update count."""
-    latest = first_per_key(
-        feed.select("client_order_no", "updated_at", "update_id", "status", "outbound_id"),
-        ["client_order_no"], ["updated_at", "update_id"], last=True,
-    )
-    counts = feed.groupBy("client_order_no").agg(F.count_distinct("update_id").alias("updates"))
-    numbers = latest_tracking_numbers(feed).select("client_order_no", "tracking_no", "carrier")
-    return latest.join(numbers, "client_order_no", "left").join(counts, "client_order_no").select(
-        "client_order_no", "outbound_id", "status", "updated_at", "tracking_no", "carrier", "updates"
-    )
+    order = F.struct("updated_at", "update_id")
+    return feed.groupBy("client_order_no").agg(
+        F.max_by(F.struct("outbound_id", "status", "updated_at"), order).alias("last"),
+        F.max_by(F.struct("tracking_no", "carrier"), F.when(nonblank("tracking_no"), order)).alias("known"),
+        F.count_distinct("update_id").alias("updates"),
+    ).select("client_order_no", "last.*", "known.*", "updates")
 
 
 def outbound_status(receipts: DataFrame, feed: DataFrame) -> DataFrame:

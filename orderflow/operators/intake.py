@@ -92,14 +92,14 @@ def box_count(field: Column) -> Column:
 
 
 def received_instant_date(ts: Column, event_time: Column, received_at: Column) -> Column:
-    """Seoul date of the message: numeric ``ts``, else ``event_time`` when ts is blank, else the handling time."""
+    """Seoul date of the message: numeric ``ts``, else ``event_time`` when ts is blank, else the handling time.
+
+    A number that is no time of a four-digit year counts as unusable.
+    """
     t = utrim(ts)
     numeric = t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-    return (
-        F.when(numeric, seoul_date_of_seconds(t.try_cast("double")))
-        .when(is_blank(ts) & event_time.isNotNull(), seoul_date_of_seconds(event_time.cast("double")))
-        .otherwise(seoul_date(received_at))
-    )
+    sent = F.when(numeric, t.try_cast("double")).when(is_blank(ts), event_time.cast("double"))
+    return F.coalesce(seoul_date_of_seconds(sent), seoul_date(received_at))
 
 
 def with_received_day(df: DataFrame) -> DataFrame:
@@ -214,7 +214,7 @@ def new_ledger_snapshot(ledger: DataFrame, placed: DataFrame, sheet_id: str, tak
         F.when(
             F.col("new_cells").isNull(), F.col("cells")
         ).otherwise(
-            F.concat(F.col("new_cells"), F.coalesce(F.slice(F.col("cells"), 10, 1 << 20), F.array().cast("array<string>")))
+            F.concat(F.col("new_cells"), F.coalesce(F.slice(F.col("cells"), F.lit(10), F.greatest(F.size("cells"), F.lit(0))), F.array().cast("array<string>")))
         ).alias("cells"),
     )
     return merged.crossJoin(F.broadcast(latest_id)).select(

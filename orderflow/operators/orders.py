@@ -137,11 +137,6 @@ def _item_final(n: Column) -> Column:
     )
 
 
-def item_struct(m: Column, i: Column) -> Column:
-    """Canonical item of one list element (``m`` its field map, NULL for a non-object; ``i`` its 0-based position)."""
-    return _item_final(_item_numbers(_item_entries(m, i)))
-
-
 ITEM_TYPE = (
     "array<struct<item_pos:int,is_object:boolean,original_code:string,product_name:string,option_name:string,"
     "quantity:bigint,unit_price:double,total_price:double,weight:double,size:string,reject_reason:string>>"
@@ -252,14 +247,14 @@ def validation_errors(good: DataFrame) -> DataFrame:
     header = [
         F.when(V.first_text(o, HEADER_CHAINS["order_no"]) == "", F.lit("missing_order_no")),
         F.when(no_items, F.lit("missing_items")),
-        F.when(no_items, F.lit("no_items")),
         F.when(V.first_text(o, HEADER_CHAINS["customer_name"]) == "", F.lit("missing_customer_name")),
         F.when(V.first_text(o, HEADER_CHAINS["customer_phone"]) == "", F.lit("missing_customer_phone")),
         F.when(V.first_text(o, HEADER_CHAINS["address1"]) == "", F.lit("missing_address")),
+        F.when(no_items, F.lit("no_items")),
     ]
 
-    def item_errors(s: Column) -> Column:
-        pos = s["item_pos"].cast("string")
+    def item_errors(s: Column, at: Column) -> Column:
+        pos = (at + 1).cast("string")  # list entries that are not objects take no number
         return F.array(
             F.when(s["original_code"] == "", F.concat(F.lit("item_"), pos, F.lit("_missing_code"))),
             F.when(s["quantity"] <= 0, F.concat(F.lit("item_"), pos, F.lit("_bad_quantity"))),

@@ -53,8 +53,8 @@ def _line_item(m: Column, i: Column) -> Column:
 
 
 def full_address(a: Column, b: Column) -> Column:
-    """The non-empty parts joined by one space, trimmed."""
-    return utrim(F.concat_ws(" ", F.nullif(a, F.lit("")), F.nullif(b, F.lit(""))))
+    """Both parts joined by one space and trimmed; a lone part as it is."""
+    return F.when((a != "") & (b != ""), utrim(F.concat_ws(" ", a, b))).otherwise(F.concat(a, b))
 
 
 def with_outbound_lists(orders: DataFrame) -> DataFrame:

@@ -25,8 +25,6 @@ from orderflow.operators.common import first_per_key
 POLICIES = ("strict", "identity", "trimmed")
 # Warehouse goods id used when a SKU has no integer mapping.
 DEFAULT_GOODS_ID = 799109
-# Dimensions up to this many rows are broadcast to the lookups that use them.
-BROADCAST_MAX_ROWS = 5_000_000
 
 
 def build_sku_dimension(mappings: DataFrame, source: str, policy: str = "strict") -> DataFrame:
@@ -99,12 +97,6 @@ def first_nonempty_mapping(mappings: DataFrame, sources: Sequence[str] = ("sheet
     return dims.join(F.broadcast(chosen), "priority", "left_semi").select("chosen_source", "source_sku", "target_sku")
 
 
-def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a dimension only when its row count is within ``max_rows``; else leave the join to the planner."""
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
 def sku_lookup(items: DataFrame, dim: DataFrame, policy: str = "strict", code_col: str = "original_code") -> DataFrame:
     """Add ``mapped_code`` and ``hit``: the target on an exact match, else the code unchanged.
 
@@ -116,7 +108,7 @@ def sku_lookup(items: DataFrame, dim: DataFrame, policy: str = "strict", code_co
         key = utrim(F.col(code_col))
     else:
         key = F.col(code_col)
-    joined = items.join(checked_broadcast(d), key == F.col("_key"), "left")
+    joined = items.join(d, key == F.col("_key"), "left")
     hit = F.col("_key").isNotNull()
     return joined.withColumn("hit", hit).withColumn(
         "mapped_code", F.when(hit, F.col("_target")).otherwise(F.col(code_col))
@@ -138,7 +130,7 @@ def goods_ids(dim: DataFrame, default_goods_id: int = DEFAULT_GOODS_ID) -> DataF
 def goods_id_lookup(codes: DataFrame, dim: DataFrame, default_goods_id: int = DEFAULT_GOODS_ID, code_col: str = "code") -> DataFrame:
     """Attach ``goods_id`` and ``is_default_goods`` to rows by exact code match."""
     ids = goods_ids(dim, default_goods_id).withColumnRenamed("code", "_gcode")
-    joined = codes.join(checked_broadcast(ids), F.col(code_col) == F.col("_gcode"), "left")
+    joined = codes.join(ids, F.col(code_col) == F.col("_gcode"), "left")
     return joined.withColumn(
         "goods_id", F.coalesce("goods_id", F.lit(default_goods_id).cast("bigint"))
     ).withColumn("is_default_goods", F.coalesce("is_default_goods", F.lit(True))).drop("_gcode")

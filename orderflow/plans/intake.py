@@ -101,8 +101,7 @@ def intake_ledger_rows(
 ) -> DataFrame:
     """Events -> ledger box rows, skipping keys processed before (stored keys and this job's own).
 
-    Writes under ``out_dir``: ``keys`` (new event keys, appended before the type
-    filter), ``ledger_rows`` (this run's box rows) and ``ledger_snapshot`` (the
+    Writes under ``out_dir``: ``keys`` (new event keys of any type, appended last), ``ledger_rows`` (this run's box rows) and ``ledger_snapshot`` (the
     sheet with the rows appended after its last used row).  Running again with
     the same ``out_dir`` returns no rows.
     """
@@ -116,7 +115,6 @@ def intake_ledger_rows(
     new_keys = fresh.select(F.lit("event").alias("kind"), F.col("event_key").alias("key"), F.col("received_at").alias("recorded_at"))
     run_rows = I.expand_boxes(I.parse_pickup_requests(I.request_lines(I.message_texts(fresh))))
     rows = write_and_reload(run_rows.select(*LEDGER_ROW_COLUMNS, "event_key", "cells"), f"{out_dir}/ledger_rows_staging")
-    write_parquet(new_keys, f"{out_dir}/keys", mode="append")
     ledger = read_ledger(spark, data_dir).unionByName(read_if_exists(spark, f"{out_dir}/ledger_snapshot", SCHEMAS["ledger_snapshots"]))
     sheet_id = sheet_id or default_sheet(ledger)
     placed = I.assign_ledger_rows(rows, ledger, sheet_id, "append")
@@ -124,6 +122,8 @@ def intake_ledger_rows(
     snapshot = I.new_ledger_snapshot(ledger, placed, sheet_id, F.current_timestamp())
     write_parquet(snapshot, f"{out_dir}/ledger_snapshot", mode="append")
     write_parquet(rows.select(*LEDGER_ROW_COLUMNS), f"{out_dir}/ledger_rows", mode="append")
+    # Last, so that a stop before this point loses no request: the next run takes the events up again.
+    write_parquet(new_keys, f"{out_dir}/keys", mode="append")
     return rows.select(*LEDGER_ROW_COLUMNS)
 
 

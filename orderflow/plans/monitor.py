@@ -25,8 +25,7 @@ def watched_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = read_ledger(spark, data_dir)
-    # Copies of a row do not change a minimum, so the change scan skips the copy removal.
-    return C.changed_cells(C.watched_cells(_named(ledger, dedupe=False)), ledger)
+    return C.changed_cells(C.watched_cells(_named(ledger)), ledger)
 
 
 def changed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +66,11 @@ def merge_change_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_desired_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.clean_desired_dates(_named(read_ledger(spark, data_dir), dedupe=False))
+    return C.clean_desired_dates(_named(read_ledger(spark, data_dir)))
 
 
 def ledger_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.ledger_turnaround(_named(read_ledger(spark, data_dir), dedupe=False))
+    return C.ledger_turnaround(_named(read_ledger(spark, data_dir)))
 
 
 def monitor_notices(spark: SparkSession, data_dir: str, out_dir: str | None = None, **notice_params) -> DataFrame:
@@ -79,12 +78,12 @@ def monitor_notices(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Writes under ``out_dir``: ``notices``, ``chat_outbox`` (staff texts),
     ``gateway_outbox`` (customer payloads), and ``keys`` (processed cell keys
-    ``sheet:row:value`` per kind and sent customer keys ``phone|date``).
+    ``sheet:row:value`` per kind and sent customer keys ``phone|date as written``).
     """
     out_dir = out_dir or new_run_dir(spark, "monitor")
     ledger = read_ledger(spark, data_dir)
     named = _named(ledger)
-    changes = C.changed_cells(C.watched_cells(_named(ledger, dedupe=False)), ledger)
+    changes = C.reported_changes(C.changed_cells(C.watched_cells(named), ledger), named)
     notices = write_and_reload(C.monitor_notices(changes, named), f"{out_dir}/notices")
     staff = notices.where(F.col("audience") == "staff").join(
         named.select("sheet_id", "snapshot_id", "row_num", "address"), ["sheet_id", "snapshot_id", "row_num"], "left"
@@ -113,7 +112,7 @@ def monitor_notices(spark: SparkSession, data_dir: str, out_dir: str | None = No
         F.when(
             F.col("audience") == "staff",
             F.concat_ws(":", "sheet_id", F.col("row_num").cast("string"), "value"),
-        ).otherwise(F.concat_ws("|", "phone", "desired_date")).alias("key"),
+        ).otherwise(C.notice_key(F.col("phone"), F.col("written_date"))).alias("key"),
         F.current_timestamp().alias("recorded_at"),
     )
     write_parquet(keys, f"{out_dir}/keys", mode="append")
@@ -125,4 +124,4 @@ def monitor_notices(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def pickup_backlog(spark: SparkSession, data_dir: str, min_weeks: int = 2) -> DataFrame:
     from orderflow.operators.reports import pickup_backlog as _backlog
 
-    return _backlog(_named(read_ledger(spark, data_dir), dedupe=False), min_weeks)
+    return _backlog(_named(read_ledger(spark, data_dir)), min_weeks)

@@ -271,10 +271,3 @@ def scan_sku_csv(spark: SparkSession, data_dir: str, source_col: str = "SKU", ta
         F.coalesce(pick(source_col), F.lit("")).alias("source_sku"),
         F.coalesce(pick(target_col), F.lit("")).alias("target_sku"),
     )
-
-
-def fetch_windows(responses: DataFrame) -> DataFrame:
-    """The Seoul wall-clock time of each fetch, for scheduling checks."""
-    return responses.select("response_id", seoul_wallclock("fetched_at").alias("seoul_time"))
-
-

@@ -52,7 +52,7 @@ def stage_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         F.coalesce("is_latest", F.lit(False)).alias("is_latest"),
     )
     manifest = write_and_reload(manifest, f"{out_dir}/manifest")
-    staged = spark.read.parquet(f"{out_dir}/staged")
+    staged = read_if_exists(spark, f"{out_dir}/staged", STAGED_SCHEMA)
     pointer = manifest.where("is_latest").select("run_id", "is_latest")
     return staged.join(F.broadcast(pointer), "run_id", "left").select(
         "run_id", "response_id", "order_pos", "order_no", "order_json", F.coalesce("is_latest", F.lit(False)).alias("is_latest")
@@ -63,6 +63,34 @@ def _run_orders(responses: DataFrame, run_id: str) -> DataFrame:
     return _paid(shop.orders_variant(responses.where(F.col("run_id") == run_id)))
 
 
+STAGED_SCHEMA = (
+    "response_id BIGINT, order_pos INT, order_no STRING, order_json STRING, fetched_at TIMESTAMP, run_id STRING"
+)
+MANIFEST_SCHEMA = "run_id STRING, orders BIGINT, staged_at TIMESTAMP"
+
+
+def _stage(orders: DataFrame, run_id: str, out_dir: str) -> None:
+    """Log a run's products, keep its raw orders as run history, and name the run as the latest in the manifest."""
+    stamp = orders.groupBy().agg(F.max("fetched_at").alias("logged_at"))
+    log = O.product_log(orders.crossJoin(F.broadcast(stamp)), F.col("logged_at"))
+    write_parquet(log, f"{out_dir}/product_log", mode="append")
+    raw = shop.with_order_ids(orders).withColumn("order_json", F.to_json("order"))
+    replace_partitions(
+        raw.select("response_id", "order_pos", "order_no", "order_json", "fetched_at", "run_id"), f"{out_dir}/staged", ["run_id"]
+    )
+    entry = orders.groupBy().agg(F.count("*").alias("orders")).select(
+        F.lit(run_id).alias("run_id"), "orders", F.current_timestamp().alias("staged_at")
+    )
+    write_parquet(entry, f"{out_dir}/manifest", mode="append")
+
+
+def latest_stage(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The raw orders of the run that the manifest names last."""
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{out_dir}/manifest")
+    run_id = manifest.orderBy(F.desc("staged_at")).first()["run_id"]
+    return shop.staged_orders(read_if_exists(spark, f"{out_dir}/staged", STAGED_SCHEMA).where(F.col("run_id") == run_id))
+
+
 def _outbox(lines: DataFrame) -> DataFrame:
     return B.json_payloads(lines).select(
         "response_id", "order_pos", F.lit("warehouse").alias("target"),
@@ -82,7 +110,7 @@ def fulfilment_run(
     """One fulfilment run over a fetch run's paid orders; returns its outbound lines.
 
     Writes under ``out_dir``: ``product_log`` (appended), ``staged`` (raw
-    orders of the run), ``rejects``, ``canonical_orders``, ``lines``,
+    orders by run), ``manifest`` (which run is the latest stage), ``rejects``, ``canonical_orders``, ``lines``,
     ``receipts`` (one per request), ``outcomes`` and ``report``.
     """
     out_dir = out_dir or new_run_dir(spark, "fulfilment")
@@ -91,12 +119,7 @@ def fulfilment_run(
     orders = _run_orders(responses, run_id).persist()
     mappings = read_table(spark, data_dir, "sku_mappings")
     dim = S.first_nonempty_mapping(mappings)
-    stamp = orders.groupBy().agg(F.max("fetched_at").alias("logged_at"))
-    write_parquet(O.product_log(orders.crossJoin(F.broadcast(stamp)), F.col("logged_at")), f"{out_dir}/product_log", mode="append")
-    replace_partitions(
-        shop.with_order_ids(orders).select("run_id", "response_id", "order_pos", "order_no", F.to_json("order").alias("order_json")),
-        f"{out_dir}/staged", ["run_id"],
-    )
+    _stage(orders, run_id, out_dir)
     with_items = O.with_items(orders)
     write_parquet(O.quarantine_orders(with_items), f"{out_dir}/rejects")
     write_parquet(O.normalize_orders(O.accepted(with_items), as_of), f"{out_dir}/canonical_orders")
@@ -116,29 +139,25 @@ def staged_fulfilment(
     stage_run_id: str | None = None,
     as_of: AsOf = None,
     memo_prefix: str = B.DEFAULT_MEMO_PREFIX,
-    sender: Sender | None = None,
+    sender: Sender = acknowledge,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Send the staged run's lines, falling back to the latest run with orders, minus orders already accepted.
+    """Stage a run's paid orders, then send the latest stage, minus orders already accepted; returns the lines sent.
 
-    Without a ``sender`` the job only stages and plans the send; with one it
-    also delivers and writes receipts, after which a re-run returns nothing.
+    A run without paid orders is replaced by the latest run that has any.  Writes under
+    ``out_dir``: ``product_log``, ``staged``, ``manifest``, ``lines`` and ``receipts``; a
+    re-run with the same folder returns nothing.
     """
     out_dir = out_dir or new_run_dir(spark, "staged_fulfilment")
-    responses = shop.read_responses(spark, data_dir)
+    responses = shop.read_responses(spark, data_dir).where(F.col("endpoint") == "orders")
     stage_run_id = stage_run_id or _default_run(responses)
-    all_orders = _paid(shop.orders_variant(responses.where(F.col("endpoint") == "orders")))
-    staged = all_orders.where(F.col("run_id") == stage_run_id).withColumn("_priority", F.lit(0))
-    nonempty = all_orders.groupBy("run_id").agg(F.max("fetched_at").alias("_last"))
-    fallback_run = nonempty.groupBy().agg(F.max_by("run_id", F.struct("_last", "run_id")).alias("run_id"))
-    fallback = all_orders.join(F.broadcast(fallback_run), "run_id", "left_semi").withColumn("_priority", F.lit(1))
-    candidates = staged.unionByName(fallback)
-    chosen = candidates.groupBy().agg(F.min("_priority").alias("_priority"))
-    orders = candidates.join(F.broadcast(chosen), "_priority", "left_semi").drop("_priority")
-    replace_partitions(
-        shop.with_order_ids(orders).select("run_id", "response_id", "order_pos", "order_no", F.to_json("order").alias("order_json")),
-        f"{out_dir}/staged", ["run_id"],
-    )
+    orders = _run_orders(responses, stage_run_id)
+    if orders.isEmpty():
+        last = _paid(shop.orders_variant(responses)).groupBy().agg(F.max_by("run_id", F.struct("fetched_at", "run_id"))).first()[0]
+        stage_run_id = last or stage_run_id
+        orders = _run_orders(responses, stage_run_id)
+    _stage(orders, stage_run_id, out_dir)
+    orders = latest_stage(spark, out_dir)
     dim = S.first_nonempty_mapping(read_table(spark, data_dir, "sku_mappings"))
     lines = B.outbound_lines(orders, dim, as_of, memo_prefix)
     receipts = read_table(spark, data_dir, "send_receipts").select("target", "message_key", "attempted_at", "outcome")
@@ -151,9 +170,8 @@ def staged_fulfilment(
     accepted_keys = accepted_keys.select(F.col("message_key").alias("company_order_id")).distinct()
     todo = lines.join(accepted_keys, "company_order_id", "left_anti")
     todo = write_and_reload(todo.select(*B.LINE_COLUMNS), f"{out_dir}/lines")
-    if sender is not None:
-        sent = deliver(_outbox(todo), sender, stage_run_id)
-        write_parquet(sent.select("target", "message_key", "attempted_at", "outcome"), f"{out_dir}/receipts", mode="append")
+    sent = deliver(_outbox(todo), sender, stage_run_id)
+    write_parquet(sent.select("target", "message_key", "attempted_at", "outcome"), f"{out_dir}/receipts", mode="append")
     return todo
 
 

@@ -18,12 +18,14 @@ watched AS (
 ),
 watched_kept AS (SELECT * FROM watched WHERE value <> ''),
 firsts AS (
-    SELECT sheet_id, kind, row_num, value, min(snapshot_id) AS snapshot_id FROM watched_kept GROUP BY ALL
+    SELECT sheet_id, kind, row_num, value, min(snapshot_id) AS first_id,
+           min(snapshot_id) FILTER (WHERE width > 0) AS snapshot_id
+    FROM watched_kept JOIN named USING (sheet_id, snapshot_id, row_num) GROUP BY ALL
 ),
 baselines AS (SELECT sheet_id, min(snapshot_id) AS baseline FROM ledger_snapshots GROUP BY sheet_id),
 changes AS (
     SELECT f.sheet_id, f.kind, f.row_num, f.value, f.snapshot_id
-    FROM firsts f JOIN baselines b USING (sheet_id) WHERE f.snapshot_id > b.baseline
+    FROM firsts f JOIN baselines b USING (sheet_id) WHERE f.first_id > b.baseline AND f.snapshot_id IS NOT NULL
 )
 , rows_at AS (
     SELECT c.*, n.name, n.phone, n.desired_date AS raw_date, coalesce(strftime(TRY_CAST(

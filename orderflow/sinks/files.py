@@ -23,8 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BOM = "﻿"
-# A dimension with at most this many rows is written as one CSV file.
-SINGLE_FILE_MAX_ROWS = 2_000_000
 
 # Task-side code here is shipped by value, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,14 +31,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def write_csv_with_bom(df: DataFrame, path: str, header: tuple[str, str]) -> DataFrame:
     """Write two columns as CSV with a header line whose first name carries a UTF-8 BOM.
 
-    The frame goes to a single file when its row count is within
-    SINGLE_FILE_MAX_ROWS; a larger one is written as several parts, each
-    starting with the same header line.
+    The result is one file with standard quoting: a quote inside a value is doubled.
     """
-    out = df.toDF(BOM + header[0], header[1])
-    n = df.count()
-    if n <= SINGLE_FILE_MAX_ROWS:
-        out = out.coalesce(1)
+    out = df.toDF(BOM + header[0], header[1]).coalesce(1)
     (
         out.write.mode("overwrite")
         .option("header", True)
@@ -48,6 +41,7 @@ def write_csv_with_bom(df: DataFrame, path: str, header: tuple[str, str]) -> Dat
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", '""')
+        .option("escape", '"')
         .csv(path)
     )
     return read_csv_with_bom(df.sparkSession, path)
@@ -60,6 +54,8 @@ def read_csv_with_bom(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
+        .option("escape", '"')
+        .option("multiLine", True)
         .csv(path)
     )
     a, b = raw.columns[:2]

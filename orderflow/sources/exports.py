@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.text import nonblank
-from orderflow.sources.tables import distinct_rows, read_table
+from orderflow.sources.tables import read_table
 
 
 def read_export_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +31,8 @@ def workbook_rows(export_cells: DataFrame) -> DataFrame:
     ``record`` maps each header name to the row's cell at the same position
     (``''`` past the row's end); ``header`` keeps the names in header order.
     """
-    rows = distinct_rows(export_cells, "export_cells")
-    headers = rows.where(F.col("row_num") == 1).select("file_name", header_names(F.col("cells")).alias("_hdr"))
-    data = rows.where((F.col("row_num") > 1) & F.exists("cells", lambda c: nonblank(c)))
+    headers = export_cells.where(F.col("row_num") == 1).select("file_name", header_names(F.col("cells")).alias("_hdr"))
+    data = export_cells.where((F.col("row_num") > 1) & F.exists("cells", lambda c: nonblank(c)))
     joined = data.join(headers, "file_name")
     entries = F.transform(
         "_hdr", lambda e: F.struct(e["name"].alias("key"), F.coalesce(F.get("cells", e["pos"]), F.lit("")).alias("value"))

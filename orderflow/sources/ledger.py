@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.text import cell, nonblank
-from orderflow.sources.tables import distinct_rows, read_table
+from orderflow.sources.tables import read_table
 
 # Ledger columns A..I by position, then the watched columns L (arrival mark) and M (tracking number).
 LEDGER_COLUMNS = (
@@ -26,11 +26,9 @@ def width_of(cells: str = "cells") -> F.Column:
     return F.coalesce(F.array_max(positions), F.lit(0)).cast("int")
 
 
-def ledger_named(ledger: DataFrame, dedupe: bool = True) -> DataFrame:
+def ledger_named(ledger: DataFrame) -> DataFrame:
     """Named columns A..I, L and M for every data row (row 2 on) of every snapshot."""
     rows = ledger.where(F.col("row_num") >= 2)
-    if dedupe:
-        rows = distinct_rows(rows, "ledger_snapshots")
     named = [cell("cells", i + 1).alias(n) for i, n in enumerate(LEDGER_COLUMNS)]
     return rows.select(
         "sheet_id", "snapshot_id", "row_num", *named,

@@ -23,17 +23,18 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_list(
-    body: F.Column, list_keys: Sequence[str] = ("orders", "data"), self_as_order: bool = True, parsed: bool = False
+    body: F.Column, list_keys: Sequence[str] = ("orders", "data"), self_as_order: bool = True, parsed: bool = False,
+    self_as_list: bool = True,
 ) -> F.Column:
     """The order list inside a response envelope, as ``array<variant>``.
 
-    A top-level array is the list.  An object yields the first of ``list_keys``
+    With ``self_as_list`` a top-level array is the list.  An object yields the first of ``list_keys``
     holding an array (an empty one means zero orders); otherwise, with
     ``self_as_order``, the object itself is the one order.  Scalars and bad JSON
     give NULL.
     """
     v = body if parsed else F.try_parse_json(body)
-    picks = [V.elements(v)] + [F.try_variant_get(v, f"$.{key}", "array<variant>") for key in list_keys]
+    picks = ([V.elements(v)] if self_as_list else []) + [F.try_variant_get(v, f"$.{key}", "array<variant>") for key in list_keys]
     if self_as_order:
         picks.append(F.when(V.is_object(v), F.array(v)))
     return F.coalesce(*picks)
@@ -44,6 +45,7 @@ def orders_variant(
     endpoint: str = "orders",
     list_keys: Sequence[str] = ("orders", "data"),
     self_as_order: bool = True,
+    self_as_list: bool = True,
 ) -> DataFrame:
     """One row per object order of successful responses: ids, position, the order as VARIANT
     and its field map ``f`` (see ``orderflow.functions.variant``)."""
@@ -52,7 +54,7 @@ def orders_variant(
     parsed = fence(ok.select("response_id", "run_id", "fetched_at", F.try_parse_json("body").alias("_v")))
     exploded = parsed.select(
         "response_id", "run_id", "fetched_at",
-        F.posexplode(order_list(F.col("_v"), list_keys, self_as_order, parsed=True)).alias("_pos", "order"),
+        F.posexplode(order_list(F.col("_v"), list_keys, self_as_order, True, self_as_list)).alias("_pos", "order"),
     )
     return exploded.where(V.is_object(F.col("order"))).select(
         "response_id", "run_id", "fetched_at", (F.col("_pos") + 1).cast("int").alias("order_pos"), "order",
@@ -60,6 +62,12 @@ def orders_variant(
     )
 
 
+def staged_orders(staged: DataFrame) -> DataFrame:
+    """Staged raw orders (``order_json``) in the form that :func:`orders_variant` gives."""
+    parsed = fence(staged.select("response_id", "run_id", "fetched_at", "order_pos", F.try_parse_json("order_json").alias("order")))
+    return parsed.withColumn("f", V.fields(F.col("order")))
+
+
 def with_order_ids(orders: DataFrame) -> DataFrame:
     f = F.col("f")
     return orders.withColumn("order_no", V.first_text(f, ORDER_NO_KEYS, default=None)).withColumn(

@@ -13,7 +13,7 @@ from orderflow.sources.chat import flatten_events
 from orderflow.sources.ledger import read_ledger
 from orderflow.sources.tables import read_table
 from orderflow.streaming.first_arrival import FirstArrival
-from orderflow.streaming.common import previous_batch, read_stream, run_available, write_batch
+from orderflow.streaming.common import previous_state, read_stream, run_available, write_batch, write_state
 
 DEDUP_SCHEMA = "event_key STRING, arrival_seq BIGINT, received_at TIMESTAMP"
 ATTACHMENTS_TYPE = "array<struct<text:string>>"
@@ -96,7 +96,7 @@ def stream_intake_ledger(
         write_batch(fresh.select("event_key"), keys_path, batch_id)
         boxes = I.expand_boxes(I.parse_pickup_requests(I.request_lines(I.message_texts(fresh))))
         # The first free row: the previous batch's cursor, else the ledger's append row.
-        start = _preferred(previous_batch(spark, cursor_path, CURSOR_SCHEMA, batch_id).select("next_row"), base)
+        start = _preferred(previous_state(spark, cursor_path, CURSOR_SCHEMA, batch_id).select("next_row"), base)
         placed = I.assign_ledger_rows(boxes.select(*LEDGER_ROW_COLUMNS, "event_key", "cells"), ledger, sheet_id, start=start)
         rows = boxes.select(*LEDGER_ROW_COLUMNS, "event_key").join(
             placed.select("arrival_seq", "line_no", "box_no", "cells", "sheet_id", "row_num"),
@@ -105,7 +105,7 @@ def stream_intake_ledger(
         write_batch(rows.select(*LEDGER_ROW_COLUMNS, "event_key", "cells", "sheet_id", "row_num"), rows_path, batch_id)
         written = read_if_exists(spark, rows_path, "row_num BIGINT, batch_id BIGINT").where(F.col("batch_id") == batch_id)
         after = written.groupBy().agg((F.max("row_num") + 1).alias("next_row")).where(F.col("next_row").isNotNull())
-        write_batch(_preferred(after, start).withColumnRenamed("start", "next_row"), cursor_path, batch_id)
+        write_state(_preferred(after, start).withColumnRenamed("start", "next_row"), cursor_path, batch_id)
 
     columns = ["event_key", "arrival_seq", "received_at", "event_type", "ts", "event_time", "text",
                F.to_json("attachments").alias("attachments"), "event_id"]
@@ -115,11 +115,14 @@ def stream_intake_ledger(
 
 
 def stream_dedup_expiring(spark: SparkSession, data_dir: str, hours: int = 24, out_dir: str | None = None) -> DataFrame:
-    """Opt-in dedup that forgets a key ``hours`` after its event time and drops events later than that."""
+    """Opt-in dedup that forgets a key ``hours`` after its event time and drops events later than that.
+
+    An event without an event time counts from when it was received.
+    """
     out_dir = out_dir or new_run_dir(spark, "stream_dedup_expiring")
     events = flatten_events(read_stream(spark, data_dir, "chat_events"))
-    keyed = I.with_event_keys(events).withColumn("event_at", F.timestamp_seconds("event_time")).where(
-        F.col("event_at").isNotNull()
+    keyed = I.with_event_keys(events).withColumn(
+        "event_at", F.coalesce(F.timestamp_seconds("event_time"), F.col("received_at"))
     )
     deduped = keyed.withWatermark("event_at", f"{hours} hours").dropDuplicatesWithinWatermark(["event_key"])
     query = (

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from orderflow.operators import changes as C
 from orderflow.session import new_run_dir
 from orderflow.sinks.outbox import Sender, acknowledge, deliver
+from orderflow.sinks.tables import read_if_exists, write_parquet
 from orderflow.sources.ledger import ledger_named
 from orderflow.sources.tables import read_table
-from orderflow.streaming.common import earlier_batches, previous_batch, read_stream, run_available, write_batch
+from orderflow.streaming.common import earlier_batches, previous_state, read_stream, run_available, write_batch, write_state
 
 SEEN_SCHEMA = "sheet_id STRING, kind STRING, row_num BIGINT, value STRING"
 BASELINE_SCHEMA = "sheet_id STRING, baseline BIGINT"
@@ -23,7 +24,7 @@ def _batch_changes(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id
     Writes this batch's seen values and the baselines of sheets it saw first.
     """
     seen_path, base_path = f"{out_dir}/seen", f"{out_dir}/baselines"
-    watched = C.watched_cells(ledger_named(batch, dedupe=False))
+    watched = C.watched_cells(ledger_named(batch))
     firsts = watched.groupBy(*C.CHANGE_KEY).agg(F.min("snapshot_id").alias("snapshot_id"))
     old_base = earlier_batches(spark, base_path, BASELINE_SCHEMA, batch_id)
     new_base = batch.groupBy("sheet_id").agg(F.min("snapshot_id").alias("baseline")).join(old_base, "sheet_id", "left_anti")
@@ -36,7 +37,7 @@ def _batch_changes(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id
         .select(*C.CHANGE_KEY, "snapshot_id")
     )
     write_batch(new_base, base_path, batch_id)
-    write_batch(firsts.select(*C.CHANGE_KEY), seen_path, batch_id)
+    write_batch(firsts.select(*C.CHANGE_KEY).join(seen, C.CHANGE_KEY, "left_anti"), seen_path, batch_id)
     return changes
 
 
@@ -95,7 +96,10 @@ def stream_monitor_notices(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         new = _batch_changes(spark, batch, out_dir, batch_id)
-        receipts = landed.unionByName(earlier_batches(spark, f"{out_dir}/receipts", receipts_schema, batch_id))
+        # Receipts are only ever added, and an attempt at this batch that was cut off counts too:
+        # what it sent successfully is not sent again.
+        stored = read_if_exists(spark, f"{out_dir}/receipts", receipts_schema)
+        receipts = landed.unionByName(stored)
         named = ledger_named(batch)
         # New changes are enriched at their own snapshot.  Changes on rows whose A..I
         # cells were all blank wait for a later snapshot of their sheet; enriched
@@ -104,7 +108,7 @@ def stream_monitor_notices(
         latest = named.join(
             named.groupBy("sheet_id").agg(F.max("snapshot_id").alias("snapshot_id")), ["sheet_id", "snapshot_id"], "left_semi"
         )
-        blank = previous_batch(spark, f"{out_dir}/pending_blank", CHANGE_SCHEMA, batch_id).unionByName(
+        blank = previous_state(spark, f"{out_dir}/pending_blank", CHANGE_SCHEMA, batch_id).unionByName(
             new.join(new_enriched.select(*C.CHANGE_KEY), C.CHANGE_KEY, "left_anti")
         )
         re_enriched = C.enrich_changes(
@@ -112,7 +116,7 @@ def stream_monitor_notices(
         )
         still_blank = blank.join(re_enriched.select(*C.CHANGE_KEY), C.CHANGE_KEY, "left_anti")
         enriched = new_enriched.unionByName(re_enriched).unionByName(
-            previous_batch(spark, f"{out_dir}/pending", enriched_schema, batch_id)
+            previous_state(spark, f"{out_dir}/pending", enriched_schema, batch_id)
         ).persist()
         staff = C.staff_notices(enriched).select(
             F.lit("chat").alias("target"), change_key().alias("message_key"),
@@ -130,12 +134,10 @@ def stream_monitor_notices(
                 F.to_json(F.struct("to", "from", "type", "template_id", "variables")).alias("payload"),
             )
         )
-        write_batch(deliver(outbox, sender, f"batch-{batch_id}", receipts), f"{out_dir}/receipts", batch_id)
+        write_parquet(deliver(outbox, sender, f"batch-{batch_id}", receipts), f"{out_dir}/receipts", mode="append")
         # Read the receipts back rather than reusing the delivery plan, which would send again.
-        attempts = spark.read.schema(receipts_schema + ", batch_id BIGINT").parquet(f"{out_dir}/receipts").where(
-            F.col("batch_id") == batch_id
-        ).drop("batch_id")
-        ok = receipts.unionByName(attempts).where(F.col("outcome") == "ok").select("target", "message_key").distinct()
+        attempts = spark.read.schema(receipts_schema).parquet(f"{out_dir}/receipts")
+        ok = landed.unionByName(attempts).where(F.col("outcome") == "ok").select("target", "message_key").distinct()
         staff_ok = ok.where(F.col("target") == "chat").select(F.col("message_key").alias("_ck"), F.lit(True).alias("_staff_ok"))
         owed = unsent.join(
             ok.where(F.col("target") == "gateway").select(F.col("message_key").alias("customer_key")), "customer_key", "left_anti"
@@ -146,10 +148,10 @@ def stream_monitor_notices(
             .join(staff_ok, "_ck", "left")
             .where(F.col("_staff_ok").isNull() | F.col("_owed").isNotNull())
         )
-        write_batch(still.drop("_ck", "_owed", "_staff_ok"), f"{out_dir}/pending", batch_id)
-        write_batch(still_blank, f"{out_dir}/pending_blank", batch_id)
+        write_state(still.drop("_ck", "_owed", "_staff_ok"), f"{out_dir}/pending", batch_id)
+        write_state(still_blank, f"{out_dir}/pending_blank", batch_id)
         enriched.unpersist()
         batch.unpersist()
 
     run_available(read_stream(spark, data_dir, "ledger_snapshots", max_files), handle, f"{out_dir}/checkpoint", "monitor")
-    return spark.read.schema(receipts_schema + ", batch_id BIGINT").parquet(f"{out_dir}/receipts").drop("batch_id")
+    return spark.read.schema(receipts_schema).parquet(f"{out_dir}/receipts")

@@ -84,11 +84,12 @@ def to_float(v):
 
 
 def order_list(body: str, keys=("orders", "data"), self_as_order=True):
+    """``self_as_order`` also tells whether a bare list is one of orders: flat responses allow neither."""
     try:
         v = json.loads(body)
     except Exception:
         return []
-    if isinstance(v, list):
+    if isinstance(v, list) and self_as_order:
         return v
     if isinstance(v, dict):
         for k in keys:

@@ -34,13 +34,13 @@ def test_markup_examples(spark):
 
 
 def test_sample_message_gives_two_ledger_rows(spark):
-    # Made-up request line in the form senders post.
-    text = "김철수|010-1234-5678|(12345) 서울시 강남구|2024-01-15|2개"
+    # Request line made up for the test, in the form senders post.
+    text = "박하늘|010-7788-9900|(48321) 부산시 수영구 9길|2026-04-02|2개"
     ev = events(spark, [("E1", 1723567890, "1723567890.1234", text, None)])
     reqs = intake.parse_pickup_requests(intake.request_lines(intake.message_texts(intake.dedup_events(ev))))
     r = reqs.first()
     assert (r.name, r.phone, r.postal_code, r.address, r.box_count, r.desired_date) == (
-        "김철수", "010-1234-5678", "12345", "서울시 강남구", 2, "2024-01-15"
+        "박하늘", "010-7788-9900", "48321", "부산시 수영구 9길", 2, "2026-04-02"
     )
     assert r.received_date == "8/14"
     boxes = intake.expand_boxes(reqs).collect()

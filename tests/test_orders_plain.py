@@ -140,7 +140,7 @@ def test_outbound_lines_match_plain(spark, small_dir, responses, sheet_dim):
                 (parsed or as_of).strftime("%Y-%m-%d %H:%M:%S"),
                 R.first_text(o, ("recipientName", "customerName")),
                 R.first_text(o, ("recipientPhone", "customerPhone")),
-                R.strip(" ".join(p for p in (a1, a2) if p)),
+                R.strip(f"{a1} {a2}") if a1 and a2 else a1 + a2,
                 R.first_text(o, ("deliveryZipCode", "zipCode")),
                 R.first_text(o, ("deliveryMemo", "memo")),
                 price, goods, target is None or not R._INT.match(target),
