@@ -9,6 +9,7 @@ per-order results (quarantine, totals, validation) need no shuffle.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -192,8 +193,11 @@ def items_total(items: Column) -> Column:
     return F.aggregate(items, zero, lambda acc, s: (acc + s["total_price"].cast(MONEY)).cast(MONEY)).cast("double")
 
 
-def normalize_orders(good: DataFrame, as_of: str | _dt.datetime | None = None) -> DataFrame:
-    """Canonical order header, customer and delivery fields, urgency, method, item count and total."""
+def normalize_orders(good: DataFrame, as_of: str | _dt.datetime | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Canonical order header, customer and delivery fields, urgency, method, item count and total.
+
+    ``keep`` names columns of ``good``, such as its run, to carry along.
+    """
     o = F.col("f")
     good = with_order_date(good, as_of)
     formatted = F.col("formatted")
@@ -213,6 +217,7 @@ def normalize_orders(good: DataFrame, as_of: str | _dt.datetime | None = None) -
         V.first_text(o, SHIPPING_METHOD_KEYS, DEFAULT_SHIPPING_METHOD).alias("shipping_method"),
         F.size("items").cast("int").alias("item_count"),
         items_total(F.col("items")).alias("total_amount"),
+        *keep,
     )
 
 
@@ -220,27 +225,27 @@ def order_totals(good: DataFrame) -> DataFrame:
     return good.select("response_id", "order_pos", items_total(F.col("items")).alias("total_amount"))
 
 
-def explode_items(good: DataFrame) -> DataFrame:
+def explode_items(good: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per canonical item of accepted orders (before SKU remapping)."""
-    return good.select("response_id", "order_pos", F.explode("items").alias("it")).select(
+    return good.select("response_id", "order_pos", F.explode("items").alias("it"), *keep).select(
         "response_id", "order_pos", "it.item_pos", "it.original_code", "it.product_name", "it.option_name",
-        "it.quantity", "it.unit_price", "it.total_price", "it.weight", "it.size",
+        "it.quantity", "it.unit_price", "it.total_price", "it.weight", "it.size", *keep,
     )
 
 
-def normalize_items(good: DataFrame, dim: DataFrame) -> DataFrame:
+def normalize_items(good: DataFrame, dim: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Canonical items with ``product_code`` remapped through the SKU dimension, original kept."""
     from orderflow.operators.sku import sku_lookup
 
-    looked = sku_lookup(explode_items(good), dim, "strict")
+    looked = sku_lookup(explode_items(good, keep), dim, "strict")
     return looked.select(
         "response_id", "order_pos", "item_pos", "original_code",
         F.col("mapped_code").alias("product_code"),
-        "product_name", "option_name", "quantity", "unit_price", "total_price", "weight", "size",
+        "product_name", "option_name", "quantity", "unit_price", "total_price", "weight", "size", *keep,
     )
 
 
-def validation_errors(good: DataFrame) -> DataFrame:
+def validation_errors(good: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every rule each canonical order breaks, as codes in a fixed order, plus ``is_valid``."""
     o = F.col("f")
     no_items = F.size("items") == 0
@@ -261,7 +266,7 @@ def validation_errors(good: DataFrame) -> DataFrame:
         )
 
     errors = F.array_compact(F.concat(F.array(*header), F.flatten(F.transform("items", item_errors))))
-    return good.select("response_id", "order_pos", errors.alias("errors")).withColumn(
+    return good.select("response_id", "order_pos", errors.alias("errors"), *keep).withColumn(
         "is_valid", F.size("errors") == 0
     )
 
@@ -271,14 +276,15 @@ PRODUCT_NAME_KEYS = ("productName", "name")
 PRODUCT_NO_KEYS = ("productNo", "mallProductNo")
 
 
-def product_log(orders: DataFrame, logged_at: Column) -> DataFrame:
+def product_log(orders: DataFrame, logged_at: Column, keep: Sequence[str] = ()) -> DataFrame:
     """One log row per ordered item: (logged_at, product name, product number), one timestamp per batch."""
     lst = V.as_list(V.first(F.col("f"), PRODUCT_LIST_KEYS))
-    rows = orders.select("response_id", "order_pos", F.posexplode(lst).alias("_pos", "it"), logged_at.alias("logged_at"))
+    rows = orders.select("response_id", "order_pos", F.posexplode(lst).alias("_pos", "it"), logged_at.alias("logged_at"), *keep)
     rows = rows.where(V.is_object(F.col("it"))).withColumn("_itf", V.fields(F.col("it")))
     m = F.col("_itf")
     return rows.select(
         "response_id", "order_pos", (F.col("_pos") + 1).cast("int").alias("item_pos"), "logged_at",
         V.first_text(m, PRODUCT_NAME_KEYS).alias("product_name"),
         V.first_text(m, PRODUCT_NO_KEYS).alias("product_no"),
+        *keep,
     )

@@ -95,8 +95,9 @@ def latest_run(responses: DataFrame, endpoint: str = "orders") -> DataFrame:
 
 def latest_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = _responses(spark, data_dir)
-    orders = shop.unwrap_order_responses(responses)
-    return orders.join(F.broadcast(latest_run(responses)), "run_id", "left_semi").select(
+    # One row names the latest run; only its responses are parsed.
+    latest = responses.join(F.broadcast(latest_run(responses)), "run_id", "left_semi")
+    return shop.unwrap_order_responses(latest).select(
         "response_id", "run_id", "fetched_at", "order_pos", "order_no", "status", "order_json"
     )
 
@@ -210,9 +211,7 @@ def buyer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     good = O.accepted(_with_items(spark, data_dir))
-    validated = O.validation_errors(good.select("response_id", "order_pos", "run_id", "f", "items"))
-    runs = good.select("response_id", "order_pos", "run_id")
-    return R.validation_report(validated.join(runs, ["response_id", "order_pos"]))
+    return R.validation_report(O.validation_errors(good, keep=["run_id"]))
 
 
 def daily_sku_demand(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:

@@ -177,11 +177,15 @@ def staged_fulfilment(
 
 def write_run_artifacts(spark: SparkSession, data_dir: str, n_errors: int = 5, out_dir: str | None = None) -> DataFrame:
     """Per run: the final report with error sample and processed orders, plus canonical orders and items, as JSON."""
-    from orderflow.plans import orders as P
-
     out_dir = out_dir or new_run_dir(spark, "run_artifacts")
-    summary = P.run_summary(spark, data_dir)
-    outcomes = P.order_outcomes(spark, data_dir)
+    responses = shop.read_responses(spark, data_dir)
+    # Parsed once: outcomes, orders and items all come from these rows.
+    parsed = O.with_items(shop.orders_variant(responses)).persist()
+    outcomes = write_and_reload(
+        B.order_outcomes(parsed, read_table(spark, data_dir, "send_receipts"), ("reject_reason",)), f"{out_dir}/outcomes"
+    )
+    runs = responses.where(F.col("endpoint") == "orders").select("run_id").distinct()
+    summary = B.run_summary(runs, outcomes)
     sample = B.error_sample(outcomes, n_errors)
     errors = sample.groupBy("run_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "order_label"))), lambda e: e["order_label"]).alias("errors")
@@ -197,15 +201,13 @@ def write_run_artifacts(spark: SparkSession, data_dir: str, n_errors: int = 5, o
         F.coalesce("errors", empty).alias("errors"), F.coalesce("processed", empty).alias("processed"),
     )
     report.write.mode("overwrite").partitionBy("run_id").json(f"{out_dir}/report")
-    responses = shop.read_responses(spark, data_dir)
-    good = O.accepted(O.with_items(shop.orders_variant(responses)))
-    runs = good.select("response_id", "order_pos", "run_id")
-    O.normalize_orders(good).join(runs, ["response_id", "order_pos"]).write.mode("overwrite").partitionBy("run_id").json(
+    good = O.accepted(parsed)
+    O.normalize_orders(good, keep=["run_id"]).write.mode("overwrite").partitionBy("run_id").json(
         f"{out_dir}/canonical_orders"
     )
-    O.normalize_items(good, S.first_nonempty_mapping(read_table(spark, data_dir, "sku_mappings"))).join(
-        runs, ["response_id", "order_pos"]
-    ).write.mode("overwrite").partitionBy("run_id").json(f"{out_dir}/canonical_items")
+    mapping = S.first_nonempty_mapping(read_table(spark, data_dir, "sku_mappings"))
+    O.normalize_items(good, mapping, keep=["run_id"]).write.mode("overwrite").partitionBy("run_id").json(f"{out_dir}/canonical_items")
+    parsed.unpersist()
     schema = (
         "fetched BIGINT, normalized BIGINT, succeeded BIGINT, failed BIGINT, status STRING, "
         "errors ARRAY<STRING>, processed ARRAY<STRING>, run_id STRING"
@@ -220,8 +222,7 @@ def append_product_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     responses = shop.read_responses(spark, data_dir).where(F.col("endpoint") == "orders")
     orders = shop.orders_variant(responses)
     stamps = responses.groupBy("run_id").agg(F.max("fetched_at").alias("logged_at"))
-    rows = O.product_log(orders.join(stamps, "run_id"), F.col("logged_at"))
-    with_run = rows.join(orders.select("response_id", "order_pos", "run_id"), ["response_id", "order_pos"])
+    with_run = O.product_log(orders.join(stamps, "run_id"), F.col("logged_at"), keep=["run_id"])
     write_parquet(
         with_run.select("run_id", "response_id", "order_pos", "item_pos", "logged_at", "product_name", "product_no"),
         f"{out_dir}/product_log", mode="append",

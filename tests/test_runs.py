@@ -134,3 +134,29 @@ def test_csv_reads_back_with_a_standard_reader(spark):
     with files[0].open(encoding="utf-8-sig", newline="") as file:
         assert Counter(map(tuple, csv.reader(file))) == Counter([("SKU", "T"), *rows])
     assert Counter(map(tuple, back.collect())) == Counter(rows)
+
+
+def test_run_artifacts_agree_with_the_single_jobs(spark, small_dir, tmp_path):
+    out = str(tmp_path / "out")
+    report = runs.write_run_artifacts(spark, small_dir, out_dir=out)
+    summary = order_jobs.run_summary(spark, small_dir)
+    assert Counter(map(tuple, report.select(*summary.columns).collect())) == Counter(map(tuple, summary.collect()))
+    processed = Counter((r.run_id, label) for r in report.collect() for label in r.processed)
+    outcomes = order_jobs.order_outcomes(spark, small_dir).where("outcome <> 'no_items'")
+    assert processed == Counter((r.run_id, r.order_label) for r in outcomes.collect())
+    assert spark.read.json(f"{out}/canonical_orders").count() == order_jobs.normalize_orders(spark, small_dir).count()
+    assert spark.read.json(f"{out}/canonical_items").count() == order_jobs.normalize_items(spark, small_dir).count()
+
+
+def test_logs_and_reports_by_run(spark, small_dir, tmp_path):
+    run_of = {(r.response_id, r.order_pos): r.run_id for r in order_jobs.unwrap_order_responses(spark, small_dir).collect()}
+    log = runs.append_product_log(spark, small_dir, str(tmp_path / "log")).collect()
+    plain = order_jobs.product_log(spark, small_dir)
+    assert len(log) == plain.count() and all(r.run_id == run_of[r.response_id, r.order_pos] for r in log)
+    broken = Counter()
+    for r in order_jobs.validate_orders(spark, small_dir).collect():
+        broken[run_of[r.response_id, r.order_pos]] += not r.is_valid
+    latest = order_jobs.latest_staged_orders(spark, small_dir)
+    assert {r.run_id for r in latest.collect()} <= set(run_of.values()) and latest.select("run_id").distinct().count() <= 1
+    reported = {r.run_id for r in order_jobs.validation_report(spark, small_dir).collect()}
+    assert {run for run, count in broken.items() if count} <= reported
