@@ -1,8 +1,8 @@
 """Line deduplication: passages of several lines that occur more than once in the corpus.
 
-Lines are grouped into chunks whose borders depend on the lines before them and not on
-their position, so the same passage gives the same chunks wherever it stands.  Of equal
-chunks, compared byte by byte, the first stays.
+Every run of ``min_lines`` lines is compared with all others, so a repeated passage goes
+whole, wherever it stands and however short it is.  Runs count as equal when their SHA-256
+digests are.  Of equal runs the first stays.
 """
 
 from __future__ import annotations
@@ -12,66 +12,48 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.common import fence
 
-#: One line in so many, on average, is marked as a possible border.
-MARK_EVERY = 2
-#: Lines before a border that decide on it.
-BORDER_LINES = 2
-#: Shorter chunks are never removed: single lines repeat for good reasons.
+#: Shorter passages are never removed: single lines repeat for good reasons.
 MIN_LINES = 2
 
 
-def _borders(hashes: Column, mark_every: int) -> Column:
-    """Indexes of the lines that start a chunk, from the hashes of all lines."""
+def _with_lines(rows: DataFrame) -> DataFrame:
+    """Add ``lines`` to rows that hold a document in ``row``; a null text has none."""
+    # The fence keeps the next step from splitting the text again for every line.
+    return fence(rows.withColumn("lines", F.split("row.text", "\n", -1)))
 
-    def marked(at: Column) -> Column:
-        rolling = F.xxhash64(*[F.get(hashes, at - back) for back in range(BORDER_LINES, 0, -1)])
-        return F.pmod(rolling, F.lit(mark_every)) == 0
 
-    def starts_chunk(at: Column) -> Column:  # of marks in a row only the first counts, so chunks have two lines or more
-        return (at == 0) | ((at >= 2) & marked(at) & ~marked(at - 1))
+def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+    """doc_id, ``text_hash`` and ``starts``: the sorted indexes of lines where a run begins that stands earlier in the corpus."""
+    rows = _with_lines(docs.select(F.struct("doc_id", "text").alias("row")))
+    last = F.size("lines") - min_lines
 
-    return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), starts_chunk)
+    def run(_: Column, at: Column) -> Column:
+        return F.when(at <= last, F.array_join(F.slice("lines", at + 1, min_lines), "\n"))
 
-
-def _with_chunks(rows: DataFrame, mark_every: int) -> DataFrame:
-    """Add ``chunks`` to rows that hold a document in ``row``: per chunk its text and number of lines.
-
-    The chunks' texts joined by line ends are the document's text; a null text has no chunks.
-    """
-    # Each fence keeps the next step from splitting and hashing the text again for every chunk.
-    lines = fence(rows.withColumn("lines", F.split("row.text", "\n", -1)))
-    hashed = fence(lines.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line))))
-    starts = F.when(F.col("lines").isNotNull(), _borders(F.col("hashes"), mark_every))
-    bordered = fence(hashed.withColumn("starts", starts).drop("hashes"))
-
-    def chunk(start: Column, at: Column) -> Column:
-        count = F.coalesce(F.get("starts", at + 1), F.size("lines")) - start
-        return F.struct(F.array_join(F.slice("lines", start + 1, count), "\n").alias("text"), count.alias("lines"))
-
-    return fence(bordered.withColumn("chunks", F.transform("starts", chunk)).drop("lines", "starts"))
+    runs = rows.select("row.doc_id", F.xxhash64("row.text").alias("text_hash"), F.posexplode(F.transform("lines", run)).alias("at", "run"))
+    places = runs.where(F.col("run").rlike(r"\S")).select(
+        F.unhex(F.sha2("run", 256)).alias("digest"), F.struct("doc_id", "text_hash", "at").alias("place")
+    )
+    first = places.groupBy("digest").agg(F.count("*").alias("times"), F.min("place").alias("first")).where("times > 1")
+    # The fence has the first places dealt out anew, which lets Spark split the join where one run is very common.
+    found = places.join(fence(first.select("digest", "first")), "digest")
+    # Within a document, a run that overlaps the first one is still part of it.
+    later = F.struct("place.doc_id", "place.text_hash", (F.col("place.at") - min_lines).alias("at")) >= F.col("first")
+    return found.where(later).groupBy("place.doc_id", "place.text_hash").agg(F.array_sort(F.collect_set("place.at")).alias("starts"))
 
 
-def _line_count(chunks: Column) -> Column:
-    return F.coalesce(F.aggregate(chunks, F.lit(0), lambda total, chunk: total + chunk["lines"]), F.lit(0))
+def _kept_lines(min_lines: int) -> Column:
+    """``lines`` without the runs at ``starts``: what lies before, between and after them."""
 
+    def between(at: Column) -> Column:
+        begin = F.when(at == 0, 0).otherwise(F.get("starts", at - 1) + min_lines)
+        end = F.coalesce(F.get("starts", at), F.size("lines"))
+        return F.slice("lines", begin + 1, F.greatest(end - begin, F.lit(0)))
 
-def repeated_chunks(docs: DataFrame, mark_every: int = MARK_EVERY, min_lines: int = MIN_LINES) -> DataFrame:
-    """doc_id, ``text_hash`` and ``removed``: the indexes of the document's chunks that occur earlier in the corpus."""
-    rows = _with_chunks(docs.select(F.struct("doc_id", "text").alias("row")), mark_every)
-    chunks = rows.select("row.doc_id", F.xxhash64("row.text").alias("text_hash"), F.posexplode("chunks").alias("at", "chunk"))
-    places = chunks.where((F.col("chunk.lines") >= min_lines) & F.col("chunk.text").rlike(r"\S")).select(
-        F.struct("doc_id", "text_hash", "at").alias("place"), F.col("chunk.text").alias("passage"),
-        F.xxhash64("chunk.text").alias("hash"),
-    )
-    # Hashes alone find the few chunks whose text is worth comparing.
-    often = places.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
-    candidates = places.join(often, "hash")
-    first = candidates.groupBy("hash", "passage").agg(F.min("place").alias("first"))
-    later = candidates.join(first, ["hash", "passage"]).where("place > first")
-    return later.groupBy("place.doc_id", "place.text_hash").agg(F.collect_set("place.at").alias("removed"))
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size("starts")), between))
 
 
-def drop_repeated_lines(docs: DataFrame, mark_every: int = MARK_EVERY, min_lines: int = MIN_LINES, most: float = 1.0) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, most: float = 1.0) -> DataFrame:
     """``docs`` without passages of ``min_lines`` or more lines that stand earlier in the corpus.
 
     Documents count in the order of doc_id (null first), then of a hash of the text.  Rows equal
@@ -82,16 +64,15 @@ def drop_repeated_lines(docs: DataFrame, mark_every: int = MARK_EVERY, min_lines
     """
     columns = [c for c in docs.columns if c.lower() not in ("n_lines", "n_removed")]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))
-    removed = repeated_chunks(docs, mark_every, min_lines)
-    same = F.col("row.doc_id").eqNullSafe(removed["doc_id"]) & (F.xxhash64("row.text") == removed["text_hash"])
-    marked = rows.join(removed, same, "left").select("row", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
-    kept = F.filter("chunks", lambda chunk, at: ~F.array_contains("removed", at))
-    cut = fence(_with_chunks(marked, mark_every).withColumn("kept", kept))
-    copied = _line_count(F.col("kept")) < (1 - most) * _line_count(F.col("chunks"))
-    cut = fence(cut.withColumn("kept", F.when(copied, F.col("chunks")).otherwise(F.col("kept"))))
-    text = F.array_join(F.transform("kept", lambda chunk: chunk["text"]), "\n")
+    repeated = repeated_runs(docs, min_lines)
+    same = F.col("row.doc_id").eqNullSafe(repeated["doc_id"]) & (F.xxhash64("row.text") == repeated["text_hash"])
+    marked = rows.join(repeated, same, "left").select("row", F.coalesce("starts", F.array().cast("array<int>")).alias("starts"))
+    cut = fence(_with_lines(marked).withColumn("kept", _kept_lines(min_lines)))
+    copied = F.size("kept") < (1 - most) * F.size("lines")
+    cut = fence(cut.withColumn("kept", F.when(copied, F.col("lines")).otherwise(F.col("kept"))))
+    n_lines, n_kept = (F.when(F.col(c).isNull(), 0).otherwise(F.size(c)) for c in ("lines", "kept"))
     return cut.select(
-        *[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in columns],
-        _line_count(F.col("chunks")).alias("n_lines"),
-        (_line_count(F.col("chunks")) - _line_count(F.col("kept"))).alias("n_removed"),
+        *[F.array_join("kept", "\n").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in columns],
+        n_lines.alias("n_lines"),
+        (n_lines - n_kept).alias("n_removed"),
     )

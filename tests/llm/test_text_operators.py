@@ -221,7 +221,7 @@ def test_shards_hold_all_rows_once_in_random_order(corpus, odd_corpus, empty_cor
 
 
 def test_lines_removed_are_exactly_repeated_passages(spark, odd_corpus, empty_corpus):
-    passage = "\n".join(make_text(at, 6).replace("\n", " ") for at in range(500, 540))
+    passage = "\n".join(make_text(at, 6).replace("\n", " ") for at in range(500, 512))
     own = {at: "\n".join(make_text(600 + 20 * at + k, 5).replace("\n", " ") for k in range(8)) for at in range(6)}
     texts = [(at, f"{own[at]}\n{passage}\n{own[at][::-1]}") for at in range(5)] + [(5, own[5]), (6, None), (7, ""), (8, "\n\n\n"), (9, "\n\n\n")]
     got = {r.doc_id: r for r in lines.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
@@ -231,12 +231,40 @@ def test_lines_removed_are_exactly_repeated_passages(spark, odd_corpus, empty_co
         kept = got[at].text.split("\n")
         assert own[at] in got[at].text and own[at][::-1] in got[at].text  # what is its own stays
         assert got[at].n_lines == texts[at][1].count("\n") + 1 and got[at].n_lines - got[at].n_removed == len(kept)
-        assert got[at].n_removed >= 25
+        assert got[at].n_removed == 12
     odd = lines.drop_repeated_lines(odd_corpus)
     assert odd.count() == odd_corpus.count() and odd.columns == ["doc_id", "text", "n_lines", "n_removed"]
     assert lines.drop_repeated_lines(empty_corpus).count() == 0
 
 
+def plain_kept_lines(texts, width):
+    """What is left of each text, every run of lines compared with every earlier one that it doesn't overlap."""
+    first, out = {}, {}
+    for i, text in sorted(texts.items()):
+        cut, gone = text.split("\n"), set()
+        for at in range(len(cut) - width + 1):
+            run = tuple(cut[at : at + width])
+            if "".join(run).strip() and first.setdefault(run, (i, at)) <= (i, at - width):
+                gone.update(range(at, at + width))
+        out[i] = "\n".join(line for at, line in enumerate(cut) if at not in gone)
+    return out
+
+
+@pytest.mark.parametrize("width", [2, 3])
+def test_short_shared_passages_go_whole(spark, width):
+    texts = {}
+    for size in range(1, 10):
+        passage = [f"shared {size} {at}" for at in range(size)]
+        for copy in range(3):
+            own = [f"own {size} {copy} {at}" for at in range(8)]
+            texts[10 * size + copy] = "\n".join([*own[: 3 + copy], *passage, *own[3 + copy :]])
+    texts |= {100: "a\na\na", 101: "b\nb\nb\nb\nb\nb\nb", 102: "c\nd\nc\nd\nc", 103: "a\na", 104: "\n\n\n"}
+    got = {r.doc_id: r for r in lines.drop_repeated_lines(spark.createDataFrame([*texts.items()], "doc_id long, text string"), width).collect()}
+    assert {i: r.text for i, r in got.items()} == plain_kept_lines(texts, width)
+    for size in range(1, 10):
+        assert [got[10 * size + copy].n_removed for copy in range(3)] == [0, *[size if size >= width else 0] * 2]
+
+
 def test_rule_counts_match_their_definitions(corpus):
     for r in rules.rule_counts(corpus).collect():
         text = dict(rows())[r.doc_id] or ""
