@@ -16,7 +16,6 @@ from orderflow.llm.jobs import END_ID, vocabulary_path
 from orderflow.llm.tables import read_table, written
 
 LEAST_QUALITY = 0.3
-MOST_REPEATED = 0.5
 
 
 def _judged(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
@@ -33,8 +32,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of several lines that an earlier document has; mostly copied documents are left to the next stage."""
-    kept = _judged(docs, lambda rows: lines.drop_repeated_lines(rows, most=MOST_REPEATED), F.lit(True))
+    """Cut passages of several lines that an earlier document has; of a copy, an empty text is left."""
+    kept = _judged(docs, lines.drop_repeated_lines, F.lit(True))
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 
@@ -42,7 +41,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     """Keep the document with the smallest doc_id of each group of near duplicates.
 
     Rows with the same doc_id are one document.  A row without a doc_id stays if nothing with an id is near.
+    Texts without words are dropped: they are what is left of copies, or had nothing to learn from.
     """
+    docs = docs.where(F.col("text").rlike(r"\S"))
     groups = simhash.near_duplicates(docs)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
     return docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi")

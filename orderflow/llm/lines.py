@@ -53,14 +53,13 @@ def _kept_lines(min_lines: int) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(0), F.size("starts")), between))
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, most: float = 1.0) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """``docs`` without passages of ``min_lines`` or more lines that stand earlier in the corpus.
 
     Documents count in the order of doc_id (null first), then of a hash of the text.  Rows equal
-    in both are one document, so all of them keep the same lines.  A document that would lose more
-    than the share ``most`` of its lines is a copy as a whole and is left as it is.  Adds ``n_lines`` and
-    ``n_removed`` (lines); input columns of these names are replaced.  Null texts stay null, and
-    a text that goes whole becomes empty.
+    in both are one document, so all of them keep the same lines.  Adds ``n_lines`` and ``n_removed``
+    (lines); input columns of these names are replaced.  Null texts stay null, and a text that
+    goes whole becomes empty.
     """
     columns = [c for c in docs.columns if c.lower() not in ("n_lines", "n_removed")]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))
@@ -68,8 +67,6 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, most: float
     same = F.col("row.doc_id").eqNullSafe(repeated["doc_id"]) & (F.xxhash64("row.text") == repeated["text_hash"])
     marked = rows.join(repeated, same, "left").select("row", F.coalesce("starts", F.array().cast("array<int>")).alias("starts"))
     cut = fence(_with_lines(marked).withColumn("kept", _kept_lines(min_lines)))
-    copied = F.size("kept") < (1 - most) * F.size("lines")
-    cut = fence(cut.withColumn("kept", F.when(copied, F.col("lines")).otherwise(F.col("kept"))))
     n_lines, n_kept = (F.when(F.col(c).isNull(), 0).otherwise(F.size(c)) for c in ("lines", "kept"))
     return cut.select(
         *[F.array_join("kept", "\n").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in columns],

@@ -16,9 +16,11 @@ def test_each_stage_takes_effect(spark, tmp_path):
     leaked = {at: make_text(70_000 + at, 150) + " " + passage + " " + make_text(80_000 + at, 150) for at in (260, 261)}
     copies = {at: good[at - 300] for at in range(300, 310)}
     near = {at: good[at - 290].replace("\n", "  ") for at in range(310, 315)}
-    boilerplate = "\n".join(f"shared by many {make_text(at, 9)}".replace("\n", " ") for at in range(40))
-    sharing = {at: "\n".join([*make_text(50_000 + at, 900).split("\n"), boilerplate]) for at in range(320, 323)}
-    documents = {**sharing, **good, **junk, **leaked, **copies, **near, 400: ""}
+    boilerplate = "\n".join(f"shared by many {make_text(at, 9)}".replace("\n", " ") for at in range(9))
+    sharing = {at: "\n".join([*make_text(50_000 + at, 300).split("\n"), boilerplate]) for at in range(320, 323)}
+    own = {at: make_text(60_000 + at, 60).replace("\n", " ") for at in range(330, 333)}
+    mostly_shared = {at: f"{text}\n{boilerplate}" for at, text in own.items()}
+    documents = {**sharing, **mostly_shared, **good, **junk, **leaked, **copies, **near, 400: ""}
     rows = [(at, text, "mine", len(text)) for at, text in documents.items()]
     spark.createDataFrame(rows, "doc_id long, text string, score string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(at, int(at < 200)) for at in range(260) if at % 5]
@@ -37,7 +39,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert not set(scored) & set(junk) and len(set(scored) & set(good)) >= 195
     assert set(lined) == set(scored)
     shared = [lined[at].count("shared by") for at in (320, 321, 322)]
-    assert shared[0] == 40 and max(shared[1:]) <= 25  # lines next to a document's own and single ones may stay
+    assert shared == [9, 0, 0]
+    assert {at: lined[at] for at in own} == {at: single[at] for at in own} == own
     assert not set(single) & {*near, *copies} and set(good) & set(lined) <= set(single)
     assert set(single) - set(clean) == set(leaked)
 
