@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import decontamination, lines, packing, passages, quality, rules, shards, simhash, tokens, warc
+from orderflow.llm import decontamination, grammar, lines, packing, passages, quality, rules, shards, simhash, tokens, warc
 from orderflow.llm.tables import read_table, written
 from orderflow.session import new_run_dir
 
@@ -105,3 +105,10 @@ def packed_sequences(spark: SparkSession, data_dir: str, vocabulary: str | None
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def token_files(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Write all documents' token ids as compressed token files; list each document's place and a checksum of its ids as read back."""
+    path = f"{new_run_dir(spark, 'token-files')}/tokens"
+    grammar.write_tokens(read_table(spark, data_dir, "documents"), tokens.read_vocabulary(vocabulary or vocabulary_path()), END_ID, path)
+    return grammar.read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
