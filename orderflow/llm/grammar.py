@@ -50,9 +50,11 @@ def _frequent(keys: np.ndarray, factor: int) -> tuple[np.ndarray, np.ndarray]:
     count = np.bincount(bucket[owned], minlength=len(owner))
     pick = np.flatnonzero(count >= LEAST)
     pick = pick[np.argsort(-count[pick], kind="stable")]
-    rank = np.full(len(owner), len(pick), dtype=np.int64)
+    rank = np.full(len(owner), len(pick), dtype=np.int32)
     rank[pick] = np.arange(len(pick))
-    return owner[pick], np.where(owned, rank[bucket], len(pick))
+    out = rank[bucket]
+    out[~owned] = len(pick)
+    return owner[pick], out
 
 
 def compress(ids: np.ndarray) -> Grammar:
@@ -66,10 +68,13 @@ def compress(ids: np.ndarray) -> Grammar:
         if not len(pairs):
             break
         factor = (factor * _FACTOR | 1) % 2**64
-        before, after = np.append(len(pairs), rank[:-1]), np.append(rank[1:], len(pairs))
-        place = np.arange(len(rank))
-        run = np.maximum.accumulate(np.where(rank != before, place, 0))
-        hit = np.flatnonzero((rank < len(pairs)) & (rank <= before) & (rank <= after) & ((place - run) % 2 == 0))
+        first_of_both = rank < len(pairs)
+        first_of_both[1:] &= rank[1:] <= rank[:-1]
+        first_of_both[:-1] &= rank[:-1] <= rank[1:]
+        hit = np.flatnonzero(first_of_both)
+        # Neighbouring hits are one id over and over; every other one is replaced.
+        run = np.maximum.accumulate(np.where(np.diff(hit, prepend=-2) != 1, hit, 0))
+        hit = hit[(hit - run) % 2 == 0]
         symbols[hit] = first + count + rank[hit]
         symbols = np.delete(symbols, hit + 1)
         rules.append(pairs)
