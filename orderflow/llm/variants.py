@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.tables import written
+from orderflow.sources.tables import spread
 
 WORDS = r"[A-Za-zÀ-ÿ]+"
 #: A word is cut into so many pieces; one edit leaves all but one of them as they are.
@@ -86,7 +87,7 @@ def spelling_variants(docs: DataFrame, least_length: int = 6, least_count: int =
     if ratio < 2:
         raise ValueError("a form must be at least twice as frequent as its variant")
     words = written(word_counts(docs, least_length, least_count), "words")
-    best = near_words(words).groupBy("word").agg(
+    best = near_words(spread(words)).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
     )
     joined = words.join(best, "word", "left").withColumn("form_n", -F.col("best.less"))
