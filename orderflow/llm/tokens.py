@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ REMEMBERED = 1 << 20
 #: How the vocabulary cuts a text before merging.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-_WHITE, _LETTER, _ALONE, _OTHER = range(4)
+_WHITE, _LETTER, _ALONE, _OTHER, _NEW = range(5)
 _FIRST_SPECIAL = 0xD800
 _NO_RANK = np.iinfo(np.int64).max
 
@@ -40,12 +41,17 @@ def _byte_letters() -> list[str]:
 
 
 def _char_classes() -> np.ndarray:
-    """For each code point: white space, letter, or other; numbers and special tokens stand alone."""
+    """For each code point: white space, letter, or other; numbers and special tokens stand alone.
+
+    New ones are no characters yet for Python; the vocabulary's own library may know them.
+    """
     kinds = np.full(0x110000, _OTHER, dtype=np.uint8)
     for point in range(0x110000):
-        category = unicodedata.category(chr(point))[0]
-        if category in "LN":
-            kinds[point] = _LETTER if category == "L" else _ALONE
+        category = unicodedata.category(chr(point))
+        if category[0] in "LN":
+            kinds[point] = _LETTER if category[0] == "L" else _ALONE
+        elif category == "Cn":
+            kinds[point] = _NEW
     kinds[[*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = _WHITE
     kinds[_FIRST_SPECIAL : _FIRST_SPECIAL + 0x400] = _ALONE
     return kinds
@@ -125,6 +131,7 @@ class Encoder:
             raise ValueError("the vocabulary cuts texts by another rule than this encoder")
         ids, suffix, merges = (config["model"][key] for key in ("vocab", "end_of_word_suffix", "merges"))
         self._kinds = _char_classes()
+        self._vocabulary = zlib.compress(vocabulary.encode())
         letters = _byte_letters()
         self._inner = np.array([ids[x] for x in letters])
         self._last = np.array([ids[x + suffix] for x in letters])
@@ -134,10 +141,28 @@ class Encoder:
         self._merged = np.array([ids[a + b] for a, b in merges])[order]
         self._marks = {x["content"]: chr(_FIRST_SPECIAL + at) for at, x in enumerate(config["added_tokens"])}
         self._special = {self._marks[x["content"]].encode("utf-8", "surrogatepass"): x["id"] for x in config["added_tokens"]}
+        self._library = None
         self._forget()
 
     def __getstate__(self) -> dict:
-        return {**self.__dict__, "_hash": None, "_code": None, "_pool": None, "_ends": None}  # each task learns anew
+        return {**self.__dict__, "_library": None, "_hash": None, "_code": None, "_pool": None, "_ends": None}  # each task learns anew
+
+    def _recent(self, texts: list[str | None]) -> dict[int, np.ndarray]:
+        """The ids of texts with characters newer than Python's tables, by index, as the vocabulary's library gives them."""
+        other = [at for at, text in enumerate(texts) if text and not text.isascii()]
+        points = np.frombuffer("".join(texts[at] for at in other).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        new = np.flatnonzero(self._kinds[points] == _NEW)
+        if not len(new):
+            return {}
+        if self._library is None:
+            from tokenizers import Tokenizer
+
+            self._library = Tokenizer.from_str(zlib.decompress(self._vocabulary).decode())
+            self._library.no_truncation()
+            self._library.no_padding()
+        ends = np.cumsum([len(texts[at]) for at in other])
+        found = [other[at] for at in np.unique(np.searchsorted(ends, new, side="right"))]
+        return {at: np.array(self._library.encode(texts[at], add_special_tokens=False).ids, dtype=np.uint32) for at in found}
 
     def _forget(self) -> None:
         self._hash = np.zeros(REMEMBERED, dtype=np.uint64)
@@ -193,7 +218,10 @@ class Encoder:
     def counts(self, texts: list[str | None]) -> np.ndarray:
         """The number of tokens of each text; null has none."""
         codes, first = self._coded(texts)
-        return np.diff(np.append(0, np.cumsum(np.diff(self._ends)[codes]))[first])
+        counts = np.diff(np.append(0, np.cumsum(np.diff(self._ends)[codes]))[first])
+        for at, ids in self._recent(texts).items():
+            counts[at] = len(ids)
+        return counts
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The token ids of each text, as unsigned 32-bit integers."""
@@ -201,7 +229,8 @@ class Encoder:
         size = np.diff(self._ends)[codes]
         total = np.append(0, np.cumsum(size))
         ids = self._pool[np.repeat(self._ends[codes] - total[:-1], size) + np.arange(total[-1])]
-        return [ids[a:b] for a, b in zip(total[first[:-1]], total[first[1:]], strict=True)]
+        recent = self._recent(texts)
+        return [recent.get(at, ids[a:b]) for at, (a, b) in enumerate(zip(total[first[:-1]], total[first[1:]], strict=True))]
 
 
 def read_vocabulary(path: str) -> Encoder:
