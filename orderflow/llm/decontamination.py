@@ -17,21 +17,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StringType, StructField, StructType
 
 from orderflow.llm.tables import with_columns_added
-from orderflow.llm.words import LOWER_ALNUM, Words, covered, slices, split_words, word_hashes
+from orderflow.llm.words import LOWER_ALNUM, Words, covered, slices, split_words, window_hashes, word_hashes
 
 WINDOW_WORDS = 10
-#: Benchmark text that one pass over the documents looks for; a larger benchmark takes several.
-BLOCK_BYTES = 32 << 20
+#: Benchmark text that one pass over the documents looks for; a larger benchmark takes several.  Its index is about ten times as large.
+BLOCK_BYTES = 8 << 20
 
 
 class Windows(NamedTuple):
-    """The word runs of a block of benchmark items, ordered by the hash of their rarest word."""
+    """The distinct word runs of a block of benchmark items, ordered by hash."""
 
-    rarest: np.ndarray  # hash of the rarest word
-    place: np.ndarray  # its index in the run
-    hashes: np.ndarray  # hashes of the run's words, one row each, 0 beyond its length
+    hashes: np.ndarray
+    place: np.ndarray  # where in the run its rarest word is
     length: np.ndarray
-    text: list[bytes]  # the run's words, joined by a space
+    start: np.ndarray  # its first word in ``words``
+    words: Words  # of all items
+    rarest: np.ndarray  # hashes of all rarest words, in order
+    first: np.ndarray  # its first item in ``item``, and after the last run their number
     item: np.ndarray
 
 
@@ -63,9 +65,13 @@ def word_counts(docs: DataFrame, wanted: np.ndarray) -> dict[int, int]:
 
 
 def index_windows(items: pa.Table, docs: DataFrame, width: int = WINDOW_WORDS) -> Windows:
-    """The runs of ``items`` (text), each under the word that is rarest in ``docs``."""
-    texts = items.column("text").combine_chunks()
-    words, start, length, item = _item_runs(texts, width)
+    """The distinct runs of ``items`` (text), each with the word that is rarest in ``docs`` and the items that hold it."""
+    words, start, length, item = _item_runs(items.column("text").combine_chunks(), width)
+    numbers: dict[bytes, int] = {}
+    number = np.array([numbers.setdefault(_joined(words, *run), len(numbers)) for run in zip(start, length, strict=True)], dtype=np.int64)
+    del numbers
+    once = np.unique(number, return_index=True)[1]
+    start, length = start[once], length[once]
     hashes = word_hashes(words)
     places = np.arange(width)
     inside = places < length[:, None]
@@ -75,10 +81,16 @@ def index_windows(items: pa.Table, docs: DataFrame, width: int = WINDOW_WORDS) -
     often = np.array([times.get(int(h), 0) for h in known])
     weight = np.where(inside, often[np.searchsorted(known, runs.ravel()).clip(max=len(known) - 1)].reshape(runs.shape), np.iinfo(np.int64).max)
     place = weight.argmin(axis=1) if len(runs) else np.zeros(0, np.int64)
-    rarest = runs[np.arange(len(runs)), place]
-    order = np.argsort(rarest, kind="stable")
-    text = [_joined(words, start[at], length[at]) for at in order]
-    return Windows(rarest[order], place[order], runs[order], length[order], text, item[order])
+    rarest = np.unique(runs[np.arange(len(runs)), place])
+    key = np.zeros(len(runs), dtype=np.uint64)
+    for size in np.unique(length):
+        key[length == size] = window_hashes(hashes, size)[start[length == size]]
+    order = np.argsort(key, kind="stable")
+    rank = np.empty(len(order), dtype=np.int64)
+    rank[order] = np.arange(len(order))
+    by_run = np.argsort(rank[number], kind="stable") if len(number) else number
+    first = np.append(0, np.cumsum(np.bincount(number, minlength=len(order))[order]))
+    return Windows(key[order], place[order], length[order], start[order], words, rarest, first, item[by_run])
 
 
 def _joined(words: Words, start: int, length: int) -> bytes:
@@ -87,28 +99,26 @@ def _joined(words: Words, start: int, length: int) -> bytes:
 
 
 def find_windows(words: Words, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
-    """First word and window of every occurrence in the given texts."""
+    """First word and window of every occurrence in the given texts.
+
+    Only runs around a rarest word are looked up, once for each place that it can have in a run.
+    """
     hashes = word_hashes(words)
-    low = np.searchsorted(windows.rarest, hashes)
-    hit = np.flatnonzero(windows.rarest[np.minimum(low, len(windows.rarest) - 1)] == hashes)
-    low, high = low[hit], np.searchsorted(windows.rarest, hashes[hit], side="right")
+    hit = np.flatnonzero(windows.rarest[np.minimum(np.searchsorted(windows.rarest, hashes), len(windows.rarest) - 1)] == hashes)
     text = np.searchsorted(words.first, hit, side="right") - 1
-    starts, found = [], []
-    for step in range(int((high - low).max()) if len(hit) else 0):  # the windows under one word, one at a time
-        open_hits = low + step < high
-        window = (low + step)[open_hits]
-        start = hit[open_hits] - windows.place[window]
-        own = text[open_hits]
-        fits = (start >= words.first[own]) & (start + windows.length[window] <= words.first[own + 1])
-        start, window = start[fits], window[fits]
-        for place in range(windows.hashes.shape[1]):
-            same = (place >= windows.length[window]) | (hashes[np.minimum(start + place, len(hashes) - 1)] == windows.hashes[window, place])
+    low, high = words.first[text], words.first[text + 1]
+    starts, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for length in np.unique(windows.length) if len(hit) else ():
+        runs = window_hashes(hashes, length)
+        for place in np.unique(windows.place[windows.length == length]):
+            start = hit - place
+            start = start[(start >= low) & (start + length <= high)]
+            window = np.minimum(np.searchsorted(windows.hashes, runs[start]), len(windows.hashes) - 1)
+            same = (windows.hashes[window] == runs[start]) & (windows.place[window] == place) & (windows.length[window] == length)
             start, window = start[same], window[same]
-        right = np.array([_joined(words, s, windows.length[w]) == windows.text[w] for s, w in zip(start, window, strict=True)], dtype=bool)
-        starts.append(start[right])
-        found.append(window[right])
-    if not starts:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+            right = [_joined(words, s, length) == _joined(windows.words, windows.start[w], length) for s, w in zip(start, window, strict=True)]
+            starts.append(start[np.array(right, dtype=bool)])
+            found.append(window[np.array(right, dtype=bool)])
     return np.concatenate(starts), np.concatenate(found)
 
 
@@ -146,8 +156,8 @@ def _search(windows: Windows, item_ids: list[str], schema: StructType):
         hit = covered(start, windows.length[window], len(words.starts))
         text = np.searchsorted(words.first, start, side="right") - 1
         items = [set(x or ()) for x in part.column("items").to_pylist()]
-        for row, item in set(zip(text.tolist(), windows.item[window].tolist(), strict=True)):
-            items[row].add(item_ids[item])
+        for row, run in set(zip(text.tolist(), window.tolist(), strict=True)):
+            items[row].update(item_ids[item] for item in windows.item[windows.first[run] : windows.first[run + 1]])
         masks = []
         for row, before in enumerate(part.column("hit_mask").to_pylist()):
             mask = np.packbits(hit[words.first[row] : words.first[row + 1]])

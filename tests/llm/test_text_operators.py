@@ -161,6 +161,25 @@ def test_benchmark_text_matches_a_search_for_every_run(spark, corpus, odd_corpus
     assert not decontamination.find_benchmark_text(corpus, table.limit(0)).where("contaminated").count()
 
 
+def test_items_that_share_a_prompt(spark):
+    """Runs that many items hold, and runs that reach from the shared prompt into an item's own words."""
+    prompt = " ".join(f"read{at}" for at in range(12))
+    items = [(at, f"{prompt} item{at} {make_text(at, 12)}") for at in range(300)]
+    docs = spark.createDataFrame([(0, f"so {prompt} here"), (1, f"{items[7][1]} end"), (2, "read0 read1")], "doc_id long, text string")
+    got = {r.doc_id: r for r in decontamination.find_benchmark_text(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert [got[at].n_hit for at in range(3)] == [12, got[1].n_words - 1, 0]
+    assert got[0]["items"] == got[1]["items"] == sorted(str(at) for at in range(300)) and not got[2]["items"]
+
+
+def test_ids_of_every_character(vocabulary):
+    known, encoder = Tokenizer.from_file(vocabulary), tokens.read_vocabulary(vocabulary)
+    points = [x for x in range(0x30000) if not 0xD800 <= x < 0xE000]
+    texts = [f"a{chr(x)}b {chr(x)}" for x in points]
+    want = [x.ids for x in known.encode_batch(texts, add_special_tokens=False)]
+    assert not [hex(p) for p, ids, w in zip(points, encoder.encode(texts), want, strict=True) if ids.tolist() != w]
+    assert encoder.counts(texts).tolist() == list(map(len, want))
+
+
 def test_token_counts_and_ids_match_the_tokenizer_library(corpus, empty_corpus, vocabulary, expected_ids):
     encoder = tokens.read_vocabulary(vocabulary)
     got = tokens.count_tokens(corpus, encoder).collect()
