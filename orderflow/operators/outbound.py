@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderflow.functions import variant as V
 from orderflow.functions.dates import format_wallclock
 from orderflow.functions.text import is_blank, utrim
-from orderflow.operators.common import fence
+from orderflow.operators.common import fence, first_per_key
 from orderflow.operators.orders import as_of_column, with_order_date
 from orderflow.operators.sku import DEFAULT_GOODS_ID, goods_id_lookup
 
@@ -128,8 +128,11 @@ def order_label(o: Column, order_pos: Column) -> Column:
     return F.coalesce(V.first_text(o, ("orderNo",), default=None), F.concat(F.lit("ORDER_"), order_pos.cast("string")))
 
 
-def json_payloads(lines: DataFrame) -> DataFrame:
-    """One warehouse request body per order: its lines in item order, every field kept (nulls too)."""
+def json_payloads(lines: DataFrame, count_lines: bool = False) -> DataFrame:
+    """One warehouse request body per order: its lines in item order, every field kept (nulls too).
+
+    ``count_lines`` adds their number as ``line_count``.
+    """
     wire = F.struct(*[F.col(src).alias(name) for name, src in WIRE_FIELDS])
     batches = lines.groupBy("response_id", "order_pos").agg(
         F.array_sort(F.collect_list(F.struct("item_pos", wire.alias("line")))).alias("lines"),
@@ -139,13 +142,37 @@ def json_payloads(lines: DataFrame) -> DataFrame:
         F.col("company_order_id")
     )
     body = F.to_json(F.transform("lines", lambda e: e["line"]), {"ignoreNullFields": "false"})
-    return batches.select("response_id", "order_pos", key.alias("idempotency_key"), body.alias("body"))
+    count = [F.size("lines").cast("bigint").alias("line_count")] if count_lines else []
+    return batches.select("response_id", "order_pos", key.alias("idempotency_key"), body.alias("body"), *count)
+
+
+def failed_deliveries(receipts: DataFrame, target: str = "warehouse") -> DataFrame:
+    """Keys of ``target`` that were tried but never accepted, with the number of attempts and what the last one gave."""
+    last = F.max_by(F.struct("attempted_at", "outcome", "error"), F.struct("attempted_at", "receipt_id"))
+    tried = receipts.where(F.col("target") == target).groupBy("message_key").agg(
+        F.count(F.lit(1)).alias("attempts"), last.alias("last"), F.bool_or(F.col("outcome") == "ok").alias("accepted")
+    )
+    return tried.where(~F.col("accepted")).select(
+        "message_key", "attempts", F.col("last.attempted_at").alias("last_attempt_at"),
+        F.col("last.outcome").alias("last_outcome"), F.col("last.error").alias("last_error"),
+    )
+
+
+def latest_listing(orders: DataFrame, keys: DataFrame) -> DataFrame:
+    """The latest fetched order for each ``order_no`` in ``keys``: its response_id, order_pos and status.
+
+    An order belongs to a key if its own ``orderNo``, as text, equals it exactly.
+    """
+    listed = orders.select(
+        V.text(V.entry(F.col("f"), "orderNo")).alias("order_no"), V.text(V.entry(F.col("f"), "orderStatusType")).alias("status"),
+        "fetched_at", "response_id", "order_pos",
+    )
+    wanted = fence(listed).join(keys.select("order_no"), "order_no", "left_semi")
+    return first_per_key(wanted, ["order_no"], ["fetched_at", "response_id", "order_pos"], last=True)
 
 
 def latest_receipts(receipts: DataFrame, target: str = "warehouse") -> DataFrame:
     """Latest receipt per (run_id, message_key) of one target, by attempt time then receipt id."""
-    from orderflow.operators.common import first_per_key
-
     rows = receipts.where(F.col("target") == target).select(
         "run_id", "message_key", "attempted_at", "receipt_id", "outcome"
     )

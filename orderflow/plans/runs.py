@@ -15,7 +15,7 @@ from orderflow.operators import sku as S
 from orderflow.plans.orders import latest_run
 from orderflow.session import new_run_dir
 from orderflow.sinks.files import write_csv_with_bom
-from orderflow.sinks.outbox import Sender, acknowledge, deliver
+from orderflow.sinks.outbox import RECEIPT_SCHEMA, Sender, acknowledge, deliver_and_store
 from orderflow.sinks.tables import read_if_exists, replace_partitions, write_and_reload, write_parquet
 from orderflow.sources import shop
 from orderflow.sources.tables import read_table
@@ -52,7 +52,9 @@ def stage_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         F.coalesce("is_latest", F.lit(False)).alias("is_latest"),
     )
     manifest = write_and_reload(manifest, f"{out_dir}/manifest")
-    staged = read_if_exists(spark, f"{out_dir}/staged", STAGED_SCHEMA)
+    # A run that was staged before and has no order any more keeps no rows.
+    filled = manifest.where("orders > 0").select("run_id")
+    staged = read_if_exists(spark, f"{out_dir}/staged", STAGED_SCHEMA).join(filled, "run_id", "left_semi")
     pointer = manifest.where("is_latest").select("run_id", "is_latest")
     return staged.join(F.broadcast(pointer), "run_id", "left").select(
         "run_id", "response_id", "order_pos", "order_no", "order_json", F.coalesce("is_latest", F.lit(False)).alias("is_latest")
@@ -87,8 +89,10 @@ def _stage(orders: DataFrame, run_id: str, out_dir: str) -> None:
 def latest_stage(spark: SparkSession, out_dir: str) -> DataFrame:
     """The raw orders of the run that the manifest names last."""
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{out_dir}/manifest")
-    run_id = manifest.orderBy(F.desc("staged_at")).first()["run_id"]
-    return shop.staged_orders(read_if_exists(spark, f"{out_dir}/staged", STAGED_SCHEMA).where(F.col("run_id") == run_id))
+    last = manifest.orderBy(F.desc("staged_at")).first()
+    # A run staged without orders has none, whatever an earlier stage of it left.
+    rows = read_if_exists(spark, f"{out_dir}/staged", STAGED_SCHEMA).where((F.col("run_id") == last["run_id"]) & F.lit(last["orders"] > 0))
+    return shop.staged_orders(rows)
 
 
 def _outbox(lines: DataFrame) -> DataFrame:
@@ -124,7 +128,7 @@ def fulfilment_run(
     write_parquet(O.quarantine_orders(with_items), f"{out_dir}/rejects")
     write_parquet(O.normalize_orders(O.accepted(with_items), as_of), f"{out_dir}/canonical_orders")
     lines = write_and_reload(B.outbound_lines(orders, dim, as_of, memo_prefix), f"{out_dir}/lines")
-    receipts = write_and_reload(deliver(_outbox(lines), sender, run_id), f"{out_dir}/receipts")
+    receipts = deliver_and_store(_outbox(lines), f"{out_dir}/receipts", sender, run_id)
     receipts = receipts.withColumn("receipt_id", F.lit(0).cast("bigint"))
     outcomes = write_and_reload(B.order_outcomes(with_items, receipts, ("reject_reason",)), f"{out_dir}/outcomes")
     runs = spark.createDataFrame([(run_id,)], "run_id STRING")
@@ -151,30 +155,70 @@ def staged_fulfilment(
     out_dir = out_dir or new_run_dir(spark, "staged_fulfilment")
     responses = shop.read_responses(spark, data_dir).where(F.col("endpoint") == "orders")
     stage_run_id = stage_run_id or _default_run(responses)
-    orders = _run_orders(responses, stage_run_id)
+    orders = _run_orders(responses, stage_run_id).persist()
     if orders.isEmpty():
+        orders.unpersist()
         last = _paid(shop.orders_variant(responses)).groupBy().agg(F.max_by("run_id", F.struct("fetched_at", "run_id"))).first()[0]
         stage_run_id = last or stage_run_id
-        orders = _run_orders(responses, stage_run_id)
+        orders = _run_orders(responses, stage_run_id).persist()
     _stage(orders, stage_run_id, out_dir)
+    orders.unpersist()
     orders = latest_stage(spark, out_dir)
     dim = S.first_nonempty_mapping(read_table(spark, data_dir, "sku_mappings"))
     lines = B.outbound_lines(orders, dim, as_of, memo_prefix)
-    receipts = read_table(spark, data_dir, "send_receipts").select("target", "message_key", "attempted_at", "outcome")
-    receipts = receipts.unionByName(
-        read_if_exists(spark, f"{out_dir}/receipts", "target STRING, message_key STRING, attempted_at TIMESTAMP, outcome STRING")
-    )
-    accepted_keys = receipts.where((F.col("target") == "warehouse") & (F.col("outcome") == "ok"))
+    landed = read_table(spark, data_dir, "send_receipts")
     if as_of is not None:
-        accepted_keys = accepted_keys.where(seoul_wallclock("attempted_at") < O.as_of_column(as_of))
-    accepted_keys = accepted_keys.select(F.col("message_key").alias("company_order_id")).distinct()
+        landed = landed.where(seoul_wallclock("attempted_at") < O.as_of_column(as_of))
+    # What this job sent itself counts whatever its time.
+    own = read_if_exists(spark, f"{out_dir}/receipts", RECEIPT_SCHEMA)
+    accepted = landed.select("target", "message_key", "outcome").unionByName(own.select("target", "message_key", "outcome"))
+    accepted = accepted.where((F.col("target") == "warehouse") & (F.col("outcome") == "ok"))
+    accepted_keys = accepted.select(F.col("message_key").alias("company_order_id")).distinct()
     todo = lines.join(accepted_keys, "company_order_id", "left_anti")
     todo = write_and_reload(todo.select(*B.LINE_COLUMNS), f"{out_dir}/lines")
-    sent = deliver(_outbox(todo), sender, stage_run_id)
-    write_parquet(sent.select("target", "message_key", "attempted_at", "outcome"), f"{out_dir}/receipts", mode="append")
+    deliver_and_store(_outbox(todo), f"{out_dir}/receipts", sender, stage_run_id)
     return todo
 
 
+def resend_failed_orders(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: AsOf = None,
+    memo_prefix: str = B.DEFAULT_MEMO_PREFIX,
+    sender: Sender = acknowledge,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Send every order again that the warehouse was asked to ship and never accepted, with its whole request body.
+
+    The body is rebuilt from the order's latest fetched record.  An order that is no longer paid, or of
+    which no record or no usable line is left, is listed without a body and not sent.  Writes
+    ``failed`` (the returned list) and ``receipts`` under ``out_dir``; an order accepted there is not
+    listed by a later run with the same folder.
+    """
+    out_dir = out_dir or new_run_dir(spark, "resend")
+    landed = read_table(spark, data_dir, "send_receipts")
+    own = read_if_exists(spark, f"{out_dir}/receipts", RECEIPT_SCHEMA)
+    failed = B.failed_deliveries(landed.unionByName(own, allowMissingColumns=True)).withColumnRenamed("message_key", "order_no")
+    responses = shop.read_responses(spark, data_dir)
+    latest = B.latest_listing(shop.orders_variant(responses), failed)
+    latest = write_and_reload(latest.where(F.col("status").isNull() | (F.col("status") == PAID)), f"{out_dir}/resent_records")
+    # Only the responses that hold such an order are parsed again.
+    records = shop.orders_variant(responses.join(latest, "response_id", "left_semi")).join(latest, ["response_id", "order_pos"], "left_semi")
+    dim = S.first_nonempty_mapping(read_table(spark, data_dir, "sku_mappings"))
+    bodies = B.json_payloads(B.outbound_lines(records, dim, as_of, memo_prefix), count_lines=True)
+    found = latest.select("order_no", "response_id", "order_pos").join(bodies.drop("idempotency_key"), ["response_id", "order_pos"])
+    listed = failed.join(found, "order_no", "left").select(
+        "order_no", "attempts", "last_attempt_at", "last_outcome", "last_error", "response_id", "order_pos",
+        F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"), "body",
+    )
+    listed = write_and_reload(listed, f"{out_dir}/failed")
+    outbox = listed.where(F.col("body").isNotNull()).select(
+        F.lit("warehouse").alias("target"), F.col("order_no").alias("message_key"), F.col("body").alias("payload")
+    )
+    deliver_and_store(outbox, f"{out_dir}/receipts", sender, "resend")
+    return listed
+
+
 def write_run_artifacts(spark: SparkSession, data_dir: str, n_errors: int = 5, out_dir: str | None = None) -> DataFrame:
     """Per run: the final report with error sample and processed orders, plus canonical orders and items, as JSON."""
     out_dir = out_dir or new_run_dir(spark, "run_artifacts")
@@ -233,18 +277,10 @@ def append_product_log(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def deliver_outbox(spark: SparkSession, data_dir: str, sender: Sender = acknowledge, out_dir: str | None = None) -> DataFrame:
-    """Retry every receipted key that never succeeded, through ``sender``, and store one receipt per attempt."""
+    """Send the request bodies of all orders that the warehouse has not accepted, and return the receipt of each attempt."""
     out_dir = out_dir or new_run_dir(spark, "deliver")
-    receipts = read_table(spark, data_dir, "send_receipts")
-    pending = receipts.groupBy("target", "message_key").agg(
-        F.max_by("run_id", F.struct("attempted_at", "receipt_id")).alias("run_id"),
-        F.count_if(F.col("outcome") == "ok").alias("_ok"),
-    ).where(F.col("_ok") == 0)
-    outbox = pending.select(
-        "target", "message_key",
-        F.to_json(F.struct("target", "message_key", "run_id"), {"ignoreNullFields": "false"}).alias("payload"),
-    )
-    return write_and_reload(deliver(outbox, sender, "redelivery", receipts), f"{out_dir}/receipts")
+    resend_failed_orders(spark, data_dir, sender=sender, out_dir=out_dir)
+    return read_if_exists(spark, f"{out_dir}/receipts", RECEIPT_SCHEMA)
 
 
 def export_sku_csv(

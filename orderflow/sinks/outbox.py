@@ -6,6 +6,10 @@ tasks (``mapInPandas``), one failure never stops the rest, and every attempt
 gets a receipt row: ``ok`` for a truthy response, ``falsy`` for a falsy one and
 ``error`` for an exception.  Payloads whose key already has an ``ok`` receipt
 are not sent again, so re-running a delivery sends nothing twice.
+
+The sender gets the message key with each payload.  It should pass it on as the
+receiver's idempotency key: if a machine is lost while it sends, Spark repeats
+its task, and the receipts of the batch in work are not stored yet.
 """
 
 from __future__ import annotations
@@ -14,12 +18,18 @@ import json
 from collections.abc import Callable, Iterator
 
 import sys
+import uuid
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.sinks.tables import read_if_exists, write_and_reload, write_parquet
+
+#: Messages sent before their receipts are stored.
+BATCH_MESSAGES = 10_000
+
 RECEIPT_SCHEMA = (
     "target STRING, message_key STRING, run_id STRING, attempted_at TIMESTAMP, outcome STRING, "
     "response STRING, error STRING"
@@ -72,3 +82,31 @@ def deliver(outbox: DataFrame, sender: Sender = acknowledge, run_id: str = "run"
     """
     todo = pending(outbox.select("target", "message_key", "payload"), receipts)
     return todo.mapInPandas(_attempts(sender, run_id), RECEIPT_SCHEMA)
+
+
+def deliver_and_store(
+    outbox: DataFrame,
+    path: str,
+    sender: Sender = acknowledge,
+    run_id: str = "run",
+    receipts: DataFrame | None = None,
+    batch_messages: int = BATCH_MESSAGES,
+) -> DataFrame:
+    """Send pending payloads and append their receipts to the table at ``path``; returns the whole table.
+
+    Messages go out in batches of about ``batch_messages``, each with its receipts stored before the
+    next one starts.  Keys are not sent again if they have an ``ok`` receipt in ``receipts``, or one of the same run at ``path``.
+    """
+    spark = outbox.sparkSession
+    own = read_if_exists(spark, path, RECEIPT_SCHEMA).where(F.col("run_id") == run_id)
+    todo = pending(pending(outbox.select("target", "message_key", "payload"), receipts), own)
+    folder = f"{path}_outbox/{uuid.uuid4().hex[:12]}"
+    todo = write_and_reload(todo, f"{folder}/pending")
+    batches = -(-todo.count() // batch_messages)
+    if batches > 1:
+        number = F.pmod(F.xxhash64("target", "message_key"), F.lit(batches)).cast("int")
+        todo = write_and_reload(todo.withColumn("batch", number), f"{folder}/batches", partition_by=["batch"])
+    for batch in range(batches):
+        part = todo.where(F.col("batch") == batch) if batches > 1 else todo
+        write_parquet(deliver(part, sender, run_id), path, mode="append")
+    return read_if_exists(spark, path, RECEIPT_SCHEMA)
