@@ -132,6 +132,29 @@ def parse_pickup_requests(lines: DataFrame) -> DataFrame:
     return with_received_day(out)
 
 
+def latest_rows(ledger: DataFrame) -> DataFrame:
+    """Data rows (row 2 on) of every sheet's latest snapshot."""
+    latest = ledger.groupBy("sheet_id").agg(F.max("snapshot_id").alias("snapshot_id"))
+    return ledger.where(F.col("row_num") >= 2).join(latest, ["sheet_id", "snapshot_id"], "left_semi")
+
+
+def lost_requests(requests: DataFrame, stored_keys: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Requests of events whose key is stored, but of which the ledger has no request at all.
+
+    An event's rows are written together, so one request in the ledger shows that its write succeeded.  A
+    request is in the ledger if a row has its phone, received date and desired date.
+    """
+    identity = ("phone", "received_date", "desired_date")
+    known = stored_keys.where(F.col("kind") == "event").select(F.col("key").alias("event_key"))
+    mine = requests.join(known, "event_key", "left_semi")
+    there = latest_rows(ledger).select(*[
+        F.coalesce(utrim(F.get("cells", position)), F.lit("")).alias(name) for name, position in zip(identity, (2, 7, 8), strict=True)
+    ]).distinct()
+    asked = mine.select("event_key", *[F.coalesce(utrim(F.col(name)), F.lit("")).alias(name) for name in identity])
+    written = asked.join(there, list(identity), "left_semi").select("event_key").distinct()
+    return mine.join(written, "event_key", "left_anti")
+
+
 def box_numbers(n: Column) -> Column:
     """Generator of 1..n (nothing for n <= 0) in two levels, so no single array exceeds BOX_CHUNK
     elements for realistic counts however large n is."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderflow.operators import intake as I
 from orderflow.operators import reports as R
 from orderflow.session import new_run_dir
-from orderflow.sinks.tables import read_if_exists, write_and_reload, write_parquet
+from orderflow.sinks.tables import commit_together, committed, write_and_reload, write_parquet
 from orderflow.sources.chat import scan_chat_events as _scan
 from orderflow.sources.ledger import read_ledger
 from orderflow.sources.tables import SCHEMAS, read_table
@@ -101,30 +101,52 @@ def intake_ledger_rows(
 ) -> DataFrame:
     """Events -> ledger box rows, skipping keys processed before (stored keys and this job's own).
 
-    Writes under ``out_dir``: ``keys`` (new event keys of any type, appended last), ``ledger_rows`` (this run's box rows) and ``ledger_snapshot`` (the
-    sheet with the rows appended after its last used row).  Running again with
-    the same ``out_dir`` returns no rows.
+    Adds to three tables under ``out_dir``: ``keys`` (new event keys of any type), ``ledger_rows`` (the
+    box rows) and ``ledger_snapshot`` (the sheet with the rows appended after its last used row).  The
+    rows of a run count in all three or, if it stopped halfway, in none, and the next run takes its
+    events up again.  Running again with the same ``out_dir`` returns no rows.
     """
     out_dir = out_dir or new_run_dir(spark, "intake")
-    stored = read_table(spark, data_dir, "processed_keys").unionByName(
-        read_if_exists(spark, f"{out_dir}/keys", SCHEMAS["processed_keys"])
-    )
+    stored = read_table(spark, data_dir, "processed_keys").unionByName(committed(spark, out_dir, "keys", SCHEMAS["processed_keys"]))
     seen = stored.where(F.col("kind") == "event").select(F.col("key").alias("event_key")).distinct()
     # Staged once: the keys and the box rows both come from it, so the dedup shuffle runs once.
     fresh = write_and_reload(_deduped(spark, data_dir).join(seen, "event_key", "left_anti"), f"{out_dir}/fresh_staging")
     new_keys = fresh.select(F.lit("event").alias("kind"), F.col("event_key").alias("key"), F.col("received_at").alias("recorded_at"))
     run_rows = I.expand_boxes(I.parse_pickup_requests(I.request_lines(I.message_texts(fresh))))
     rows = write_and_reload(run_rows.select(*LEDGER_ROW_COLUMNS, "event_key", "cells"), f"{out_dir}/ledger_rows_staging")
-    ledger = read_ledger(spark, data_dir).unionByName(read_if_exists(spark, f"{out_dir}/ledger_snapshot", SCHEMAS["ledger_snapshots"]))
-    sheet_id = sheet_id or default_sheet(ledger)
-    placed = I.assign_ledger_rows(rows, ledger, sheet_id, "append")
-    placed = write_and_reload(placed, f"{out_dir}/placed_staging")
+    ledger = read_ledger(spark, data_dir).unionByName(committed(spark, out_dir, "ledger_snapshot", SCHEMAS["ledger_snapshots"]))
+    written = _append_to_ledger(rows, ledger, sheet_id or default_sheet(ledger), out_dir, {"keys": new_keys})
+    return written["ledger_rows"]
+
+
+def _append_to_ledger(
+    rows: DataFrame, ledger: DataFrame, sheet_id: str, out_dir: str, more: dict[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """Write box rows and the sheet's next snapshot, which has them after its last used row, together with ``more`` tables."""
+    placed = write_and_reload(I.assign_ledger_rows(rows, ledger, sheet_id, "append"), f"{out_dir}/placed_staging")
     snapshot = I.new_ledger_snapshot(ledger, placed, sheet_id, F.current_timestamp())
-    write_parquet(snapshot, f"{out_dir}/ledger_snapshot", mode="append")
-    write_parquet(rows.select(*LEDGER_ROW_COLUMNS), f"{out_dir}/ledger_rows", mode="append")
-    # Last, so that a stop before this point loses no request: the next run takes the events up again.
-    write_parquet(new_keys, f"{out_dir}/keys", mode="append")
-    return rows.select(*LEDGER_ROW_COLUMNS)
+    return commit_together({"ledger_snapshot": snapshot, "ledger_rows": rows.select(*LEDGER_ROW_COLUMNS), **(more or {})}, out_dir)
+
+
+def recover_lost_requests(
+    spark: SparkSession, data_dir: str, sheet_id: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Write the box rows of requests whose event key is stored although the ledger never got them.
+
+    The ledger is ``request_ledger`` with what this job appended to it before.  Rows go to ``sheet_id``, by
+    default the ledger's last sheet, after its last used row.  Adds to ``ledger_rows`` and
+    ``ledger_snapshot`` under ``out_dir``, both or neither; a second run with the same folder finds nothing.
+    """
+    out_dir = out_dir or new_run_dir(spark, "recover_requests")
+    ledger = read_table(spark, data_dir, "request_ledger").unionByName(
+        committed(spark, out_dir, "ledger_snapshot", SCHEMAS["request_ledger"])
+    )
+    lost = I.lost_requests(_requests(spark, data_dir), read_table(spark, data_dir, "processed_keys"), ledger)
+    rows = write_and_reload(I.expand_boxes(lost).select(*LEDGER_ROW_COLUMNS, "event_key", "cells"), f"{out_dir}/lost_staging")
+    if rows.isEmpty():
+        return rows.select(*LEDGER_ROW_COLUMNS)
+    sheet_id = sheet_id or ledger.agg(F.max("sheet_id")).first()[0] or "ledger"
+    return _append_to_ledger(rows, ledger, sheet_id, out_dir)["ledger_rows"]
 
 
 def daily_pickup_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ so a lost executor recomputes from the table instead of from the raw inputs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_parquet(
@@ -46,3 +48,26 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
+
+
+def commit_together(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Append to several tables under ``folder`` so that either all of the new rows count or none.
+
+    Every table gets its rows under a run of their own.  One row in the table ``commits`` then
+    makes the run valid; :func:`committed` leaves out runs that stopped before it.  Returns
+    the new rows of each table, read back.
+    """
+    run, written = uuid.uuid4().hex, {}
+    for name, rows in tables.items():
+        path = f"{folder}/{name}/run={run}"
+        write_parquet(rows, path)
+        written[name] = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = next(iter(written.values())).sparkSession
+    write_parquet(spark.createDataFrame([(run,)], "run STRING").coalesce(1), f"{folder}/commits", mode="append")
+    return written
+
+
+def committed(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """The rows of table ``name`` that :func:`commit_together` wrote in full."""
+    runs = read_if_exists(spark, f"{folder}/commits", "run STRING")
+    return read_if_exists(spark, f"{folder}/{name}", f"{schema}, run STRING").join(runs, "run", "left_semi").drop("run")

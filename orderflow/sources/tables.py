@@ -34,6 +34,10 @@ SCHEMAS: dict[str, str] = {
         "status STRING, updated_at TIMESTAMP, received_at TIMESTAMP"
     ),
     "processed_keys": "kind STRING, key STRING, recorded_at TIMESTAMP",
+    "request_ledger": (
+        "sheet_id STRING, snapshot_id BIGINT, taken_at TIMESTAMP, row_num BIGINT, cells ARRAY<STRING>"
+    ),
+    "export_files": "file_name STRING, modified_at TIMESTAMP, content BINARY",
 }
 
 # Keys under which a landed table may hold identical copies of one row.
@@ -42,6 +46,7 @@ COPY_KEYS: dict[str, list[str]] = {
     "export_cells": ["file_name", "row_num"],
     "sku_mappings": ["source", "row_num"],
     "tracking_feed": ["update_id"],
+    "request_ledger": ["sheet_id", "snapshot_id", "row_num"],
 }
 
 

@@ -18,7 +18,7 @@ from orderflow.session import build_session
 
 LANDED_TABLES = (
     "chat_events", "ledger_snapshots", "shop_responses", "export_cells", "sku_mappings", "holidays",
-    "send_receipts", "tracking_feed", "processed_keys",
+    "send_receipts", "tracking_feed", "processed_keys", "request_ledger",
 )
 
 
@@ -52,6 +52,11 @@ def mid_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every landed table as a view of its name."""
     con = duckdb.connect()
