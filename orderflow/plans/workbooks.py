@@ -14,7 +14,8 @@ from orderflow.sinks.files import write_workbooks
 from orderflow.sinks.tables import write_and_reload, write_parquet
 from orderflow.sources.exports import read_export_cells
 from orderflow.sources.exports import workbook_rows as _rows
-from orderflow.sources.tables import read_table
+from orderflow.sources.tables import read_table, spread
+from orderflow.sources.xlsx import workbook_cells
 
 TEMPLATE_COLUMNS = [t for t, _ in C.HARMONIZE_TARGETS] + ["warehouse_sku"]
 
@@ -87,16 +88,34 @@ def export_workbooks(spark: SparkSession, data_dir: str, max_rows: int = 10000,
     )
 
 
-def workbook_export(spark: SparkSession, data_dir: str, max_rows: int = 10000, out_dir: str | None = None) -> DataFrame:
-    """Template rows with remapped SKUs; writes workbooks with a manifest and appends the product log."""
-    out_dir = out_dir or new_run_dir(spark, "workbook_export")
-    records = _records(spark, data_dir)
-    rows = write_and_reload(C.workbook_export(records, read_table(spark, data_dir, "sku_mappings")), f"{out_dir}/rows")
-    chunked = with_chunks(rows, max_rows)
-    manifest = write_workbooks(chunked, f"{out_dir}/workbooks", ["file_name", "chunk"], TEMPLATE_COLUMNS, "row_num")
+def _publish(records: DataFrame, mappings: DataFrame, max_rows: int, out_dir: str) -> DataFrame:
+    """Write template rows, their workbooks with a manifest, and the product log of header-keyed records."""
+    rows = write_and_reload(C.workbook_export(records, mappings), f"{out_dir}/rows")
+    manifest = write_workbooks(with_chunks(rows, max_rows), f"{out_dir}/workbooks", ["file_name", "chunk"], TEMPLATE_COLUMNS, "row_num")
     write_parquet(manifest, f"{out_dir}/manifest")
     log = C.sheet_rows(records, C.PRODUCT_LOG_HEADERS).select(
         F.current_timestamp().alias("logged_at"), "file_name", "row_num", "cells"
     )
     write_parquet(log, f"{out_dir}/product_log", mode="append")
     return rows.select("file_name", "row_num", *TEMPLATE_COLUMNS)
+
+
+def workbook_export(spark: SparkSession, data_dir: str, max_rows: int = 10000, out_dir: str | None = None) -> DataFrame:
+    """Template rows with remapped SKUs; writes workbooks with a manifest and appends the product log."""
+    out_dir = out_dir or new_run_dir(spark, "workbook_export")
+    return _publish(_records(spark, data_dir), read_table(spark, data_dir, "sku_mappings"), max_rows, out_dir)
+
+
+def process_xlsx_exports(spark: SparkSession, data_dir: str, max_rows: int = 10000, out_dir: str | None = None) -> DataFrame:
+    """Turn landed XLSX order exports into warehouse template rows, workbooks and a product log.
+
+    A file that is no complete workbook gives no rows; it is listed with its reason in ``unreadable_files``
+    under ``out_dir``, beside ``rows``, ``workbooks``, ``manifest`` and ``product_log``.
+    """
+    out_dir = out_dir or new_run_dir(spark, "xlsx_exports")
+    # Few files fit into one split, and each takes a while to read.
+    cells = write_and_reload(workbook_cells(spread(read_table(spark, data_dir, "export_files"))), f"{out_dir}/cells")
+    unreadable = cells.where(F.col("problem").isNotNull()).select("file_name", "problem")
+    write_parquet(unreadable, f"{out_dir}/unreadable_files")
+    readable = cells.where(F.col("problem").isNull())
+    return _publish(_rows(readable), read_table(spark, data_dir, "sku_mappings"), max_rows, out_dir)

@@ -1,23 +1,22 @@
-"""File sinks and sources: a CSV with a byte-order mark, and single-sheet XLSX workbooks.
+"""File sinks: a CSV with a byte-order mark, and single-sheet XLSX workbooks.
 
-Workbooks are written and read inside executor tasks with ``zipfile`` and
-``xml.etree``: plain text cells in one sheet, which is what warehouse upload
-templates and shop order exports use.
+Workbooks are written inside executor tasks: plain text cells in one sheet, which
+is what warehouse upload templates use.
 """
 
 from __future__ import annotations
 
+import hashlib
 import io
 import os
 import re
+import sys
+import uuid
 import zipfile
-from collections.abc import Iterator
-from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
-import sys
-
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +65,6 @@ def read_csv_with_bom(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _CONTENT_TYPES = (
     '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
     '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
@@ -133,60 +131,27 @@ def xlsx_bytes(rows: list[list[str | None]], sheet_name: str = "Sheet1") -> byte
     return buf.getvalue()
 
 
-def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
-
-
-def xlsx_rows(data: bytes) -> Iterator[tuple[str, int, list[str]]]:
-    """(sheet name, 1-based row number, cells with trailing blanks omitted) of a workbook's first sheet."""
-    with zipfile.ZipFile(io.BytesIO(data)) as z:
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            for si in root.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        wb = ET.fromstring(z.read("xl/workbook.xml"))
-        first = wb.find("m:sheets/m:sheet", _NS)
-        sheet_name = first.get("name") if first is not None else "Sheet1"
-        sheet = ET.fromstring(z.read("xl/worksheets/sheet1.xml"))
-        for row in sheet.iter(f"{{{_NS['m']}}}row"):
-            r = int(row.get("r"))
-            values: dict[int, str] = {}
-            for c in row.findall("m:c", _NS):
-                idx = _column_index(c.get("r"))
-                kind = c.get("t")
-                if kind == "inlineStr":
-                    text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-                else:
-                    v = c.find("m:v", _NS)
-                    text = v.text if v is not None and v.text is not None else ""
-                    if kind == "s" and text:
-                        text = shared[int(text)]
-                values[idx] = text
-            width = max((i + 1 for i, t in values.items() if t != ""), default=0)
-            yield sheet_name, r, [values.get(i, "") for i in range(width)]
-
-
-def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
-    """Read a folder of workbooks into cell rows (file_name, sheet_name, row_num, cells), in parallel by file."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
-
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for p, content in zip(batch["path"], batch["content"]):
-                name = os.path.basename(p)
-                for sheet_name, r, cells in xlsx_rows(bytes(content)):
-                    out.append((name, sheet_name, r, cells))
-            yield pd.DataFrame(out, columns=["file_name", "sheet_name", "row_num", "cells"])
-
-    return files.select("path", "content").mapInPandas(
-        parse, "file_name STRING, sheet_name STRING, row_num BIGINT, cells ARRAY<STRING>"
-    )
+def save_file(folder: str, name: str, data: bytes) -> str:
+    """Write a file into a folder of any file system that pyarrow knows, and return its path.
+
+    The data go to a temporary name first, so that a reader never meets half a file, and a repeated
+    task replaces the whole one.
+    """
+    if folder.startswith("file:"):
+        folder = "/" + folder[len("file:"):].lstrip("/")
+    system, root = fs.FileSystem.from_uri(folder)
+    system.create_dir(root, recursive=True)
+    draft = f"{root}/.{uuid.uuid4().hex}.tmp"
+    with system.open_output_stream(draft) as out:
+        out.write(data)
+    system.move(draft, f"{root}/{name}")
+    return f"{folder.rstrip('/')}/{name}"
+
+
+def workbook_name(file_name: str, chunk: int) -> str:
+    """Name of a source file's workbook; files of the same name in different folders get different ones."""
+    stem = os.path.splitext(os.path.basename(file_name))[0]
+    return f"{stem[:60]}-{hashlib.sha256(file_name.encode()).hexdigest()[:16]}__part{chunk:04d}.xlsx"
 
 
 def write_workbooks(chunks: DataFrame, folder: str, key_cols: list[str], value_cols: list[str], order_col: str) -> DataFrame:
@@ -204,12 +169,7 @@ def write_workbooks(chunks: DataFrame, folder: str, key_cols: list[str], value_c
         file_name = str(pdf["file_name"].iloc[0])
         chunk = int(pdf["chunk"].iloc[0])
         rows = [value_cols] + [[None if pd.isna(v) else str(v) for v in r] for r in pdf[value_cols].itertuples(index=False)]
-        stem = os.path.splitext(os.path.basename(file_name))[0]
-        target = f"{folder.rstrip('/')}/{stem}__part{chunk:04d}.xlsx"
-        local = target[len("file:"):] if target.startswith("file:") else target
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        with open(local, "wb") as fh:
-            fh.write(xlsx_bytes(rows))
+        target = save_file(folder, workbook_name(file_name, chunk), xlsx_bytes(rows))
         return pd.DataFrame(
             [(file_name, chunk, len(pdf), int(pdf[order_col].min()), int(pdf[order_col].max()), target)],
             columns=["file_name", "chunk", "row_count", "first_row_num", "last_row_num", "path"],

@@ -7,8 +7,9 @@ import os
 import tempfile
 
 from orderflow.plans import runs, workbooks
-from orderflow.sinks.files import read_workbooks, write_csv_with_bom
+from orderflow.sinks.files import write_csv_with_bom
 from orderflow.sinks.outbox import deliver
+from orderflow.sources.xlsx import read_workbooks
 from tests.conftest import assert_same_rows, rows_of
 
 
