@@ -33,6 +33,11 @@ def flat_orders(responses: DataFrame) -> DataFrame:
     return orders_variant(responses, "flat_orders", ("data", "orders"), self_as_order=False, self_as_list=False)
 
 
+def flat_listings(orders: DataFrame) -> DataFrame:
+    """Order number and fetch time of every flat order."""
+    return orders.select(_first(F.col("f"), ("orderNo",)).alias("order_no"), "fetched_at")
+
+
 def flat_shipments(orders: DataFrame, dim: DataFrame) -> DataFrame:
     """One shipment request per flat order, SKU remapped through the trimmed workflow dimension."""
     o = F.col("f")
@@ -99,13 +104,17 @@ def tracking_updates(shipments: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def tracking_latest(feed: DataFrame) -> DataFrame:
-    """Current warehouse state per order: latest status, latest known tracking number, update count."""
+def tracking_latest(feed: DataFrame, updates: Column | None = None) -> DataFrame:
+    """Current warehouse state per order: latest status, latest known tracking number, update count.
+
+    ``updates`` counts an order's distinct updates; a stream needs another expression for it than a table.
+    """
+    updates = F.count_distinct("update_id") if updates is None else updates
     order = F.struct("updated_at", "update_id")
     return feed.groupBy("client_order_no").agg(
         F.max_by(F.struct("outbound_id", "status", "updated_at"), order).alias("last"),
         F.max_by(F.struct("tracking_no", "carrier"), F.when(nonblank("tracking_no"), order)).alias("known"),
-        F.count_distinct("update_id").alias("updates"),
+        updates.alias("updates"),
     ).select("client_order_no", "last.*", "known.*", "updates")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.dates import seoul_date
 from orderflow.functions.text import nonblank
+from orderflow.operators.flat import tracking_latest
 from orderflow.operators.orders import MONEY
 
 
@@ -194,3 +195,33 @@ def intake_reconciliation(requests: DataFrame, named: DataFrame) -> DataFrame:
         F.coalesce("ledger_rows", F.lit(0)).cast("bigint").alias("ledger_rows"),
         status.alias("status"),
     )
+
+
+def order_lifecycle(listed: DataFrame, flat: DataFrame, receipts: DataFrame, feed: DataFrame) -> DataFrame:
+    """Where every fetched order stands: not sent, failed, accepted, in the warehouse or shipped.
+
+    ``listed`` holds the orders of the shop's order lists (order_no, status, fetched_at, response_id,
+    order_pos), ``flat`` those of the flat lists (order_no, fetched_at).  Orders that only receipts
+    or the warehouse know are left out.
+    """
+    place = F.struct("fetched_at", "response_id", "order_pos")
+    fetched = listed.select("order_no", "fetched_at", "status", place.alias("place")).unionByName(flat, allowMissingColumns=True)
+    orders = fetched.where(F.col("order_no").isNotNull()).groupBy("order_no").agg(
+        F.min("fetched_at").alias("first_fetched_at"), F.max_by("status", "place").alias("shop_status")
+    )
+    sent = receipts.where(F.col("target") == "warehouse").groupBy(F.col("message_key").alias("order_no")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.min(F.when(F.col("outcome") == "ok", F.col("attempted_at"))).alias("accepted_at")
+    )
+    shipped = feed.groupBy("client_order_no").agg(F.min(F.when(F.col("status") == "SHIPPED", F.col("updated_at"))).alias("shipped_at"))
+    state = tracking_latest(feed).join(shipped, "client_order_no").select(
+        F.col("client_order_no").alias("order_no"), F.col("status").alias("warehouse_status"), "tracking_no", "shipped_at",
+        F.lit(True).alias("known"),
+    )
+    stage = (
+        F.when(F.col("shipped_at").isNotNull(), "shipped").when(F.col("known"), "in_warehouse")
+        .when(F.col("accepted_at").isNotNull(), "accepted").when(F.col("attempts") > 0, "failed").otherwise("not_sent")
+    )
+    return orders.join(sent, "order_no", "left").join(state, "order_no", "left").select(
+        "order_no", "first_fetched_at", "shop_status", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"), "accepted_at",
+        "warehouse_status", "tracking_no", "shipped_at", stage.alias("stage"),
+    )

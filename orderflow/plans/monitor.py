@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import changes as C
+from orderflow.operators.history import ledger_versions
 from orderflow.session import new_run_dir
 from orderflow.sinks.tables import write_and_reload, write_parquet
 from orderflow.sources.ledger import ledger_named as _named
@@ -125,3 +126,9 @@ def pickup_backlog(spark: SparkSession, data_dir: str, min_weeks: int = 2) -> Da
     from orderflow.operators.reports import pickup_backlog as _backlog
 
     return _backlog(_named(read_ledger(spark, data_dir)), min_weeks)
+
+
+def ledger_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the ledger's row versions, from which ``operators.history`` gives back any snapshot, and return them."""
+    out_dir = out_dir or new_run_dir(spark, "ledger_history")
+    return write_and_reload(ledger_versions(read_ledger(spark, data_dir)), f"{out_dir}/ledger_history")

@@ -15,6 +15,7 @@ from orderflow.operators import outbound as B
 from orderflow.operators import reports as R
 from orderflow.operators import sku as S
 from orderflow.operators.common import first_per_key
+from orderflow.operators.flat import flat_listings, flat_orders
 from orderflow.operators.flat import outbound_status as _outbound_status
 from orderflow.session import new_run_dir
 from orderflow.sinks.tables import write_and_reload
@@ -253,6 +254,14 @@ def outbound_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return _outbound_status(_receipts(spark, data_dir), feed)
 
 
+def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetched order from its first fetch through the warehouse's acceptance to shipping."""
+    responses = _responses(spark, data_dir)
+    listed = shop.with_order_ids(shop.orders_variant(responses)).select("order_no", "status", "fetched_at", "response_id", "order_pos")
+    feed = distinct_rows(read_table(spark, data_dir, "tracking_feed"), "tracking_feed")
+    return R.order_lifecycle(listed, flat_listings(flat_orders(responses)), _receipts(spark, data_dir), feed)
+
+
 def scan_sku_csv(spark: SparkSession, data_dir: str, source_col: str = "SKU", target_col: str = "그룹") -> DataFrame:
     """The mapping CSV read by its header: two named columns as source and target, all text."""
     rows = distinct_rows(_mappings(spark, data_dir), "sku_mappings").where(F.col("source") == "csv")

@@ -12,54 +12,49 @@ from orderflow.sinks.tables import read_if_exists
 from orderflow.sources.chat import flatten_events
 from orderflow.sources.ledger import read_ledger
 from orderflow.sources.tables import read_table
-from orderflow.streaming.first_arrival import FirstArrival
-from orderflow.streaming.common import previous_state, read_stream, run_available, write_batch, write_state
+from orderflow.streaming.common import ROCKSDB_PROVIDER, previous_state, read_stream, run_available, write_batch, write_state
 
 DEDUP_SCHEMA = "event_key STRING, arrival_seq BIGINT, received_at TIMESTAMP"
-ATTACHMENTS_TYPE = "array<struct<text:string>>"
-# Event fields the intake parses; attachments cross the Python state step as JSON text.
+# Event fields the intake parses.
 FRESH_SCHEMA = (
     "event_key STRING, arrival_seq BIGINT, received_at TIMESTAMP, event_type STRING, ts STRING, "
-    "event_time BIGINT, text STRING, attachments STRING, event_id STRING"
+    "event_time BIGINT, text STRING, attachments ARRAY<STRUCT<text: STRING>>, event_id STRING"
 )
 CURSOR_SCHEMA = "next_row BIGINT"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _first_arrivals(spark: SparkSession, data_dir: str, max_files: int | None, columns: list, schema: str) -> DataFrame:
-    """Stream of each never-seen key's first delivery: stored keys anti-joined, stream keys in the state store."""
+def _first_arrivals(spark: SparkSession, data_dir: str, max_files: int | None, columns: list[str]) -> DataFrame:
+    """Stream of each never-seen key's first delivery, for output mode ``update``.
+
+    Keys stored before the first start are anti-joined.  For the others an aggregate keeps the first
+    delivery in the state store: the smallest ``arrival_seq`` of the micro-batch that brought the key.
+    The clock stands still within a micro-batch, and a replay has the same time, so a key is new exactly
+    when its first and its last delivery have the same one.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     stored = read_table(spark, data_dir, "processed_keys").where(F.col("kind") == "event").select(
         F.col("key").alias("event_key")
     ).distinct()
     keyed = I.with_event_keys(flatten_events(read_stream(spark, data_dir, "chat_events", max_files)))
-    fresh = keyed.select(*columns).join(stored, "event_key", "left_anti")
-    return fresh.groupBy("event_key").transformWithStateInPandas(
-        FirstArrival(), schema, outputMode="Append", timeMode="None"
+    fresh = keyed.select("event_key", *columns, F.current_timestamp().alias("batch_at")).join(stored, "event_key", "left_anti")
+    firsts = fresh.groupBy("event_key").agg(
+        F.min_by(F.struct(*columns), F.struct("batch_at", "arrival_seq")).alias("first"),
+        F.min("batch_at").alias("first_at"), F.max("batch_at").alias("last_at"),
     )
+    return firsts.where(F.col("first_at") == F.col("last_at")).select("event_key", "first.*")
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Deliveries whose key was never seen (earliest arrival per key), with state that survives restarts.
 
-    Keys stored before the first start are removed by a stream-static anti-join;
-    keys seen by the stream live in the state store (RocksDB) under the
-    checkpoint, so each micro-batch reads only its own keys' state.
+    Keys seen by the stream live in the state store (RocksDB) under the checkpoint, so each micro-batch
+    reads only its own keys' state.
     """
     out_dir = out_dir or new_run_dir(spark, "stream_dedup_events")
     rows_path = f"{out_dir}/rows"
-    firsts = _first_arrivals(spark, data_dir, max_files, ["event_key", "arrival_seq", "received_at"], DEDUP_SCHEMA)
-    query = (
-        firsts.writeStream.queryName("dedup_events")
-        .format("parquet")
-        .option("path", rows_path)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.schema(DEDUP_SCHEMA).parquet(rows_path)
+    firsts = _first_arrivals(spark, data_dir, max_files, ["arrival_seq", "received_at"])
+    run_available(firsts, lambda batch, batch_id: write_batch(batch, rows_path, batch_id), f"{out_dir}/checkpoint", "dedup_events", "update")
+    return read_if_exists(spark, rows_path, f"{DEDUP_SCHEMA}, batch_id BIGINT").drop("batch_id")
 
 
 def _preferred(first: DataFrame, fallback: DataFrame) -> DataFrame:
@@ -92,7 +87,7 @@ def stream_intake_ledger(
         write_batch(batch, fresh_path, batch_id)
         fresh = spark.read.schema(FRESH_SCHEMA + ", batch_id BIGINT").parquet(fresh_path).where(
             F.col("batch_id") == batch_id
-        ).drop("batch_id").withColumn("attachments", F.from_json("attachments", ATTACHMENTS_TYPE))
+        ).drop("batch_id")
         write_batch(fresh.select("event_key"), keys_path, batch_id)
         boxes = I.expand_boxes(I.parse_pickup_requests(I.request_lines(I.message_texts(fresh))))
         # The first free row: the previous batch's cursor, else the ledger's append row.
@@ -107,10 +102,9 @@ def stream_intake_ledger(
         after = written.groupBy().agg((F.max("row_num") + 1).alias("next_row")).where(F.col("next_row").isNotNull())
         write_state(_preferred(after, start).withColumnRenamed("start", "next_row"), cursor_path, batch_id)
 
-    columns = ["event_key", "arrival_seq", "received_at", "event_type", "ts", "event_time", "text",
-               F.to_json("attachments").alias("attachments"), "event_id"]
-    firsts = _first_arrivals(spark, data_dir, max_files, columns, FRESH_SCHEMA)
-    run_available(firsts, handle, f"{out_dir}/checkpoint", "intake_ledger")
+    columns = ["arrival_seq", "received_at", "event_type", "ts", "event_time", "text", "attachments", "event_id"]
+    firsts = _first_arrivals(spark, data_dir, max_files, columns)
+    run_available(firsts, handle, f"{out_dir}/checkpoint", "intake_ledger", "update")
     return spark.read.parquet(rows_path).select(*LEDGER_ROW_COLUMNS)
 
 

@@ -1,10 +1,9 @@
 """Streaming tracking merge: feed updates as they land -> per-order current state.
 
-Each batch reduces its updates to one merge candidate per order (latest status
-row, latest row with a tracking number) and appends it with the batch's
-(order, update id) pairs.  The state table is the associative merge of all
-candidates, so it equals the batch result whatever the split, and a replayed
-batch replaces its own candidates.
+Spark's state store keeps every order's current state, so a micro-batch merges its
+updates into the orders that it names and touches no others.  The orders that a batch
+changed are added to the table ``state`` as they stand after it; the last row of an
+order is its current one.  A replayed batch replaces its own rows.
 """
 
 from __future__ import annotations
@@ -12,54 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.text import nonblank
 from orderflow.operators.common import first_per_key
+from orderflow.operators.flat import tracking_latest
 from orderflow.session import new_run_dir
-from orderflow.streaming.common import read_stream, run_available, write_batch
+from orderflow.streaming.common import ROCKSDB_PROVIDER, read_stream, run_available, write_batch
 
+STATE_SCHEMA = (
+    "client_order_no STRING, outbound_id STRING, status STRING, updated_at TIMESTAMP, tracking_no STRING, carrier STRING, updates BIGINT"
+)
 
-def _candidates(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    latest = first_per_key(
-        updates.select("client_order_no", "updated_at", "update_id", "status", "outbound_id"),
-        ["client_order_no"], ["updated_at", "update_id"], last=True,
-    )
-    tracked = first_per_key(
-        updates.where(nonblank("tracking_no")).select("client_order_no", "updated_at", "update_id", "tracking_no", "carrier"),
-        ["client_order_no"], ["updated_at", "update_id"], last=True,
-    )
-    return latest, tracked
-
-
-def merge_state(latest: DataFrame, tracked: DataFrame, ids: DataFrame) -> DataFrame:
-    """Current state per order from merge candidates."""
-    top, top_tracked = _candidates_merge(latest, tracked)
-    counts = ids.groupBy("client_order_no").agg(F.count_distinct("update_id").alias("updates"))
-    return top.join(top_tracked, "client_order_no", "left").join(counts, "client_order_no").select(
-        "client_order_no", "outbound_id", "status", "updated_at", "tracking_no", "carrier", "updates"
-    )
 
-
-def _candidates_merge(latest: DataFrame, tracked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    top = first_per_key(latest, ["client_order_no"], ["updated_at", "update_id"], last=True)
-    top_tracked = first_per_key(tracked, ["client_order_no"], ["updated_at", "update_id"], last=True).select(
-        "client_order_no", "tracking_no", "carrier"
-    )
-    return top, top_tracked
+def current_state(spark: SparkSession, path: str) -> DataFrame:
+    """The current state of every order in the table that the stream keeps at ``path``."""
+    rows = spark.read.schema(f"{STATE_SCHEMA}, batch_id BIGINT").parquet(path)
+    return first_per_key(rows, ["client_order_no"], ["batch_id"], last=True).drop("batch_id")
 
 
 def stream_tracking_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Merge the tracking feed, read as a stream, into the current state of each order; restarts repeat nothing."""
     out_dir = out_dir or new_run_dir(spark, "stream_tracking")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        latest, tracked = _candidates(batch)
-        write_batch(latest, f"{out_dir}/latest", batch_id)
-        write_batch(tracked, f"{out_dir}/tracked", batch_id)
-        write_batch(batch.select("client_order_no", "update_id").distinct(), f"{out_dir}/ids", batch_id)
-        batch.unpersist()
-
-    run_available(read_stream(spark, data_dir, "tracking_feed", max_files), handle, f"{out_dir}/checkpoint", "tracking_merge")
-    read = spark.read.parquet
-    state = merge_state(read(f"{out_dir}/latest").drop("batch_id"), read(f"{out_dir}/tracked").drop("batch_id"), read(f"{out_dir}/ids"))
-    state.write.mode("overwrite").parquet(f"{out_dir}/state")
-    return read(f"{out_dir}/state")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    distinct = F.size(F.collect_set("update_id")).cast("bigint")  # an order has a few updates, delivered twice at times
+    merged = tracking_latest(read_stream(spark, data_dir, "tracking_feed", max_files), distinct)
+    run_available(
+        merged, lambda batch, batch_id: write_batch(batch, f"{out_dir}/state", batch_id), f"{out_dir}/checkpoint", "tracking_merge", "update"
+    )
+    return current_state(spark, f"{out_dir}/state")

@@ -34,6 +34,7 @@ JOBS = {
     "clean_desired_dates": monitor.clean_desired_dates,
     "ledger_turnaround": monitor.ledger_turnaround,
     "pickup_backlog": monitor.pickup_backlog,
+    "ledger_history": monitor.ledger_history,
     "intake_reconciliation": intake.intake_reconciliation,
     "monitor_notices": monitor.monitor_notices,
     "notice_delivery_report": orders.notice_delivery_report,

@@ -102,6 +102,9 @@ def test_stream_tracking_merge_equals_batch(spark, small_dir):
     out = tempfile.mkdtemp(prefix="orderflow-out-")
     streamed = run_in_two_goes(tracking.stream_tracking_merge, spark, folder, "tracking_feed", pieces, out)
     assert_same_rows(rows_of(streamed), rows_of(flat.tracking_latest(spark, small_dir)), "stream_tracking_merge")
+    # Each batch wrote only the orders that it changed.
+    changed = spark.read.parquet(f"{out}/state").groupBy("batch_id").count().collect()
+    assert len(changed) == 4 and all(r["count"] < streamed.count() for r in changed)
 
 
 def test_stream_monitor_marks_only_successful_sends(spark, small_dir):
