@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from orderflow.llm import boosted_trees
@@ -77,7 +78,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
 
     Without labelled documents every text gets the score 0.5.
     """
-    sample = labelled_sample(document_features(docs), labels, "quality", sample_rows).toArrow()
+    ids = labelled_sample(docs.select("doc_id"), labels, "quality", sample_rows).select("doc_id").distinct()
+    chosen = docs.join(F.broadcast(ids), "doc_id", "left_semi")  # so that only these texts are read; ``sample_rows`` ids at most
+    sample = labelled_sample(document_features(chosen), labels, "quality", sample_rows).toArrow()
     rows = np.stack([sample.column(name).to_numpy() for name in FEATURES], axis=1)
     return boosted_trees.fit(rows, sample.column("label").to_numpy().astype(float))
 
