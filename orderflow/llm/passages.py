@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -28,6 +28,13 @@ BLOCK_BYTES = 16 << 20
 _LAST = 2**63 - 1
 
 
+def _home(doc: np.ndarray | Column, blocks: int) -> np.ndarray | Column:
+    """The block that answers for a document: ids with a common step or common last digits spread as well."""
+    if isinstance(doc, Column):
+        return F.pmod(doc.bitwiseXOR(F.shiftright(doc, 9)).bitwiseXOR(F.shiftright(doc, 21)), F.lit(blocks)).cast("int")
+    return (doc ^ (doc >> 9) ^ (doc >> 21)) % blocks
+
+
 _PACKED = "block int, docs binary, counts binary, hashes binary, known boolean"
 
 
@@ -77,7 +84,7 @@ def _runs(batches: Iterator[pa.RecordBatch], width: int, blocks: int) -> Iterato
             doc = np.repeat(part.column("doc").to_numpy(), words.counts())[: len(whole)][whole]
             first, later = _first_of_equals(hashes, doc)
             yield _packed((hashes[first] % np.uint64(blocks)).astype(np.int64), doc[first], hashes[first], False)
-            yield _packed(doc[later] % blocks, doc[later], hashes[later], True)
+            yield _packed(_home(doc[later], blocks), doc[later], hashes[later], True)
 
 
 def _answers(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
@@ -91,7 +98,7 @@ def _answers(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.Reco
             hashes.append(own)
     doc, run = np.concatenate(docs), np.concatenate(hashes)
     _, later = _first_of_equals(run, doc)
-    yield _packed(doc[later] % blocks, doc[later], run[later], True)
+    yield _packed(_home(doc[later], blocks), doc[later], run[later], True)
 
 
 def repeated_passages(docs: DataFrame, width: int = WIDTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -108,7 +115,7 @@ def repeated_passages(docs: DataFrame, width: int = WIDTH, block_bytes: int = BL
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
     sent = docs.select(doc.alias("doc"), "text").mapInArrow(lambda batches: _runs(batches, width, blocks), _PACKED)
     answers = sent.repartitionById(blocks, F.col("block")).mapInArrow(lambda batches: _answers(batches, blocks), _PACKED)
-    texts = docs.select(F.pmod(doc, F.lit(blocks)).cast("int").alias("block"), F.lit(True).alias("is_text"), "doc_id", "text")
+    texts = docs.select(_home(doc, blocks).alias("block"), F.lit(True).alias("is_text"), "doc_id", "text")
     met = answers.withColumn("is_text", F.lit(False)).unionByName(texts, allowMissingColumns=True)
     # Each task reads the answers for its documents first and then passes the documents through.
     met = met.repartitionById(blocks, F.col("block")).sortWithinPartitions("is_text")

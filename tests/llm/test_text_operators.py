@@ -70,6 +70,15 @@ def test_passages_of_odd_rows(odd_corpus, empty_corpus):
     assert passages.repeated_passages(odd_corpus.where("doc_id = 0").limit(1)).first().n_removed == 0
 
 
+def test_documents_with_a_common_step_spread_over_all_blocks(spark):
+    for step in (1, 64, 100, 1000):
+        ids = np.arange(20_000, dtype=np.int64) * step - 5
+        home = passages._home(ids, 64)
+        assert np.bincount(home, minlength=64).max() < 1000
+        frame = spark.createDataFrame([(int(i),) for i in ids[:300]], "doc long")
+        assert [r[0] for r in frame.select(passages._home(frame["doc"], 64)).collect()] == home[:300].tolist()
+
+
 def plain_fingerprint(text, width=3):
     words = SPACE.findall(lower(text))
     runs = [" ".join(words[at : at + width]) for at in range(max(1, len(words) - width + 1))] if words else []
