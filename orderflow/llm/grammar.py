@@ -98,25 +98,34 @@ def _generations(rules: np.ndarray, first: int) -> Iterator[tuple[int, np.ndarra
         start = stop
 
 
+def _unfolded(symbols: np.ndarray, rules: np.ndarray, first: int) -> np.ndarray:
+    """Replace new symbols by their pairs until none is left."""
+    while (new := symbols >= first).any():
+        at = np.cumsum(1 + new) - 1
+        wider = np.empty(at[-1] + 1, dtype=np.int64)
+        wider[at[~new]] = symbols[~new]
+        wider[at[new] - 1], wider[at[new]] = rules[symbols[new] - first].T
+        symbols = wider
+    return symbols
+
+
 def expand(grammar: Grammar, start: int = 0, stop: int | None = None) -> np.ndarray:
-    """The ids from ``start`` to ``stop``; symbols outside of that range are not expanded."""
+    """The ids from ``start`` to ``stop``; only symbols in that range are expanded, each kind once."""
     symbols, rules, sizes, first = grammar
-    new = symbols >= first
-    size = np.ones(len(symbols), dtype=np.int64)
-    size[new] = sizes[symbols[new].astype(np.int64) - first]
+    size = np.append(np.ones(first, dtype=np.int64), sizes)[symbols]
     ends = np.cumsum(size)
     stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
     low, high = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, stop, side="left") + 1
-    out, skipped = symbols[low:high].astype(np.int64), int(ends[low - 1]) if low else 0
-    while True:
-        new = out >= first
-        if not new.any():
-            return out[start - skipped : max(start, stop) - skipped].astype(np.uint32)
-        at = np.cumsum(1 + new) - 1
-        wider = np.empty(at[-1] + 1, dtype=np.int64)
-        wider[at[~new]] = out[~new]
-        wider[at[new] - 1], wider[at[new]] = rules[out[new] - first].T
-        out = wider
+    symbols, size, skipped = symbols[low:high], size[low:high], int(ends[low - 1]) if low else 0
+    used = np.zeros(first + len(rules), dtype=bool)
+    used[symbols] = True
+    kinds = first + np.flatnonzero(used[first:])
+    pool = np.append(np.arange(first), _unfolded(kinds, rules, first)).astype(np.uint32)
+    place = np.arange(first + len(rules))  # where in the pool a symbol's ids start
+    place[kinds] = first + np.cumsum(sizes[kinds - first]) - sizes[kinds - first]
+    at = np.repeat(place[symbols] - (np.cumsum(size) - size), size)
+    at += np.arange(len(at))
+    return pool[at][start - skipped : max(start, stop) - skipped]
 
 
 def write_tokens(docs: DataFrame, encoder: Encoder, end_id: int, path: str) -> None:
