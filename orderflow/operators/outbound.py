@@ -158,6 +158,14 @@ def failed_deliveries(receipts: DataFrame, target: str = "warehouse") -> DataFra
     )
 
 
+def accepted_orders(receipts: DataFrame) -> DataFrame:
+    """Orders that the warehouse accepted: how often, and under which outbound ids."""
+    outbound_id = F.try_variant_get(F.try_parse_json("response"), "$.outboundId", "string")
+    return receipts.where((F.col("target") == "warehouse") & (F.col("outcome") == "ok")).groupBy(F.col("message_key").alias("order_no")).agg(
+        F.count(F.lit(1)).alias("accepted_count"), F.sort_array(F.collect_set(outbound_id)).alias("outbound_ids")
+    )
+
+
 def latest_listing(orders: DataFrame, keys: DataFrame) -> DataFrame:
     """The latest fetched order for each ``order_no`` in ``keys``: its response_id, order_pos and status.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import intake as I
+from orderflow.operators import pickups as P
 from orderflow.operators import reports as R
 from orderflow.session import new_run_dir
 from orderflow.sinks.tables import commit_together, committed, write_and_reload, write_parquet
@@ -162,3 +163,21 @@ def intake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     from orderflow.sources.ledger import ledger_named
 
     return R.intake_reconciliation(_requests(spark, data_dir), ledger_named(read_ledger(spark, data_dir)))
+
+
+def pickup_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pickup request from its chat post to the arrival of its boxes."""
+    return P.pickup_lifecycle(_requests(spark, data_dir), read_table(spark, data_dir, "request_ledger"))
+
+
+def book_pickups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One carrier booking per customer stop and date for all boxes that wait in the ledger.
+
+    Writes the bookings as requests to ``carrier_outbox`` under ``out_dir``.
+    """
+    out_dir = out_dir or new_run_dir(spark, "book_pickups")
+    pickups = write_and_reload(P.open_pickups(read_table(spark, data_dir, "request_ledger")), f"{out_dir}/pickups")
+    stop = F.concat_ws("|", "phone", "postal_code", "address", "desired_date")
+    body = F.to_json(F.struct("name", "phone", "postal_code", "address", "desired_date", "boxes"))
+    write_parquet(pickups.select(F.lit("carrier").alias("target"), stop.alias("message_key"), body.alias("payload")), f"{out_dir}/carrier_outbox")
+    return pickups

@@ -18,7 +18,7 @@ from orderflow.operators.common import first_per_key
 from orderflow.operators.flat import flat_listings, flat_orders
 from orderflow.operators.flat import outbound_status as _outbound_status
 from orderflow.session import new_run_dir
-from orderflow.sinks.tables import write_and_reload
+from orderflow.sinks.tables import write_and_reload, write_parquet
 from orderflow.sources import shop
 from orderflow.sources.tables import distinct_rows, read_table
 
@@ -45,8 +45,13 @@ def _with_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.with_items(shop.orders_variant(_responses(spark, data_dir)))
 
 
-def unwrap_order_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shop.unwrap_order_responses(_responses(spark, data_dir))
+def unwrap_order_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per fetched order; writes how many responses of each run held none as ``empty_responses``."""
+    out_dir = out_dir or new_run_dir(spark, "unwrap_orders")
+    responses = _responses(spark, data_dir)
+    empty = shop.empty_responses(responses).groupBy("run_id").agg(F.count(F.lit(1)).alias("responses"))
+    write_parquet(empty, f"{out_dir}/empty_responses")
+    return shop.unwrap_order_responses(responses)
 
 
 def filter_paid_orders(

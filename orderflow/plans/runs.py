@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,15 @@ from orderflow.functions.dates import seoul_wallclock
 from orderflow.operators import orders as O
 from orderflow.operators import outbound as B
 from orderflow.operators import sku as S
+from orderflow.operators.common import first_per_key
+from orderflow.operators.flat import tracking_latest
 from orderflow.plans.orders import latest_run
 from orderflow.session import new_run_dir
 from orderflow.sinks.files import write_csv_with_bom
 from orderflow.sinks.outbox import RECEIPT_SCHEMA, Sender, acknowledge, deliver_and_store
 from orderflow.sinks.tables import read_if_exists, replace_partitions, write_and_reload, write_parquet
 from orderflow.sources import shop
-from orderflow.sources.tables import read_table
+from orderflow.sources.tables import distinct_rows, read_table
 
 AsOf = str | _dt.datetime | None
 PAID = "PAY_DONE"
@@ -219,6 +222,51 @@ def resend_failed_orders(
     return listed
 
 
+def stop_wrong_shipments(
+    spark: SparkSession, data_dir: str, cancelled_statuses: Sequence[str] = ("CANCEL_DONE",), out_dir: str | None = None
+) -> DataFrame:
+    """Accepted orders that must not leave as they are: cancelled since, accepted twice, or with default goods.
+
+    Orders that were shipped already are left out.  Writes one hold request per order to
+    ``warehouse_outbox`` under ``out_dir``.
+    """
+    out_dir = out_dir or new_run_dir(spark, "stop_shipments")
+    responses = shop.read_responses(spark, data_dir)
+    feed = distinct_rows(read_table(spark, data_dir, "tracking_feed"), "tracking_feed")
+    shipped = feed.where(F.col("status") == "SHIPPED").select(F.col("client_order_no").alias("order_no"))
+    accepted = write_and_reload(B.accepted_orders(read_table(spark, data_dir, "send_receipts")).join(shipped, "order_no", "left_anti"), f"{out_dir}/accepted")
+
+    def latest(records: DataFrame) -> DataFrame:
+        mine = records.join(accepted.select("order_no"), "order_no", "left_semi")
+        return first_per_key(mine, ["order_no"], ["fetched_at", "response_id", "order_pos"], last=True)
+
+    record = ["order_no", "status", "fetched_at", "response_id", "order_pos"]
+    listed = write_and_reload(latest(shop.with_order_ids(shop.orders_variant(responses)).select(*record)), f"{out_dir}/listed")
+    details = responses.where((F.col("endpoint") == "order_detail") & (F.col("http_status") == 200)).select(
+        F.col("request_key").alias("order_no"), F.try_variant_get(F.try_parse_json("body"), "$.orderStatusType", "string").alias("status"),
+        "fetched_at", "response_id", F.lit(None).cast("int").alias("order_pos"),
+    )
+    status = latest(listed.unionByName(details)).select("order_no", F.col("status").alias("shop_status"))
+    # Only the responses that hold such an order are parsed again.
+    place = ["response_id", "order_pos"]
+    orders = shop.orders_variant(responses.join(listed, "response_id", "left_semi")).join(listed, place, "left_semi")
+    lines = B.outbound_lines(orders, S.first_nonempty_mapping(read_table(spark, data_dir, "sku_mappings")))
+    defaults = lines.groupBy(*place).agg(F.count_if("is_default_goods").alias("default_lines"))
+    defaults = listed.select("order_no", *place).join(defaults, place).select("order_no", "default_lines")
+    state = tracking_latest(feed).select(F.col("client_order_no").alias("order_no"), F.col("status").alias("warehouse_status"))
+    judged = accepted.join(status, "order_no", "left").join(defaults, "order_no", "left").join(state, "order_no", "left").select(
+        "order_no", "accepted_count", "outbound_ids", "shop_status",
+        F.coalesce(F.col("shop_status").isin(*cancelled_statuses), F.lit(False)).alias("is_cancelled"),
+        F.coalesce("default_lines", F.lit(0)).cast("bigint").alias("default_lines"), "warehouse_status",
+    )
+    wrong = judged.where(F.col("is_cancelled") | (F.col("accepted_count") > 1) | (F.col("default_lines") > 0))
+    wrong = write_and_reload(wrong, f"{out_dir}/wrong_shipments")
+    hold = F.to_json(F.struct(F.lit("hold").alias("action"), "order_no", "outbound_ids", "is_cancelled", "accepted_count", "default_lines"))
+    outbox = wrong.select(F.lit("warehouse").alias("target"), F.concat(F.lit("hold:"), "order_no").alias("message_key"), hold.alias("payload"))
+    write_parquet(outbox, f"{out_dir}/warehouse_outbox")
+    return wrong
+
+
 def write_run_artifacts(spark: SparkSession, data_dir: str, n_errors: int = 5, out_dir: str | None = None) -> DataFrame:
     """Per run: the final report with error sample and processed orders, plus canonical orders and items, as JSON."""
     out_dir = out_dir or new_run_dir(spark, "run_artifacts")

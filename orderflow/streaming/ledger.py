@@ -18,6 +18,20 @@ BASELINE_SCHEMA = "sheet_id STRING, baseline BIGINT"
 CHANGE_SCHEMA = "sheet_id STRING, kind STRING, row_num BIGINT, value STRING, snapshot_id BIGINT"
 
 
+#: Stored values are divided by sheet into so many parts, so that a batch reads only those of its own sheets.
+SHEET_PARTS = 256
+
+
+def sheet_part() -> F.Column:
+    return F.pmod(F.xxhash64("sheet_id"), F.lit(SHEET_PARTS)).cast("int")
+
+
+def stored_values(spark: SparkSession, path: str, schema: str, batch_id: int, parts: list[int]) -> DataFrame:
+    """What batches before ``batch_id`` stored for the sheets in ``parts``."""
+    rows = earlier_batches(spark, path, f"{schema}, sheet_part INT", batch_id)
+    return rows.where(F.col("sheet_part").isin(parts)).drop("sheet_part")
+
+
 def _batch_changes(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
     """New values of this batch, given the values and sheet baselines stored by earlier batches.
 
@@ -26,18 +40,20 @@ def _batch_changes(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id
     seen_path, base_path = f"{out_dir}/seen", f"{out_dir}/baselines"
     watched = C.watched_cells(ledger_named(batch))
     firsts = watched.groupBy(*C.CHANGE_KEY).agg(F.min("snapshot_id").alias("snapshot_id"))
-    old_base = earlier_batches(spark, base_path, BASELINE_SCHEMA, batch_id)
+    parts = [row[0] for row in batch.select(sheet_part()).distinct().collect()]
+    old_base = stored_values(spark, base_path, BASELINE_SCHEMA, batch_id, parts)
     new_base = batch.groupBy("sheet_id").agg(F.min("snapshot_id").alias("baseline")).join(old_base, "sheet_id", "left_anti")
     bases = old_base.unionByName(new_base)
-    seen = earlier_batches(spark, seen_path, SEEN_SCHEMA, batch_id)
+    seen = stored_values(spark, seen_path, SEEN_SCHEMA, batch_id, parts)
     changes = (
         firsts.join(seen, C.CHANGE_KEY, "left_anti")
         .join(bases, "sheet_id")
         .where(F.col("snapshot_id") > F.col("baseline"))
         .select(*C.CHANGE_KEY, "snapshot_id")
     )
-    write_batch(new_base, base_path, batch_id)
-    write_batch(firsts.select(*C.CHANGE_KEY).join(seen, C.CHANGE_KEY, "left_anti"), seen_path, batch_id)
+    new_seen = firsts.select(*C.CHANGE_KEY).join(seen, C.CHANGE_KEY, "left_anti")
+    write_batch(new_base.withColumn("sheet_part", sheet_part()), base_path, batch_id, ["sheet_part"])
+    write_batch(new_seen.withColumn("sheet_part", sheet_part()), seen_path, batch_id, ["sheet_part"])
     return changes
 
 

@@ -27,10 +27,10 @@ def events(spark, rows):
 
 def test_markup_examples(spark):
     df = spark.createDataFrame(
-        [("<tel:1801151302|180 115-1302>",), ("<http://example.com|example>",), ("<http://example.com>",)], "s STRING"
+        [("call <tel:0212345678|02) 1234-5678> now",), ("<https://shop.test/a?b=1|our shop> and <mailto:a@b.test|mail>",), ("see <https://shop.test/>",)], "s STRING"
     )
     got = [r[0] for r in df.select(strip_link_markup("s")).collect()]
-    assert got == ["180 115-1302", "example", "http://example.com"]
+    assert got == ["call 02) 1234-5678 now", "our shop and mail", "see https://shop.test/"]
 
 
 def test_sample_message_gives_two_ledger_rows(spark):

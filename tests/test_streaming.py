@@ -97,6 +97,16 @@ def test_stream_order_intake_equals_batch(spark, small_dir):
     )
 
 
+def test_a_batch_reads_the_values_of_its_own_sheets(spark, tmp_path):
+    rows = spark.createDataFrame([(f"s{at}", at) for at in range(50)], ledger.BASELINE_SCHEMA).withColumn("sheet_part", ledger.sheet_part())
+    ledger.write_batch(rows, str(tmp_path), 0, ["sheet_part"])
+    part = rows.where("sheet_id = 's7'").first().sheet_part
+    stored = ledger.stored_values(spark, str(tmp_path), ledger.BASELINE_SCHEMA, 1, [part])
+    assert "s7" in {r.sheet_id for r in stored.collect()} and stored.count() < 10
+    scan = next(x for x in stored._jdf.queryExecution().toString().splitlines() if "PartitionFilters: [" in x)
+    assert "sheet_part" in scan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_stream_tracking_merge_equals_batch(spark, small_dir):
     folder, pieces = land(small_dir, "tracking_feed", "received_at", 5)
     out = tempfile.mkdtemp(prefix="orderflow-out-")
