@@ -83,7 +83,7 @@ def test_staged_send_then_rerun_sends_nothing(spark, small_dir):
     out = tempfile.mkdtemp(prefix="orderflow-staged-")
     first = runs.staged_fulfilment(spark, small_dir, sender=lambda t, k, p: {"result": True}, out_dir=out)
     n = first.count()
-    assert n >= 0
+    assert n > 0
     again = runs.staged_fulfilment(spark, small_dir, sender=lambda t, k, p: {"result": True}, out_dir=out)
     assert again.where("trim(company_order_id) <> ''").count() == 0
 
