@@ -37,6 +37,17 @@ def seoul_wallclock(ts: Column | str) -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
 
 
+def wallclock_seconds(ts: Column) -> Column:
+    """A wall-clock time as whole seconds since 1970-01-01 00:00:00 on the same clock."""
+    return F.unix_date(F.to_date(ts)).cast("bigint") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def wallclock_of_seconds(seconds: Column) -> Column:
+    """The wall-clock time that :func:`wallclock_seconds` turned into ``seconds``."""
+    interval = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + interval
+
+
 def month_day(d: Column) -> Column:
     """A date as ``M/d`` without zero padding, such as ``8/14``."""
     return F.concat(F.month(d).cast("string"), F.lit("/"), F.dayofmonth(d).cast("string"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,3 +67,21 @@ def consecutive_numbers(
         .withColumn(out, (start_col + F.col("_offset") + within - 1).cast("bigint"))
         .drop("_bucket", "_offset")
     )
+
+
+def earlier_total(
+    df: DataFrame, by: Sequence[str], at: str, span: int, value: str, out: str,
+    total: Callable[..., Column] = F.max, both: Callable[..., Column] = F.greatest,
+) -> DataFrame:
+    """Add ``out``: the ``total`` of ``value`` over the rows of the same ``by`` with a smaller ``at``.
+
+    ``at`` is a whole number.  Rows are totalled in stretches of ``span`` by separate tasks, and ``both``
+    joins a row's total within its stretch with that of the stretches before it; either may be NULL.
+    """
+    tagged = df.withColumn("_stretch", F.floor(F.col(at) / span))
+    before = Window.partitionBy(*by).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = tagged.groupBy(*by, "_stretch").agg(total(value).alias("_total"))
+    stretches = stretches.select(*by, "_stretch", total("_total").over(before).alias("_before"))
+    within = total(value).over(Window.partitionBy(*by, "_stretch").orderBy(at).rangeBetween(Window.unboundedPreceding, -1))
+    joined = tagged.withColumn("_within", within).join(stretches, [*by, "_stretch"])
+    return joined.withColumn(out, both(F.col("_within"), F.col("_before"))).drop("_stretch", "_within", "_before")

@@ -6,13 +6,15 @@ and false are falsy, while empty arrays and objects count as values.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions import variant as V
 from orderflow.functions.text import nonblank, utrim
 from orderflow.operators.common import first_per_key
-from orderflow.sources.shop import orders_variant
+from orderflow.sources.shop import FLAT_ENVELOPE, orders_variant
 
 SKU_KEYS = ("optionCode", "productManagementCd", "optionManagementCd")
 # Fixed values of the shop's delivery-update request.
@@ -30,7 +32,7 @@ def _number(o: Column, keys, default: float) -> Column:
 
 def flat_orders(responses: DataFrame) -> DataFrame:
     """Flat orders of successful ``flat_orders`` responses: the array under ``data``, else ``orders``."""
-    return orders_variant(responses, "flat_orders", ("data", "orders"), self_as_order=False, self_as_list=False)
+    return orders_variant(responses, "flat_orders", **FLAT_ENVELOPE)
 
 
 def flat_listings(orders: DataFrame) -> DataFrame:
@@ -38,8 +40,11 @@ def flat_listings(orders: DataFrame) -> DataFrame:
     return orders.select(_first(F.col("f"), ("orderNo",)).alias("order_no"), "fetched_at")
 
 
-def flat_shipments(orders: DataFrame, dim: DataFrame) -> DataFrame:
-    """One shipment request per flat order, SKU remapped through the trimmed workflow dimension."""
+def flat_shipments(orders: DataFrame, dim: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One shipment request per flat order, SKU remapped through the trimmed workflow dimension.
+
+    ``keep`` names columns of ``orders`` to carry along.
+    """
     o = F.col("f")
     a = V.entry(o, "receiverAddress")
     b = V.entry(o, "receiverDetailAddress")
@@ -60,6 +65,7 @@ def flat_shipments(orders: DataFrame, dim: DataFrame) -> DataFrame:
         _number(o, ("lastPayAmt", "totalPrice"), 0.0).alias("order_amount"),
         F.substr(_first(o, ("paidYmdt", "paidAt", "registerYmdt"), ""), F.lit(1), F.lit(10)).alias("order_date"),
         _first(o, ("deliveryMemo", "orderMemo"), "").alias("memo"),
+        *keep,
     )
     d = dim.where(F.col("target_sku") != "").select(F.col("source_sku").alias("_key"), F.col("target_sku").alias("_target"))
     joined = staged.join(d, (F.col("_sku") == F.col("_key")) & (F.col("_sku") != ""), "left")
@@ -69,7 +75,7 @@ def flat_shipments(orders: DataFrame, dim: DataFrame) -> DataFrame:
         "response_id", "run_id", "order_pos", "order_no", "name", "phone", "zip", "address",
         F.coalesce(F.col("_target"), F.col("_sku")).alias("sku"),
         qty.cast("bigint").alias("qty"), "order_amount", "order_date",
-        item_price.cast("bigint").alias("item_price"), "memo",
+        item_price.cast("bigint").alias("item_price"), "memo", *keep,
     )
 
 

@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.dates import seoul_wallclock
+from orderflow.functions.dates import format_wallclock
 from orderflow.operators import calendar as Cal
 from orderflow.operators import orders as O
 from orderflow.operators import outbound as B
 from orderflow.operators import reports as R
 from orderflow.operators import sku as S
 from orderflow.operators.common import first_per_key
+from orderflow.operators.fetches import fetch_gaps, fetch_windows
 from orderflow.operators.flat import flat_listings, flat_orders
 from orderflow.operators.flat import outbound_status as _outbound_status
 from orderflow.session import new_run_dir
@@ -267,6 +268,26 @@ def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.order_lifecycle(listed, flat_listings(flat_orders(responses)), _receipts(spark, data_dir), feed)
 
 
+def backfill_order_fetches(
+    spark: SparkSession, data_dir: str, status: str = "PAY_DONE", page_size: int = 100, out_dir: str | None = None
+) -> DataFrame:
+    """Every stretch of order time that no complete fetch covered, such as afternoons, weekends and failed pages.
+
+    Writes ``windows`` (all fetched windows) and ``shop_outbox`` (a request for the first page of each gap)
+    under ``out_dir``.  A gap whose orders were fetched since is not listed again.
+    """
+    out_dir = out_dir or new_run_dir(spark, "backfill")
+    windows = write_and_reload(fetch_windows(_responses(spark, data_dir), status), f"{out_dir}/windows")
+    gaps = write_and_reload(fetch_gaps(windows), f"{out_dir}/gaps")
+    first, last = (format_wallclock(F.col(c)) for c in ("gap_from", "gap_to"))
+    request = F.to_json(F.struct(
+        F.lit(status).alias("status"), first.alias("from"), last.alias("to"), F.lit(page_size).alias("size"), F.lit(0).alias("page")
+    ))
+    outbox = gaps.select(F.lit("shop").alias("target"), F.concat_ws(":", F.lit("fetch"), "endpoint", first, last).alias("message_key"), "endpoint", request.alias("payload"))
+    write_parquet(outbox, f"{out_dir}/shop_outbox")
+    return gaps
+
+
 def scan_sku_csv(spark: SparkSession, data_dir: str, source_col: str = "SKU", target_col: str = "그룹") -> DataFrame:
     """The mapping CSV read by its header: two named columns as source and target, all text."""
     rows = distinct_rows(_mappings(spark, data_dir), "sku_mappings").where(F.col("source") == "csv")

@@ -15,6 +15,8 @@ from orderflow.functions import variant as V
 from orderflow.operators.common import fence
 from orderflow.sources.tables import read_table, spread
 
+# How responses with flat orders hold their list: under one of two keys, never as the body itself.
+FLAT_ENVELOPE = {"list_keys": ("data", "orders"), "self_as_order": False, "self_as_list": False}
 ORDER_NO_KEYS = ("orderNo", "order_no", "orderNumber", "id")
 
 
