@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_BYTES = 32 << 20
+#: Text in one bucket.  A task holds one bucket in memory.
+BUCKET_BYTES = 64 << 20
 
 
 def _shard(place: Column, rows: Column, shards: int) -> tuple[Column, Column]:
@@ -29,21 +30,21 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: i
 
     Row counts of shards differ by one at most.  Rows are scattered by doc_id and text, so
     copies of a text spread over all buckets; the same rows, seed and number of buckets give the
-    same buckets.  Input columns named ``shard`` or ``slot`` are replaced.
+    same buckets.  Null texts are rows like any other.  Other columns are kept; input columns named ``shard`` or ``slot`` are replaced.
     """
     docs = docs.drop("shard", "slot")
     total = docs.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    # Several buckets for each shuffle partition keep all tasks equally busy.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * partitions, -(-total // bucket_bytes))
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // bucket_bytes))
     bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)).alias("bucket")
     counts = docs.select(bucket).groupBy("bucket").agg(F.count("*").alias("rows"))
     before = F.sum("rows").over(Window.orderBy("bucket")) - F.col("rows")
     starts = counts.select("bucket", before.alias("before"), F.sum("rows").over(Window.partitionBy()).alias("all_rows"))
-    # The list of buckets has a row of some bytes for each 32 MB of text.
-    scattered = docs.select(bucket, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    # One bucket for each partition: the aggregate would hold all buckets of a partition at once.
+    scattered = docs.select(bucket.cast("int").alias("bucket"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    scattered = scattered.repartitionById(buckets, F.col("bucket"))
     shuffled = scattered.groupBy("bucket").agg(F.shuffle(F.collect_list("row"), F.lit(seed)).alias("rows"))
-    placed = shuffled.join(starts, "bucket").select("before", "all_rows", F.posexplode("rows").alias("at", "row"))
+    # The list of buckets has a row of some bytes for each 64 MB of text.
+    placed = shuffled.join(F.broadcast(starts), "bucket").select("before", "all_rows", F.posexplode("rows").alias("at", "row"))
     shard, slot = _shard(F.col("before") + F.col("at"), F.col("all_rows"), shards)
     return placed.select("row.*", shard.alias("shard"), slot.alias("slot"))
 
