@@ -12,14 +12,19 @@ import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
+from io import BytesIO
+from itertools import takewhile
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.operators.common import fence
+
 SEGMENT_BYTES = 32 << 10
 CHUNK_BYTES = 4 << 10
-#: Records in one file, at most; a file is read by one task.
+#: Records in one file, at most.  With segments of 32 KB a file unpacks to 165 MB or less, and is unpacked bit by bit.
 FILE_RECORDS = 5000
 
 _END = b"\r\n\r\n"
@@ -98,13 +103,14 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 0, segment_
 
     Of pages with equal payloads of ``revisit_bytes`` or more, that with the smallest page_id is
     written in full and the others refer to it.  A null html is an empty payload.  Pages without an
-    id and repeated rows of the smallest id are written in full.
+    id and repeated rows of the smallest id are written in full.  Other columns are not archived.
     """
     body = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", body.alias("body")).withColumn("sha1", F.sha1("body"))
     first = rows.groupBy("sha1").agg(F.min("page_id").alias("first"))
     again = (F.octet_length("body") >= revisit_bytes) & (F.col("page_id") > F.col("first"))
-    known = rows.join(first, "sha1").select("page_id", "url", "body", F.when(again, F.col("first")).alias("refers_to"))
+    # The fence has the first pages dealt out anew, which lets Spark split the join where many pages have one payload.
+    known = rows.join(fence(first), "sha1").select("page_id", "url", "body", F.when(again, F.col("first")).alias("refers_to"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,25 +124,24 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 0, segment_
     records.write.options(lineSep=_END.decode(), compression="gzip", maxRecordsPerFile=FILE_RECORDS).text(path)
 
 
-def parse_records(data: bytes) -> Iterator[dict]:
-    """The records of one archive file; what follows a damaged header or a cut record is left out."""
-    at = 0
-    while (end := data.find(_END, at)) >= 0:
-        fields = _fields(data[at:end])
+def parse_records(file: BinaryIO) -> Iterator[dict]:
+    """The records of one archive file, read one after another; what follows a damaged header or a cut record is left out."""
+    # A header ends with an empty line, a file with an empty read.
+    while header := b"".join(takewhile(lambda line: line.strip(b"\r\n"), iter(file.readline, b""))):
+        fields = _fields(header)
         size = fields.get("content-length", "")
-        if not size.isdigit() or end + 4 + int(size) > len(data):
+        block = file.read(int(size)) if size.isdigit() else b""
+        if not size.isdigit() or len(block) < int(size):
             return
-        at = end + 4 + int(size)
         number = lambda name: int(fields[name]) if fields.get(name, "").lstrip("-").isdigit() else None
         yield {
             "record_id": fields.get("warc-record-id"), "record_type": fields.get("warc-type"), "page_id": number("warc-page-id"),
             "url": fields.get("warc-target-uri"), "refers_to": number("warc-refers-to-page-id"),
             "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
             "origin": fields.get("warc-segment-origin-id") or fields.get("warc-record-id"),
-            "segment": number("warc-segment-number"), "total_length": number("warc-segment-total-length"),
-            "block": data[end + 4 : at],
+            "segment": number("warc-segment-number"), "total_length": number("warc-segment-total-length"), "block": block,
         }
-        at += 4
+        file.read(len(_END))
 
 
 def _batches(rows: Iterator[dict], schema: pa.Schema, size: int = 100) -> Iterator[pa.RecordBatch]:
@@ -176,17 +181,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("content")
     record_schema, page_schema = (_arrow(spark, fields) for fields in (_FIELDS, _PAGES))
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (x.as_py() for batch in batches for x in batch.column("content"))
-        plain = (gzip.decompress(x) if x[:2] == b"\x1f\x8b" else x for x in files)
-        yield from _batches((record for data in plain for record in parse_records(data)), record_schema)
+    def records(segments: bool) -> DataFrame:
+        """Segments, or the records that are in one piece; Python passes on only what is asked for."""
+        def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files = (x.as_py() for batch in batches for x in batch.column("content"))
+            plain = (gzip.open(BytesIO(x)) if x[:2] == b"\x1f\x8b" else BytesIO(x) for x in files)
+            found = (record for file in plain for record in parse_records(file))
+            yield from _batches((record for record in found if (record["segment"] is not None) == segments), record_schema)
+
+        return files.mapInArrow(parse, _FIELDS)
 
-    records = files.mapInArrow(parse, _FIELDS)
-    single = records.where("segment IS NULL AND record_type IN ('response', 'revisit')").withColumn("whole", F.lit(True))
+    single = records(segments=False).where("record_type IN ('response', 'revisit')").withColumn("whole", F.lit(True))
     parts = F.array_sort(F.collect_list(F.struct("segment", "block")))
     head = F.min_by(F.struct("record_id", "record_type", "page_id", "url", "refers_to", "payload_digest"), "segment")
     joined = (
-        records.where("segment IS NOT NULL").groupBy("origin")
+        records(segments=True).groupBy("origin")
         .agg(head.alias("head"), parts.alias("parts"), F.max("total_length").alias("total_length"))
         .withColumn("block", F.aggregate("parts", F.lit(b""), lambda whole, part: F.concat(whole, part["block"])))
         .where("head.record_type IN ('response', 'revisit')")
