@@ -164,9 +164,15 @@ def box_numbers(n: Column) -> Column:
 
 
 def expand_boxes(requests: DataFrame) -> DataFrame:
-    """One row per request and box in ledger layout: A..I = '', name, phone, postal, address, count, '', received, desired."""
+    """One row per request and box in ledger layout: A..I = '', name, phone, postal, address, count, '', received, desired.
+
+    Many tasks share the boxes of a request with very many.
+    """
     n = F.col("box_count")
     chunks = requests.select("*", F.explode(box_numbers(n)).alias("_chunk"))
+    # A fixed number of partitions: small as the chunks are, Spark would otherwise put them all into one task again.
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = chunks.repartition(tasks, "_chunk", "name", "phone", "address")
     lo = F.col("_chunk") * BOX_CHUNK + 1
     hi = F.least(n, (F.col("_chunk") + 1) * BOX_CHUNK)
     boxes = chunks.select("*", F.explode(F.sequence(lo, hi)).alias("_box")).drop("_chunk")

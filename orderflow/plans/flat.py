@@ -9,7 +9,7 @@ from orderflow.operators import flat as Fl
 from orderflow.operators import sku as S
 from orderflow.plans.orders import latest_run
 from orderflow.session import new_run_dir
-from orderflow.sinks.outbox import Sender, acknowledge, deliver
+from orderflow.sinks.outbox import Sender, acknowledge, deliver_and_store
 from orderflow.sinks.tables import write_and_reload, write_parquet
 from orderflow.sources.shop import read_responses
 from orderflow.sources.tables import distinct_rows, read_table
@@ -69,7 +69,8 @@ def flat_shipment_run(
     """One flat run: shipment requests are serialized, sent, receipted, and shipped orders get write-backs.
 
     ``run_id`` defaults to the latest flat-order run.  Writes ``requests``,
-    ``receipts``, ``shop_outbox`` (tracking updates) and ``report`` (uploads).
+    ``receipts``, ``shop_outbox`` (tracking updates) and ``report`` (uploads).  Receipts are stored in
+    small batches, and a re-run with the same folder sends only what was not accepted.
     """
     out_dir = out_dir or new_run_dir(spark, "flat_run")
     responses = read_responses(spark, data_dir)
@@ -77,7 +78,7 @@ def flat_shipment_run(
         run_id = latest_run(responses, "flat_orders").first()["run_id"]
     shipments = write_and_reload(_shipments(spark, data_dir, run_id), f"{out_dir}/shipments")
     bodies = write_and_reload(request_bodies(shipments), f"{out_dir}/requests")
-    receipts = write_and_reload(deliver(bodies, sender, run_id), f"{out_dir}/receipts")
+    receipts = deliver_and_store(bodies, f"{out_dir}/receipts", sender, run_id).where(F.col("run_id") == run_id)
     write_parquet(Fl.tracking_updates(shipments, _feed(spark, data_dir)), f"{out_dir}/shop_outbox")
     report = receipts.groupBy().agg(F.count_if(F.col("outcome") == "ok").alias("uploads")).select(
         F.lit(run_id).alias("run_id"), "uploads", F.format_string("uploaded %d orders", F.col("uploads")).alias("message")

@@ -159,6 +159,8 @@ def test_tracking_updates_and_flat_run(spark, data, rows, tmp_path):
     out = str(tmp_path / "out")
     assert Counter(map(tuple, flat.flat_shipment_run(spark, data, run, out_dir=out).collect())) == Counter(map(tuple, mine))
     assert spark.read.parquet(f"{out}/report").first().uploads == len(mine) == spark.read.parquet(f"{out}/receipts").count()
+    flat.flat_shipment_run(spark, data, run, out_dir=out)
+    assert spark.read.parquet(f"{out}/receipts").count() == len(mine)  # nothing is sent twice
     bodies = [json.loads(r.payload)["orders"][0] for r in spark.read.parquet(f"{out}/requests").collect()]
     assert Counter((b["clientOrderNo"], b["sku"], b["qty"]) for b in bodies) == Counter((r.order_no, r.sku, r.qty) for r in mine)
 
