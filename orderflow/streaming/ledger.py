@@ -67,7 +67,7 @@ def stream_cell_changes(spark: SparkSession, data_dir: str, out_dir: str | None
         batch.unpersist()
 
     run_available(read_stream(spark, data_dir, "ledger_snapshots", max_files), handle, f"{out_dir}/checkpoint", "cell_changes")
-    return spark.read.schema(CHANGE_SCHEMA + ", batch_id BIGINT").parquet(f"{out_dir}/changes").select(*C.CHANGE_KEY, "snapshot_id")
+    return read_if_exists(spark, f"{out_dir}/changes", CHANGE_SCHEMA + ", batch_id BIGINT").select(*C.CHANGE_KEY, "snapshot_id")
 
 
 def customer_key(sheet_id: F.Column, kind: F.Column, phone: F.Column, clean_desired: F.Column) -> F.Column:
