@@ -129,4 +129,4 @@ def stream_dedup_expiring(spark: SparkSession, data_dir: str, hours: int = 24, o
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/rows")
+    return read_if_exists(spark, f"{out_dir}/rows", f"{DEDUP_SCHEMA}, event_at TIMESTAMP")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from orderflow.streaming import ledger
+from orderflow.streaming import events, ledger
 from tests.landed import land, minute
+from tests.test_intake_recovery import posted
 
 
 def filled(snapshot_id: int, tracking_no: str = "") -> dict:
@@ -17,3 +18,9 @@ def test_cell_changes(spark, tmp_path):
     landed = land(spark, tmp_path / "landed", ledger_snapshots=rows)
     assert [tuple(r) for r in ledger.stream_cell_changes(spark, landed).collect()] == [("s1", "M", 2, "T-1", 1)]
     assert ledger.stream_cell_changes(spark, land(spark, tmp_path / "empty", holidays=[])).count() == 0
+
+
+def test_expiring_dedup(spark, tmp_path):
+    landed = land(spark, tmp_path / "landed", chat_events=[posted(1, "e1", "a"), posted(2, "e2", "b"), posted(3, "e3", "c")])
+    assert sorted(r.event_key for r in events.stream_dedup_expiring(spark, landed).collect()) == ["e1", "e2", "e3"]
+    assert events.stream_dedup_expiring(spark, land(spark, tmp_path / "empty", holidays=[])).count() == 0
