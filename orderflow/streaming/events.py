@@ -21,6 +21,10 @@ FRESH_SCHEMA = (
     "event_time BIGINT, text STRING, attachments ARRAY<STRUCT<text: STRING>>, event_id STRING"
 )
 CURSOR_SCHEMA = "next_row BIGINT"
+LEDGER_ROW_SCHEMA = (
+    "arrival_seq BIGINT, line_no INT, box_no INT, name STRING, phone STRING, postal_code STRING, address STRING, "
+    "box_count BIGINT, received_date STRING, desired_date STRING"
+)
 
 
 def _first_arrivals(spark: SparkSession, data_dir: str, max_files: int | None, columns: list[str]) -> DataFrame:
@@ -105,7 +109,7 @@ def stream_intake_ledger(
     columns = ["arrival_seq", "received_at", "event_type", "ts", "event_time", "text", "attachments", "event_id"]
     firsts = _first_arrivals(spark, data_dir, max_files, columns)
     run_available(firsts, handle, f"{out_dir}/checkpoint", "intake_ledger", "update")
-    return spark.read.parquet(rows_path).select(*LEDGER_ROW_COLUMNS)
+    return read_if_exists(spark, rows_path, f"{LEDGER_ROW_SCHEMA}, batch_id BIGINT").drop("batch_id")
 
 
 def stream_dedup_expiring(spark: SparkSession, data_dir: str, hours: int = 24, out_dir: str | None = None) -> DataFrame:

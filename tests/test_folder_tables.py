@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from orderflow.plans import intake
 from orderflow.streaming import events, ledger
 from tests.landed import land, minute
-from tests.test_intake_recovery import posted
+from tests.test_intake_recovery import posted, request, sheet
 
 
 def filled(snapshot_id: int, tracking_no: str = "") -> dict:
@@ -24,3 +25,15 @@ def test_expiring_dedup(spark, tmp_path):
     landed = land(spark, tmp_path / "landed", chat_events=[posted(1, "e1", "a"), posted(2, "e2", "b"), posted(3, "e3", "c")])
     assert sorted(r.event_key for r in events.stream_dedup_expiring(spark, landed).collect()) == ["e1", "e2", "e3"]
     assert events.stream_dedup_expiring(spark, land(spark, tmp_path / "empty", holidays=[])).count() == 0
+
+
+def test_intake(spark, tmp_path):
+    known = {"processed_keys": [], "ledger_snapshots": sheet("s1", ("Old", "010-0", "3/1", "3/2"))}
+    posts = [posted(1, "e1", request("Kim", "010-1", 2)), posted(2, "e2", "hello"), posted(3, "e3", request("Lee", "010-2"))]
+    landed = land(spark, tmp_path / "landed", chat_events=posts, **known)
+    streamed = events.stream_intake_ledger(spark, landed)
+    assert sorted((r.arrival_seq, r.box_no, r.name) for r in streamed.collect()) == [(1, 1, "Kim"), (1, 2, "Kim"), (3, 1, "Lee")]
+    assert streamed.dtypes == intake.intake_ledger_rows(spark, landed).dtypes
+    assert events.stream_intake_ledger(spark, land(spark, tmp_path / "empty", **known)).count() == 0
+    talk = land(spark, tmp_path / "talk", chat_events=posts[1:2], **known)
+    assert events.stream_intake_ledger(spark, talk).count() == 0
