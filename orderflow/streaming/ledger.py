@@ -170,4 +170,4 @@ def stream_monitor_notices(
         batch.unpersist()
 
     run_available(read_stream(spark, data_dir, "ledger_snapshots", max_files), handle, f"{out_dir}/checkpoint", "monitor")
-    return spark.read.schema(receipts_schema).parquet(f"{out_dir}/receipts")
+    return read_if_exists(spark, f"{out_dir}/receipts", receipts_schema)

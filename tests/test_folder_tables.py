@@ -37,3 +37,11 @@ def test_intake(spark, tmp_path):
     assert events.stream_intake_ledger(spark, land(spark, tmp_path / "empty", **known)).count() == 0
     talk = land(spark, tmp_path / "talk", chat_events=posts[1:2], **known)
     assert events.stream_intake_ledger(spark, talk).count() == 0
+
+
+def test_monitor(spark, tmp_path):
+    known = {"processed_keys": [], "send_receipts": []}
+    landed = land(spark, tmp_path / "landed", ledger_snapshots=[filled(0), filled(1, "T-1")], **known)
+    sent = ledger.stream_monitor_notices(spark, landed).collect()
+    assert sorted((r.target, r.outcome) for r in sent) == [("chat", "ok"), ("gateway", "ok")]
+    assert ledger.stream_monitor_notices(spark, land(spark, tmp_path / "empty", **known)).count() == 0
