@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from orderflow.plans import intake
+from orderflow.plans import intake, orders
 from orderflow.streaming import events, ledger
-from tests.landed import land, minute
+from orderflow.streaming import orders as stream_orders
+from tests.landed import fetched, land, mapping, minute
 from tests.test_intake_recovery import posted, request, sheet
 
 
@@ -45,3 +46,12 @@ def test_monitor(spark, tmp_path):
     sent = ledger.stream_monitor_notices(spark, landed).collect()
     assert sorted((r.target, r.outcome) for r in sent) == [("chat", "ok"), ("gateway", "ok")]
     assert ledger.stream_monitor_notices(spark, land(spark, tmp_path / "empty", **known)).count() == 0
+
+
+def test_order_intake(spark, tmp_path):
+    listed = [{"orderNo": "N1", "items": [{"productNo": "P1", "quantity": 1, "price": 5}]}, {"orderNo": "N2"}]
+    landed = land(spark, tmp_path / "landed", shop_responses=[fetched(1, "r1", listed), fetched(2, "r1", [{"orderNo": "N3"}])], sku_mappings=mapping())
+    streamed = stream_orders.stream_order_intake(spark, landed)
+    assert sorted(r.order_no for r in streamed.collect()) == ["N1", "N2", "N3"]
+    assert streamed.dtypes == orders.normalize_orders(spark, landed).dtypes
+    assert stream_orders.stream_order_intake(spark, land(spark, tmp_path / "empty", holidays=[])).count() == 0
