@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderflow.operators.common import first_per_key
 from orderflow.operators.flat import tracking_latest
 from orderflow.session import new_run_dir
+from orderflow.sinks.tables import read_if_exists
 from orderflow.streaming.common import ROCKSDB_PROVIDER, read_stream, run_available, write_batch
 
 STATE_SCHEMA = (
@@ -23,7 +24,7 @@ STATE_SCHEMA = (
 
 def current_state(spark: SparkSession, path: str) -> DataFrame:
     """The current state of every order in the table that the stream keeps at ``path``."""
-    rows = spark.read.schema(f"{STATE_SCHEMA}, batch_id BIGINT").parquet(path)
+    rows = read_if_exists(spark, path, f"{STATE_SCHEMA}, batch_id BIGINT")
     return first_per_key(rows, ["client_order_no"], ["batch_id"], last=True).drop("batch_id")
 
 

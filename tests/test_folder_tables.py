@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from orderflow.plans import intake, orders
-from orderflow.streaming import events, ledger
+from orderflow.streaming import events, ledger, tracking
 from orderflow.streaming import orders as stream_orders
 from tests.landed import fetched, land, mapping, minute
 from tests.test_intake_recovery import posted, request, sheet
+from tests.test_lifecycle import update
 
 
 def filled(snapshot_id: int, tracking_no: str = "") -> dict:
@@ -55,3 +56,12 @@ def test_order_intake(spark, tmp_path):
     assert sorted(r.order_no for r in streamed.collect()) == ["N1", "N2", "N3"]
     assert streamed.dtypes == orders.normalize_orders(spark, landed).dtypes
     assert stream_orders.stream_order_intake(spark, land(spark, tmp_path / "empty", holidays=[])).count() == 0
+
+
+def test_tracking_merge(spark, tmp_path):
+    feed = [update(1, "N1", "RECEIVED"), update(2, "N1", "SHIPPED", "T1"), update(3, "N2", "PICKING")]
+    landed = land(spark, tmp_path / "landed", tracking_feed=feed)
+    assert sorted((r.client_order_no, r.status, r.updates) for r in tracking.stream_tracking_merge(spark, landed).collect()) == [
+        ("N1", "SHIPPED", 2), ("N2", "PICKING", 1),
+    ]
+    assert tracking.stream_tracking_merge(spark, land(spark, tmp_path / "empty", holidays=[])).count() == 0
