@@ -267,12 +267,17 @@ def stop_wrong_shipments(
     return wrong
 
 
+def _write_by_run(rows: DataFrame, path: str) -> None:
+    """Write JSON files by run: small runs get one file each, large ones are split among tasks."""
+    rows.hint("rebalance", "run_id").write.mode("overwrite").partitionBy("run_id").json(path)
+
+
 def write_run_artifacts(spark: SparkSession, data_dir: str, n_errors: int = 5, out_dir: str | None = None) -> DataFrame:
     """Per run: the final report with error sample and processed orders, plus canonical orders and items, as JSON."""
     out_dir = out_dir or new_run_dir(spark, "run_artifacts")
     responses = shop.read_responses(spark, data_dir)
     # Parsed once: outcomes, orders and items all come from these rows.
-    parsed = O.with_items(shop.orders_variant(responses)).persist()
+    parsed = O.with_items(shop.orders_variant(responses)).drop("order").persist()
     outcomes = write_and_reload(
         B.order_outcomes(parsed, read_table(spark, data_dir, "send_receipts"), ("reject_reason",)), f"{out_dir}/outcomes"
     )
@@ -294,11 +299,9 @@ def write_run_artifacts(spark: SparkSession, data_dir: str, n_errors: int = 5, o
     )
     report.write.mode("overwrite").partitionBy("run_id").json(f"{out_dir}/report")
     good = O.accepted(parsed)
-    O.normalize_orders(good, keep=["run_id"]).write.mode("overwrite").partitionBy("run_id").json(
-        f"{out_dir}/canonical_orders"
-    )
+    _write_by_run(O.normalize_orders(good, keep=["run_id"]), f"{out_dir}/canonical_orders")
     mapping = S.first_nonempty_mapping(read_table(spark, data_dir, "sku_mappings"))
-    O.normalize_items(good, mapping, keep=["run_id"]).write.mode("overwrite").partitionBy("run_id").json(f"{out_dir}/canonical_items")
+    _write_by_run(O.normalize_items(good, mapping, keep=["run_id"]), f"{out_dir}/canonical_items")
     parsed.unpersist()
     schema = (
         "fetched BIGINT, normalized BIGINT, succeeded BIGINT, failed BIGINT, status STRING, "

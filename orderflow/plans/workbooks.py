@@ -14,7 +14,7 @@ from orderflow.sinks.files import write_workbooks
 from orderflow.sinks.tables import write_and_reload, write_parquet
 from orderflow.sources.exports import read_export_cells
 from orderflow.sources.exports import workbook_rows as _rows
-from orderflow.sources.tables import read_table, spread
+from orderflow.sources.tables import deal_out, read_table
 from orderflow.sources.xlsx import workbook_cells
 
 TEMPLATE_COLUMNS = [t for t, _ in C.HARMONIZE_TARGETS] + ["warehouse_sku"]
@@ -114,7 +114,7 @@ def process_xlsx_exports(spark: SparkSession, data_dir: str, max_rows: int = 100
     """
     out_dir = out_dir or new_run_dir(spark, "xlsx_exports")
     # Few files fit into one split, and each takes a while to read.
-    cells = write_and_reload(workbook_cells(spread(read_table(spark, data_dir, "export_files"))), f"{out_dir}/cells")
+    cells = write_and_reload(workbook_cells(deal_out(read_table(spark, data_dir, "export_files"), 50)), f"{out_dir}/cells")
     unreadable = cells.where(F.col("problem").isNotNull()).select("file_name", "problem")
     write_parquet(unreadable, f"{out_dir}/unreadable_files")
     readable = cells.where(F.col("problem").isNull())

@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from orderflow.functions import variant as V
 from orderflow.operators.common import fence
-from orderflow.sources.tables import read_table, spread
+from orderflow.sources.tables import deal_out, read_table
 
 # How responses with flat orders hold their list: under one of two keys, never as the body itself.
 FLAT_ENVELOPE = {"list_keys": ("data", "orders"), "self_as_order": False, "self_as_list": False}
+#: A response is one page of orders, up to about 100 KB of JSON.
+RESPONSES_PER_TASK = 500
 ORDER_NO_KEYS = ("orderNo", "order_no", "orderNumber", "id")
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "shop_responses"))
+    return deal_out(read_table(spark, data_dir, "shop_responses"), RESPONSES_PER_TASK)
 
 
 def order_list(

@@ -64,12 +64,23 @@ def distinct_rows(df: DataFrame, name: str) -> DataFrame:
     return df.dropDuplicates(COPY_KEYS[name])
 
 
+def deal_out(df: DataFrame, rows_per_task: int) -> DataFrame:
+    """Deal an input with large rows out over all cores, with at most about ``rows_per_task`` rows to a task.
+
+    A parsed row takes many times the space that it has in its compressed file, so tasks are made by
+    rows.  The number of splits says little: a file with a single row group can arrive in many splits,
+    of which one holds every row.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(parallelism, -(-df.count() // rows_per_task)))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread an input with fewer splits than the cluster has cores over all cores.
 
-    Parsing raw JSON bodies is CPU-bound per row; a small landing (one file, one
-    split) would otherwise run in a single task.  Large inputs already arrive in
-    many splits and are left as they are, so no shuffle is added at scale.
+    Work that is CPU-bound per row would otherwise run in a single task when the
+    input is small.  Inputs in many splits are left as they are, so no shuffle is
+    added at scale; for rows that are large themselves see :func:`deal_out`.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:

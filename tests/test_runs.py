@@ -20,6 +20,7 @@ from orderflow.sinks.files import write_csv_with_bom
 from orderflow.sources import shop
 from orderflow.streaming import events as stream_events
 from orderflow.streaming import ledger as stream_ledger
+from tests.landed import fetched, land
 
 
 def responses(spark, *bodies, endpoint="orders", run_id="r1"):
@@ -148,6 +149,12 @@ def test_run_artifacts_agree_with_the_single_jobs(spark, small_dir, tmp_path):
     assert spark.read.json(f"{out}/canonical_items").count() == order_jobs.normalize_items(spark, small_dir).count()
 
 
+def test_many_responses_get_more_tasks(spark, tmp_path):
+    landed = land(spark, tmp_path, shop_responses=[fetched(at, f"r{at % 3}", []) for at in range(2600)])
+    sizes = [r["count"] for r in shop.read_responses(spark, landed).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2600 and max(sizes) < 600
+
+
 def test_logs_and_reports_by_run(spark, small_dir, tmp_path):
     run_of = {(r.response_id, r.order_pos): r.run_id for r in order_jobs.unwrap_order_responses(spark, small_dir).collect()}
     log = runs.append_product_log(spark, small_dir, str(tmp_path / "log")).collect()
