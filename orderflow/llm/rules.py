@@ -13,18 +13,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from orderflow.llm import isolation_forest
-from orderflow.llm.tables import labelled_sample
+from orderflow.llm.tables import with_labels, written
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-SAMPLE_ROWS = 20_000
 GOOD_LOST = 0.01
-OTHER_SHARE = 0.02
+OTHER_SHARE = 0.005
+SCORE_RANGES = 10_000
+TREE_PARTS = ("feature", "threshold", "path")
 
 _WHITE = bytes([0x20, *range(0x09, 0x0E)])
 
@@ -85,28 +86,54 @@ def _shares(counts: pa.Table | pa.RecordBatch) -> np.ndarray:
     ], axis=1)
 
 
-def fit_rules(counts: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, good_lost: float = GOOD_LOST) -> Rules:
-    """Fit on documents that pass the fixed rules and that ``labels`` (doc_id, quality) covers, a bounded number.
+def _grow_forest(labelled: DataFrame, good: int, other: int) -> isolation_forest.Forest:
+    """Deal all labelled rows to the trees and grow each tree in a task; only the trees come back."""
+    if good + other < 2:
+        return isolation_forest.forest_of([], 0)
+    share, total = isolation_forest.trees_per_row(good + other), isolation_forest.tree_weight(good + other)
+    other_weight = min(1.0, max(1.0, OTHER_SHARE * good) / max(other, 1))
+    unit = total * isolation_forest.TREES / (share * (good + other_weight * other))
+    first = F.pmod(F.xxhash64("doc_id"), F.lit(isolation_forest.TREES))
+    trees = F.transform(F.sequence(F.lit(0), F.lit(share - 1)), lambda k: F.pmod(first + k, F.lit(isolation_forest.TREES)))
 
-    The forest learns from the good ones and a few others, so that junk stays unusual however
-    common it is.  The limit may reject at most the share ``good_lost`` of the good ones.
-    """
-    sample = labelled_sample(counts.where(~F.col("base_failed")), labels, "quality", sample_rows).toArrow()
-    rows, good = _shares(sample), sample.column("label").to_numpy()
-    few = max(1, int(OTHER_SHARE * good.sum()))
-    forest = isolation_forest.fit(np.concatenate([rows[good == 1], rows[good == 0][:few]]))
-    return Rules(forest, isolation_forest.threshold_for(forest.score(rows), good, good_lost))
+    def grow(rows: pa.Table) -> pa.Table:
+        weights = unit * np.where(rows.column("label").to_numpy() == 1, 1.0, other_weight)
+        number = rows.column("tree")[0].as_py()
+        parts = isolation_forest.grow(_shares(rows), weights, number)
+        return pa.table({"tree": [number], **{name: [part] for name, part in zip(TREE_PARTS, parts, strict=True)}})
 
+    schema = "tree BIGINT, feature ARRAY<BIGINT>, threshold ARRAY<DOUBLE>, path ARRAY<DOUBLE>"
+    grown = labelled.select(F.explode(trees).alias("tree"), "label", *COUNTS).groupBy("tree").applyInArrow(grow, schema).collect()
+    parts = [tuple(np.array(row[name]) for name in TREE_PARTS) for row in sorted(grown, key=lambda row: row["tree"])]
+    return isolation_forest.forest_of(parts, total)
 
-def apply_rules(counts: DataFrame, rules: Rules) -> DataFrame:
-    """``counts`` with ``anomaly`` (0 to 1) and ``kept``: passes the fixed rules and is not an anomaly."""
-    schema = StructType([*counts.schema.fields, StructField("anomaly", DoubleType()), StructField("kept", BooleanType())])
+
+def _with_anomaly(counts: DataFrame, forest: isolation_forest.Forest) -> DataFrame:
+    schema = StructType([*counts.schema.fields, StructField("anomaly", DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            score = rules.forest.score(_shares(batch))
-            failed = batch.column("base_failed").to_numpy(zero_copy_only=False)
-            kept = ~failed & (score <= rules.limit)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score), pa.array(kept)], schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(forest.score(_shares(batch)))], schema.names)
 
     return counts.mapInArrow(run, schema)
+
+
+def fit_rules(counts: DataFrame, labels: DataFrame, good_lost: float = GOOD_LOST) -> Rules:
+    """Fit on all documents that pass the fixed rules and that ``labels`` (doc_id, quality) covers.
+
+    The forest learns from all of them, but those not labelled good weigh little together, so that junk
+    stays unusual however common it is.  The limit may reject at most the share ``good_lost`` of the good ones.
+    """
+    labelled = written(with_labels(counts.where(~F.col("base_failed")), labels, "quality"), "labelled-counts")
+    rows, good = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    forest = _grow_forest(labelled, good, rows - good)
+    ranges = _with_anomaly(labelled, forest).groupBy(F.floor(F.col("anomaly") * SCORE_RANGES)).agg(
+        F.min("anomaly").alias("lowest"), F.max("anomaly").alias("highest"),
+        F.count_if(F.col("label") == 1).alias("good"), F.count_if(F.col("label") == 0).alias("other"),
+    ).toPandas().sort_values("lowest")
+    return Rules(forest, isolation_forest.limit_for(*(ranges[name].to_numpy() for name in ("lowest", "highest", "good", "other")), good_lost))
+
+
+def apply_rules(counts: DataFrame, rules: Rules) -> DataFrame:
+    """``counts`` with ``anomaly`` (0 to 1) and ``kept``: passes the fixed rules and is not an anomaly."""
+    return _with_anomaly(counts, rules.forest).withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= rules.limit))

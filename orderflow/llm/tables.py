@@ -30,17 +30,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def with_labels(stats: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """The rows of ``stats`` that have a 0 or 1 label, with it as ``label``."""
+    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select(
+        "doc_id", F.col(label).cast("int").alias("label")
+    )
+    return stats.join(known.dropDuplicates(["doc_id"]), "doc_id")
+
+
 def labelled_sample(stats: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """At most ``rows`` rows of ``stats`` that have a 0 or 1 label, picked by a hash of doc_id.
 
     The bound keeps what a model is fitted on small whatever the corpus size; the
     hash makes the pick independent of file order.
     """
-    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select(
-        "doc_id", F.col(label).cast("int").alias("label")
-    )
-    return (
-        stats.join(known.dropDuplicates(["doc_id"]), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(rows)
-    )
+    return with_labels(stats, labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)

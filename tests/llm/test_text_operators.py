@@ -336,6 +336,18 @@ def test_rules_find_unseen_junk_and_keep_clean_documents(spark, odd_corpus, empt
     assert rules.apply_rules(rules.rule_counts(odd_corpus), nothing).where("kept = base_failed").count() == 0
 
 
+def test_the_limit_counts_every_labelled_document(spark):
+    # Counts made up for the test: the junk has symbols, and a hash of its ids that comes last.
+    junk = "xxhash64(id) > 9000000000000000000"
+    counts = spark.range(30_000).selectExpr(
+        "id as doc_id", "100L as n_words", "400L + id % 200 as word_chars", f"if({junk}, 90L, 0L) as n_symbols",
+        "0L as n_dup_lines", "0L as n_repeat_words", "false as base_failed",
+    )
+    judged = rules.apply_rules(counts, rules.fit_rules(counts, counts.selectExpr("doc_id", "int(n_symbols = 0) as quality")))
+    assert judged.where("n_symbols > 0").count() > 100
+    assert judged.where("kept != (n_symbols = 0)").count() == 0
+
+
 def test_trees_and_forest_on_plain_arrays():
     random = np.random.default_rng(1)
     rows_in = random.normal(size=(3000, 4))
