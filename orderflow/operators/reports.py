validation_report: count broken rules and valid orders in one pass

Symptom: validation_report parses every shop response twice, once for the broken rules and once for the valid orders.
Evidence: on 183,504 orders (24 MB) two stages of 43 task seconds each read the same 49 MB and build the same orders; JVM CPU is 80.9 s.
Fix: every order also counts once under the code "valid", so one aggregate gives both kinds of rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1071 -> 518 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 5017 -> 2240 s, shuffle 3.00 -> 3.00 GB, spill 1.72 -> 1.72 GB, read 1.41 -> 1.41 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1062 -> 540 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -107,18 +107,20 @@ def buyer_order_summary(orders: DataFrame) -> DataFrame:
 
 
 def validation_report(validated: DataFrame) -> DataFrame:
-    """Per run and rule: orders breaking it and occurrences; plus a 'valid' row per run."""
+    """Per run and rule: orders breaking it and occurrences; plus a 'valid' row per run.
+
+    Every order also counts once under the code ``valid``, so rules and valid orders come from one
+    pass over the orders, and a run without a valid order still has its row.
+    """
     codes = validated.select(
-        "run_id", "response_id", "order_pos", F.explode("errors").alias("code")
+        "run_id", "response_id", "order_pos", "is_valid", F.explode(F.array_append("errors", F.lit("valid"))).alias("code")
     ).withColumn("code", F.regexp_replace("code", r"^item_[0-9]+_", "item_"))
-    per_code = codes.groupBy("run_id", "code").agg(
-        F.count_distinct("response_id", "order_pos").alias("orders"),
-        F.count(F.lit(1)).alias("occurrences"),
-    )
-    valid = validated.groupBy("run_id").agg(F.count_if("is_valid").alias("orders")).select(
-        "run_id", F.lit("valid").alias("code"), "orders", F.col("orders").alias("occurrences")
+    broken = F.col("code") != "valid"
+    counted = codes.groupBy("run_id", "code").agg(
+        F.count_distinct(F.when(broken, F.col("response_id")), F.when(broken, F.col("order_pos"))).alias("orders"),
+        F.count_if(broken | F.col("is_valid")).alias("occurrences"),
     )
-    return per_code.unionByName(valid)
+    return counted.select("run_id", "code", F.when(broken, F.col("orders")).otherwise(F.col("occurrences")).alias("orders"), "occurrences")
 
 
 def daily_sku_demand(items_with_date: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.operators import changes, flat, intake, orders
+from orderflow.operators import changes, flat, intake, orders, reports
 from orderflow.plans import intake as intake_jobs
 from orderflow.plans import monitor, runs
 from orderflow.plans import orders as order_jobs
@@ -167,3 +167,18 @@ def test_logs_and_reports_by_run(spark, small_dir, tmp_path):
     assert {r.run_id for r in latest.collect()} <= set(run_of.values()) and latest.select("run_id").distinct().count() <= 1
     reported = {r.run_id for r in order_jobs.validation_report(spark, small_dir).collect()}
     assert {run for run, count in broken.items() if count} <= reported
+
+
+def test_validation_report_counts_in_one_pass(spark, tmp_path):
+    # Validated orders made up for the test: response 1 comes twice, run b has no valid order, and one run is unnamed.
+    bad = ["missing_address", "item_1_missing_code", "item_3_missing_code"]
+    rows = [("a", 1, 1, bad), ("a", 1, 1, bad), ("a", 1, 2, []), ("a", 1, 2, []), ("b", 2, 1, ["no_items"]), (None, 3, 1, [])]
+    orders_seen = spark.createDataFrame(rows, "run_id string, response_id long, order_pos int, errors array<string>")
+    report = reports.validation_report(orders_seen.withColumn("is_valid", F.size("errors") == 0))
+    assert {tuple(r) for r in report.select("run_id", "code", "orders", "occurrences").collect()} == {
+        ("a", "missing_address", 1, 2), ("a", "item_missing_code", 1, 4), ("a", "valid", 2, 2),
+        ("b", "no_items", 1, 1), ("b", "valid", 0, 0), (None, "valid", 1, 1),
+    }
+    landed = land(spark, tmp_path, shop_responses=[fetched(1, "a", [])])
+    plan = order_jobs.validation_report(spark, landed)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
