@@ -215,22 +215,25 @@ def order_outcomes(orders: DataFrame, receipts: DataFrame, keep: tuple[str, ...]
     return joined.select("response_id", "order_pos", "run_id", "order_label", outcome.alias("outcome"), *keep)
 
 
-def run_summary(runs: DataFrame, outcomes: DataFrame) -> DataFrame:
+def run_summary(runs: DataFrame, outcomes: DataFrame, **also: Column) -> DataFrame:
     """Per fetch run: orders fetched, normalized, succeeded and failed; status ``completed``.
 
-    ``outcomes`` carries ``reject_reason`` (NULL for orders that normalized).
+    ``outcomes`` carries ``reject_reason`` (NULL for orders that normalized).  ``also`` names further
+    aggregates over a run's outcomes, taken in the same pass; they are NULL for a run without orders.
     """
     counts = outcomes.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("fetched"),
         F.count_if(F.col("reject_reason").isNull()).alias("normalized"),
         F.count_if(F.col("outcome") == "success").alias("succeeded"),
         F.count_if(F.col("outcome") != "success").alias("failed"),
+        *[total.alias(name) for name, total in also.items()],
     )
     out = runs.join(counts, "run_id", "left")
     return out.select(
         "run_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("fetched", "normalized", "succeeded", "failed")],
         F.lit("completed").alias("status"),
+        *also,
     )
 
 

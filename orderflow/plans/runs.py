@@ -282,18 +282,15 @@ def write_run_artifacts(spark: SparkSession, data_dir: str, n_errors: int = 5, o
         B.order_outcomes(parsed, read_table(spark, data_dir, "send_receipts"), ("reject_reason",)), f"{out_dir}/outcomes"
     )
     runs = responses.where(F.col("endpoint") == "orders").select("run_id").distinct()
-    summary = B.run_summary(runs, outcomes)
+    # The list comes with the counts, so that the outcomes are read once for both.
+    order = F.when(F.col("outcome") != "no_items", F.struct("response_id", "order_pos", "order_label"))
+    summary = B.run_summary(runs, outcomes, processed=F.transform(F.array_sort(F.collect_list(order)), lambda e: e["order_label"]))
     sample = B.error_sample(outcomes, n_errors)
     errors = sample.groupBy("run_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "order_label"))), lambda e: e["order_label"]).alias("errors")
     )
-    processed = outcomes.where(F.col("outcome") != "no_items").groupBy("run_id").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("response_id", "order_pos", "order_label"))), lambda e: e["order_label"]
-        ).alias("processed")
-    )
     empty = F.array().cast("array<string>")
-    report = summary.join(errors, "run_id", "left").join(processed, "run_id", "left").select(
+    report = summary.join(errors, "run_id", "left").select(
         "run_id", "fetched", "normalized", "succeeded", "failed", "status",
         F.coalesce("errors", empty).alias("errors"), F.coalesce("processed", empty).alias("processed"),
     )

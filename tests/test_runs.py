@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.operators import changes, flat, intake, orders, reports
+from orderflow.operators import changes, flat, intake, orders, outbound, reports
 from orderflow.plans import intake as intake_jobs
 from orderflow.plans import monitor, runs
 from orderflow.plans import orders as order_jobs
@@ -20,7 +20,7 @@ from orderflow.sinks.files import write_csv_with_bom
 from orderflow.sources import shop
 from orderflow.streaming import events as stream_events
 from orderflow.streaming import ledger as stream_ledger
-from tests.landed import fetched, land
+from tests.landed import fetched, land, mapping, receipt
 
 
 def responses(spark, *bodies, endpoint="orders", run_id="r1"):
@@ -182,3 +182,30 @@ def test_validation_report_counts_in_one_pass(spark, tmp_path):
     landed = land(spark, tmp_path, shop_responses=[fetched(1, "a", [])])
     plan = order_jobs.validation_report(spark, landed)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1
+
+
+def test_run_summary_takes_more_totals_in_the_same_pass(spark, tmp_path):
+    # Outcomes made up for the test: an order that comes twice, a run with nothing to list, an unnamed run and one without orders.
+    rows = [("a", 2, 1, "A2", "error", None), ("a", 1, 1, "A1", "success", None), ("a", 1, 1, "A1", "success", None),
+            ("b", 3, 1, "B1", "no_items", "item 1: quantity is not an integer"), (None, 4, 1, "N1", "success", None)]
+    schema = "run_id string, response_id long, order_pos int, order_label string, outcome string, reject_reason string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/outcomes")
+    fetch_runs = spark.createDataFrame([("a",), ("b",), ("c",), (None,)], "run_id string")
+    labels = F.sort_array(F.collect_list(F.when(F.col("outcome") != "no_items", F.col("order_label"))))
+    summary = outbound.run_summary(fetch_runs, spark.read.parquet(f"{tmp_path}/outcomes"), processed=labels)
+    assert {r.run_id: (r.fetched, r.normalized, r.succeeded, r.failed, r.processed) for r in summary.collect()} == {
+        "a": (3, 3, 2, 1, ["A1", "A1", "A2"]), "b": (1, 0, 0, 1, []), "c": (0, 0, 0, 0, None), None: (0, 0, 0, 0, None),
+    }
+    assert summary._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
+def test_run_report_lists_orders_of_odd_runs(spark, tmp_path):
+    # Orders made up for the test: run a has one that was sent and one without items, run b none at all.
+    item = [{"productCode": "P1", "totalPrice": 5}]
+    landed = land(
+        spark, tmp_path / "in", sku_mappings=mapping(P1="7"), send_receipts=[receipt(1, "A2", run_id="a")],
+        shop_responses=[fetched(2, "a", [{"orderNo": "A3", "items": item}]), fetched(1, "a", [{"orderNo": "A1"}, {"orderNo": "A2", "items": item}]), fetched(3, "b", [])],
+    )
+    report = {r.run_id: r for r in runs.write_run_artifacts(spark, landed, out_dir=str(tmp_path / "out")).collect()}
+    assert (report["a"].fetched, report["a"].succeeded, report["a"].errors, report["a"].processed) == (3, 1, ["A1", "A3"], ["A2", "A3"])
+    assert (report["b"].fetched, report["b"].errors, report["b"].processed) == (0, [], [])
