@@ -6,12 +6,13 @@ coexist.  Parsing each body once into a VARIANT keeps all of these apart (absent
 vs. null, ``0`` vs. ``"0"``), which a fixed ``from_json`` schema cannot.
 
 An object is turned once into a *field map*: ``map<string, entry>`` where each
-entry holds the value (``v``), its JSON text (``j``), its text (``s``: strings
-unquoted, numbers and booleans as written, containers as JSON) and its
-truthiness under the Python rule (``t``: ``""``, zeros, ``false``, null, ``[]``
-and ``{}`` are falsy) and the JavaScript rule (``tj``: empty containers count as
-values).  Alias chains are then cheap map lookups, so the plan stays small and
-every value is serialized once.  Everything is a native Column expression.
+entry holds the value (``v``), its text (``s``: strings unquoted, numbers and
+booleans as written, containers as JSON), whether it is a string (``q``) or a
+container (``c``), and its truthiness under the Python rule (``t``: ``""``, zeros,
+``false``, null, ``[]`` and ``{}`` are falsy).  Under the JavaScript rule empty
+containers count as values too.  Alias chains are then cheap map lookups, so the
+plan stays small and every value is serialized once.  Everything is a native
+Column expression.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.text import utrim
 
-ENTRY_TYPE = "struct<v:variant,j:string,s:string,t:boolean,tj:boolean>"
+ENTRY_TYPE = "struct<v:variant,s:string,q:boolean,c:boolean,t:boolean>"
 
 
 def elements(x: Column) -> Column:
@@ -36,33 +37,30 @@ def is_object(x: Column) -> Column:
     return F.try_variant_get(x, "$", "struct<>").isNotNull()
 
 
-def _falsy_json(j: Column, empty_containers_falsy: bool) -> Column:
-    falsy = j.isin("null", '""', "false") | (j.rlike(r"^-?[0-9]") & (j.try_cast("double") == 0))
-    if empty_containers_falsy:
-        falsy = falsy | j.isin("[]", "{}")
-    return falsy
-
-
 def fields(v: Column) -> Column:
     """The field map of a JSON object; NULL when ``v`` is not an object."""
     raw = F.try_variant_get(v, "$", "map<string,variant>")
+    # The kind tells strings, containers and plain values apart without writing each value as JSON.
     with_text = F.transform_values(
         raw,
         lambda k, x: F.struct(
-            x.alias("v"), F.to_json(x).alias("j"), F.try_variant_get(x, "$", "string").alias("s")
-        ),
-    )
-    return F.transform_values(
-        with_text,
-        lambda k, e: F.struct(
-            e["v"].alias("v"),
-            e["j"].alias("j"),
-            e["s"].alias("s"),
-            (~_falsy_json(e["j"], True)).alias("t"),
-            (~_falsy_json(e["j"], False)).alias("tj"),
+            x.alias("v"), F.schema_of_variant(x).alias("kind"), F.try_variant_get(x, "$", "string").alias("s")
         ),
     )
 
+    def judged(k: Column, e: Column) -> Column:
+        # JSON has no infinity: a number beyond the range of a double is written as a string.
+        is_text = (e["kind"] == "STRING") | e["s"].isin("Infinity", "-Infinity")
+        is_container = F.startswith(e["kind"], F.lit("OBJECT")) | F.startswith(e["kind"], F.lit("ARRAY"))
+        # Read as numbers, zeros and false are 0 and null is NULL.
+        is_nonzero = F.coalesce(F.try_variant_get(e["v"], "$", "double") != 0, F.lit(False))
+        filled = F.when(e["kind"] == "STRING", e["s"] != "").when(is_container, ~e["s"].isin("[]", "{}")).otherwise(is_nonzero)
+        return F.struct(
+            e["v"].alias("v"), e["s"].alias("s"), is_text.alias("q"), is_container.alias("c"), filled.alias("t")
+        )
+
+    return F.transform_values(with_text, judged)
+
 
 def entry(m: Column, key: str) -> Column:
     """The entry under ``key`` (NULL when absent)."""
@@ -70,7 +68,7 @@ def entry(m: Column, key: str) -> Column:
 
 
 def truthy(e: Column, js: bool = False) -> Column:
-    return F.coalesce(e["tj" if js else "t"], F.lit(False))
+    return F.coalesce(e["t"] | e["c"] if js else e["t"], F.lit(False))
 
 
 def first(m: Column, keys: Sequence[str], js: bool = False) -> Column:
@@ -91,11 +89,11 @@ def first_text(m: Column, keys: Sequence[str], default: str | None = "", js: boo
 
 
 def is_string(e: Column) -> Column:
-    return F.coalesce(F.startswith(e["j"], F.lit('"')), F.lit(False))
+    return F.coalesce(e["q"], F.lit(False))
 
 
 def is_number(e: Column) -> Column:
-    return F.coalesce(e["j"].rlike(r"^-?[0-9]"), F.lit(False))
+    return F.coalesce(~e["q"] & e["s"].rlike(r"^-?[0-9]"), F.lit(False))
 
 
 _INT_TEXT = r"^[+-]?[0-9]+$"

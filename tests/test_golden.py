@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from orderflow.functions import variant as V
 from orderflow.functions.dates import clean_date
 from orderflow.functions.text import strip_link_markup
 from orderflow.operators import calendar, conform, flat, intake, reports, sku
@@ -242,3 +243,24 @@ def test_notice_retry_queue(spark):
         "l:7:X": ("chat", 3, "error", "high id", 60),
         "m:9:Q": ("chat", 1, None, None, 30),
     }
+
+
+def test_field_map_tells_odd_values_apart(spark):
+    # Values made up for the test: (JSON, text, truthy, truthy in JavaScript, is a string, is a number, as a number).
+    cases = [
+        ('""', "", False, False, True, False, None), ('"0"', "0", True, True, True, False, 0.0), ('"[]"', "[]", True, True, True, False, None),
+        ("0", "0", False, False, False, True, 0.0), ("-0.0", "0", False, False, False, True, 0.0), ("0e5", "0.0", False, False, False, True, 0.0),
+        ("-1.50", "-1.5", True, True, False, True, -1.5), ("1e999", "Infinity", True, True, True, False, None),
+        ("true", "true", True, True, False, False, None), ("false", "false", False, False, False, False, None), ("null", None, False, False, False, False, None),
+        ("[]", "[]", False, True, False, False, None), ("{}", "{}", False, True, False, False, None),
+        ("[null]", "[null]", True, True, False, False, None), ("[1]", "[1]", True, True, False, False, None), ('{"a":null}', '{"a":null}', True, True, False, False, None),
+    ]
+    rows = spark.createDataFrame([(f'{{"x":{json}}}',) for json, *_ in cases] + [("[1]",), ("{}",), (None,)], "body string")
+    x = V.entry(F.col("f"), "x")
+    told = rows.select("body", V.fields(F.try_parse_json("body")).alias("f")).select(
+        "body", V.text(x), V.truthy(x), V.truthy(x, js=True), V.is_string(x), V.is_number(x), V.to_double(x)
+    )
+    got = {r[0]: tuple(r)[1:] for r in told.collect()}
+    assert got == {f'{{"x":{json}}}': tuple(want) for json, *want in cases} | dict.fromkeys(["[1]", "{}", None], (None, False, False, False, False, None))
+    # Telling values apart takes no second copy of each as JSON text.
+    assert "to_json" not in told._jdf.queryExecution().analyzed().toString()
